@@ -12,14 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _newest_non_null(c: str) -> Column:
-    """Value of ``c`` from the newest row where ``c`` is not NULL.
+def _newest(value: Column) -> Column:
+    """Ordering struct (completion known, completion time, operation id, value).
 
-    Rows are ordered by completion time (NULL lowest), then operation id, so
-    one result row may combine values of different operations.
+    The maximum of this struct over a group is the value of the newest row
+    where ``value`` is not NULL: completion time first (NULL lowest), then the
+    greatest operation id.  Because a maximum of maxima is the maximum, the
+    per-stage results can be re-aggregated to any-stage results exactly.
     """
-    order = F.struct(F.col("completed_at").isNotNull(), F.col("completed_at"), F.col("operation_id"))
-    return F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order))
+    return F.when(value.isNotNull(),
+                  F.struct(F.col("completed_at").isNotNull().alias("known"), F.col("completed_at").alias("at"),
+                           F.col("operation_id").alias("op"), value.alias("value")))
 
 
 def successful_promotions(steps: DataFrame) -> DataFrame:
@@ -32,25 +35,40 @@ def successful_promotions(steps: DataFrame) -> DataFrame:
                        & F.col("name_key").isNotNull() & (F.col("name_key") != F.lit("")))
 
 
-def last_promotion_by_stage(steps: DataFrame) -> DataFrame:
-    """Latest successful promotion per item name key and target stage."""
+def promotion_candidates(steps: DataFrame) -> DataFrame:
+    """Per (name key, target stage): newest-value structs of every promotion column.
+
+    Each column is chosen separately among the rows where it is not NULL, so
+    one result may combine values of different operations.
+    """
     return (successful_promotions(steps)
             .groupBy("pipeline_id", "scan_id", "name_key", "target_stage")
             .agg(F.max("completed_at").alias("last_promoted_at"),
-                 _newest_non_null("triggered_by").alias("promoted_by"),
-                 _newest_non_null("source_stage").alias("promoted_from_stage"),
-                 _newest_non_null("operation_id").alias("operation_id")))
+                 F.max(_newest(F.col("triggered_by"))).alias("by"),
+                 F.max(_newest(F.col("source_stage"))).alias("source"),
+                 F.max(_newest(F.col("operation_id"))).alias("op"),
+                 F.max(_newest(F.col("target_stage"))).alias("target")))
+
+
+def last_promotion_by_stage(candidates: DataFrame) -> DataFrame:
+    """Latest successful promotion per item name key and target stage."""
+    return candidates.select("pipeline_id", "scan_id", "name_key", "target_stage", "last_promoted_at",
+                             F.col("by.value").alias("promoted_by"),
+                             F.col("source.value").alias("promoted_from_stage"),
+                             F.col("op.value").alias("operation_id"))
 
 
-def last_promotion(steps: DataFrame) -> DataFrame:
+def last_promotion(candidates: DataFrame) -> DataFrame:
     """Latest successful promotion per item name key, to any stage."""
-    return (successful_promotions(steps)
-            .groupBy("pipeline_id", "scan_id", "name_key")
-            .agg(F.max("completed_at").alias("last_promoted_at"),
-                 _newest_non_null("target_stage").alias("promoted_to_stage"),
-                 _newest_non_null("source_stage").alias("promoted_from_stage"),
-                 _newest_non_null("triggered_by").alias("promoted_by"),
-                 _newest_non_null("operation_id").alias("operation_id")))
+    return (candidates.groupBy("pipeline_id", "scan_id", "name_key")
+            .agg(F.max("last_promoted_at").alias("last_promoted_at"),
+                 F.max("target").alias("target"), F.max("source").alias("source"),
+                 F.max("by").alias("by"), F.max("op").alias("op"))
+            .select("pipeline_id", "scan_id", "name_key", "last_promoted_at",
+                    F.col("target.value").alias("promoted_to_stage"),
+                    F.col("source.value").alias("promoted_from_stage"),
+                    F.col("by.value").alias("promoted_by"),
+                    F.col("op.value").alias("operation_id")))
 
 
 def unverified_items(downstream: DataFrame, promotions_by_stage: DataFrame) -> DataFrame:

@@ -24,15 +24,25 @@ from stagegate.sources import landed as L
 STAGE_LABELS = ("Dev", "Test", "Prod")
 
 
-def scan_documents(docs: DataFrame, scans: DataFrame, *scan_cols: str) -> DataFrame:
+def scan_part(scans: DataFrame) -> DataFrame:
+    """The scan set projected once, the same way for every document join.
+
+    Every document table joins this one projection, so the broadcast of the
+    scan set is planned once and reused by all of them.
+    """
+    return scans.select("scan_id", F.col("pipeline_id").alias("scan_pipeline_id"), "as_of",
+                        F.col("repo_name").alias("scan_repo_name"),
+                        "dev_workspace_id", "test_workspace_id", "prod_workspace_id")
+
+
+def scan_documents(docs: DataFrame, scans: DataFrame) -> DataFrame:
     """Readable, de-duplicated documents of the scans in ``scans``.
 
-    Adds the scan's ``pipeline_id`` (as ``scan_pipeline_id``), ``as_of`` and
-    any requested scan columns, and the parsed body as ``doc``.
+    Adds the scan's ``pipeline_id`` (as ``scan_pipeline_id``), ``as_of``,
+    repository (``scan_repo_name``) and workspace ids, and the parsed body
+    as ``doc``.
     """
-    scan_part = scans.select("scan_id", F.col("pipeline_id").alias("scan_pipeline_id"),
-                             "as_of", *scan_cols)
-    return L.readable(L.distinct_documents(docs.join(scan_part, "scan_id")))
+    return L.readable(L.distinct_documents(docs.join(scan_part(scans), "scan_id")))
 
 
 def _nonblank(c: Column) -> Column:
@@ -90,7 +100,7 @@ def downstream_items(scans: DataFrame, item_page_docs: DataFrame) -> DataFrame:
     counts once.  Working columns ``stage_rank``, ``page`` and ``position``
     keep the listing order (Test before Prod, then page and array order).
     """
-    docs = scan_documents(item_page_docs, scans, "test_workspace_id", "prod_workspace_id")
+    docs = scan_documents(item_page_docs, scans)
     stage = (F.when(F.col("workspace_id") == F.col("test_workspace_id"), F.lit("Test"))
              .when(F.col("workspace_id") == F.col("prod_workspace_id"), F.lit("Prod")))
     rows = (docs.withColumn("stage", stage).where(F.col("stage").isNotNull())
@@ -146,7 +156,7 @@ def user_directory(scans: DataFrame, role_docs: DataFrame) -> DataFrame:
     The first occurrence wins, taking workspaces in Dev, Test, Prod order and
     then list order.
     """
-    docs = scan_documents(role_docs, scans, "dev_workspace_id", "test_workspace_id", "prod_workspace_id")
+    docs = scan_documents(role_docs, scans)
     rank = (F.when(F.col("workspace_id") == F.col("dev_workspace_id"), F.lit(0))
             .when(F.col("workspace_id") == F.col("test_workspace_id"), F.lit(1))
             .when(F.col("workspace_id") == F.col("prod_workspace_id"), F.lit(2)))
@@ -292,12 +302,7 @@ def commit_paths(scans: DataFrame, commit_docs: DataFrame, change_docs: DataFram
     changed-paths document.  ``segments`` holds the non-empty pieces of the
     path between '/' characters.
     """
-    scan_part = scans.select("scan_id", F.col("pipeline_id").alias("scan_pipeline_id"), "as_of",
-                             F.col("repo_name").alias("scan_repo_name"))
-    commits = L.readable(L.distinct_documents(
-        commit_docs.join(scan_part, (commit_docs["scan_id"] == scan_part["scan_id"])
-                         & (commit_docs["repo_name"] == scan_part["scan_repo_name"]))
-        .drop(scan_part["scan_id"])))
+    commits = scan_documents(commit_docs, scans).where(F.col("repo_name") == F.col("scan_repo_name"))
     commit_rows = commits.select(
         F.col("scan_pipeline_id").alias("pipeline_id"), "scan_id", "page",
         F.posexplode(L.field(F.col("doc"), "$.value", L.COMMIT_VALUES)).alias("commit_position", "c"))

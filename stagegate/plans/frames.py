@@ -40,6 +40,21 @@ class ScanFrames:
         landed = LandedTables.read(spark, data_dir)
         return cls(landed, S.complete_scans(landed.scan_runs), lookback_days)
 
+    def materialize(self) -> "ScanFrames":
+        """Checkpoint the parsed base tables and the assessment built from them.
+
+        Jobs that write several outputs of one chain call this first, so the
+        documents are parsed once and every later write reads the reliable
+        checkpoint (under ``spark.checkpoint.dir``) instead of re-running the
+        chain; a lost executor then costs a re-read, not a re-parse.
+        """
+        from stagegate.session import checkpoint_root
+        checkpoint_root(self.scans.sparkSession)
+        for name in ("git_status", "downstream", "deployments", "commit_items"):
+            self.__dict__[name] = getattr(self, name).checkpoint()
+        self.__dict__["assessment"] = self.assessment.checkpoint()
+        return self
+
     @cached_property
     def git_status(self) -> DataFrame:
         return I.dev_git_status(self.scans, self.landed.status_docs)
@@ -79,13 +94,17 @@ class ScanFrames:
     def last_commits(self) -> DataFrame:
         return H.last_commits(self.commit_items)
 
+    @cached_property
+    def promotion_candidates(self) -> DataFrame:
+        return H.promotion_candidates(self.deployments)
+
     @cached_property
     def promotions_by_stage(self) -> DataFrame:
-        return H.last_promotion_by_stage(self.deployments)
+        return H.last_promotion_by_stage(self.promotion_candidates)
 
     @cached_property
     def last_promotion(self) -> DataFrame:
-        return H.last_promotion(self.deployments)
+        return H.last_promotion(self.promotion_candidates)
 
     @cached_property
     def unverified(self) -> DataFrame:
