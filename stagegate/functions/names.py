@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space stripped from both ends of a display name: every Unicode
-# White_Space character plus the four ASCII information separators
-# (0x1C-0x1F), which string-stripping in most scripting languages also treats
-# as white space.  Spark's own ``trim`` only removes the ASCII space.
-_EDGE_SPACE = r"(?U)^[\s\x{1C}-\x{1F}]+|[\s\x{1C}-\x{1F}]+$"
+# White space stripped from both ends of a display name: the Unicode
+# White_Space characters plus the ASCII information separators 0x1C-0x1F,
+# the set that string stripping in most scripting languages removes.
+# Spark's own ``trim`` only removes the ASCII space.
+WHITE_SPACE_CLASS = (r"[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+                     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
+_EDGE_SPACE = f"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
 
 
 def strip_space(c: Column) -> Column:

@@ -147,3 +147,22 @@ def violation_presence(spark: SparkSession, model_dir: str) -> DataFrame:
 def violation_flag(spark: SparkSession, model_dir: str) -> DataFrame:
     """Each inventory object's first violation type, or Clean."""
     return D.violation_flag(*read_model_tables(spark, model_dir))
+
+
+def derive_dashboard_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Build the model tables from each pipeline's latest scan and return the flagged inventory.
+
+    The derived ``inventory`` and ``violations`` tables are written under
+    ``target`` (a fresh folder under the shared checkpoint root by default),
+    ready for the dashboard jobs above.
+    """
+    from stagegate.operators.derive import derive_model_tables
+    from stagegate.plans.frames import ScanFrames
+    f = ScanFrames.latest(spark, data_dir)
+    inventory, violations = derive_model_tables(f.scans, f.git_status, f.downstream, f.deployments,
+                                                f.commit_items, f.promotions_by_stage, f.assessment)
+    target = target or run_folder(spark, "derived-model")
+    inventory.write.mode("overwrite").parquet(f"{target}/inventory.parquet")
+    violations.write.mode("overwrite").parquet(f"{target}/violations.parquet")
+    inv, vio = read_model_tables(spark, target)
+    return D.inventory_flags(inv, vio)

@@ -16,7 +16,7 @@ from stagegate.operators import diagnostics as G
 from stagegate.operators import views as V
 from stagegate.plans.frames import ScanFrames
 from stagegate.session import run_folder
-from stagegate.sinks.conform import conform_snapshot, overflow_report, split_overflow
+from stagegate.sinks.conform import overflow_report
 from stagegate.sinks.snapshots import SNAPSHOT_TABLES, SnapshotStore
 
 SUMMARY_COLUMNS = ("pipeline_id", "scan_id", "scan_timestamp", "items_tracked", "uncommitted", "violations",
@@ -31,23 +31,23 @@ def snapshot_frames(frames: ScanFrames) -> dict[str, DataFrame]:
 
 
 def publish_scans(frames: ScanFrames, store: SnapshotStore, skip_empty: bool = True,
-                  rejects: str | None = None) -> None:
+                  width_report: str | None = None) -> None:
     """Write the four tables of the chain's scans into ``store`` and publish them.
 
-    Rows with a value wider than its persisted column are set aside to
-    ``rejects`` (when given) instead of being written.  With ``skip_empty``
-    a table that has no rows at all is not written, and readers keep the
+    Parquet has no column widths, so every row is stored; values wider than
+    the relational target's columns are listed in ``width_report`` (when
+    given) and refused later by the database export.  With ``skip_empty`` a
+    table that has no rows at all is not written, and readers keep the
     previous snapshot of it.
     """
     frames.materialize()
     tables = {}
     for name, df in snapshot_frames(frames).items():
-        fits, too_wide = split_overflow(conform_snapshot(df, name))
-        if rejects and not too_wide.isEmpty():
-            too_wide.write.mode("append").parquet(f"{rejects}/{name}")
-        if skip_empty and fits.isEmpty():
+        if skip_empty and df.isEmpty():
             continue
-        tables[name] = fits
+        tables[name] = df
+    if width_report:
+        overflow_report(snapshot_frames(frames)).write.mode("overwrite").parquet(width_report)
     store.write_scans(frames.scans, tables)
 
 
@@ -90,7 +90,7 @@ def compliance_scan(spark: SparkSession, data_dir: str, target: str | None = Non
     (G.quarantined_documents(frames.landed).write.mode("append").partitionBy("table_name")
      .parquet(f"{target}/_quarantine"))
     store = SnapshotStore(spark, target)
-    publish_scans(frames, store, skip_empty=True, rejects=f"{target}/_rejects")
+    publish_scans(frames, store, skip_empty=True, width_report=f"{target}/_width_report")
     git_status = store.read("git_status")
     assessment = store.read("assessment")
     scans = store.published().join(frames.scans.select("pipeline_id", "scan_id"), ["pipeline_id", "scan_id"],
