@@ -36,13 +36,17 @@ def scan_part(scans: DataFrame) -> DataFrame:
 
 
 def scan_documents(docs: DataFrame, scans: DataFrame) -> DataFrame:
-    """Readable, de-duplicated documents of the scans in ``scans``.
+    """De-duplicated documents of the scans in ``scans``, with the parsed body.
 
     Adds the scan's ``pipeline_id`` (as ``scan_pipeline_id``), ``as_of``,
     repository (``scan_repo_name``) and workspace ids, and the parsed body
-    as ``doc``.
+    as ``doc`` -- NULL for an unreadable body.  No row filter is applied on
+    the parse: every caller explodes an array of the document, and an
+    unreadable body yields no elements.  (A filter would be pushed below the
+    join with the scan set and parse every document of every scan, twice.)
     """
-    return L.readable(L.distinct_documents(docs.join(scan_part(scans), "scan_id")))
+    joined = L.distinct_documents(docs.join(scan_part(scans), "scan_id"))
+    return joined.withColumn("doc", L.parsed(F.col("body")))
 
 
 def _nonblank(c: Column) -> Column:
@@ -197,7 +201,7 @@ def operation_times(operation_docs: DataFrame) -> DataFrame:
     One row per (scan, operation); if an id repeats in a scan, the greater
     page, then the later list position, wins.
     """
-    ops = _operation_rows(L.readable(operation_docs))
+    ops = _operation_rows(operation_docs.withColumn("doc", L.parsed(F.col("body"))))
     winner = F.max_by(F.struct("pipeline_id", "created_at", "completed_at"),
                       F.struct("page", "op_position", "landed_at"))
     return (ops.groupBy("scan_id", "operation_id").agg(winner.alias("w"))
@@ -264,13 +268,14 @@ def deployment_steps(scans: DataFrame, operation_docs: DataFrame, detail_docs: D
     """
     ops = within_lookback(scan_operations(scans, operation_docs), "created_at", lookback_days)
     ops = resolve_actors(resolve_stages(ops, stages), users)
-    details = (scan_documents(detail_docs.drop("pipeline_id"), scans)
-               .select("scan_id", F.col("operation_id").alias("detail_operation_id"),
-                       L.field(F.col("doc"), "$.executionPlan.steps", L.DETAIL_STEPS).alias("steps")))
-    joined = ops.join(details, (ops["scan_id"] == details["scan_id"])
-                      & (ops["operation_id"] == details["detail_operation_id"]), "left")
-    joined = joined.drop(details["scan_id"])
-    steps = joined.select("*", F.posexplode_outer("steps").alias("step_position", "st"))
+    steps = (scan_documents(detail_docs.drop("pipeline_id"), scans)
+             .select("scan_id", F.col("operation_id").alias("detail_operation_id"),
+                     F.posexplode(L.field(F.col("doc"), "$.executionPlan.steps", L.DETAIL_STEPS))
+                     .alias("step_position", "st")))
+    # Steps are exploded before the join; an operation without a readable
+    # detail, a plan or steps matches nothing and keeps one shell row.
+    steps = ops.join(steps, (ops["scan_id"] == steps["scan_id"])
+                     & (ops["operation_id"] == steps["detail_operation_id"]), "left").drop(steps["scan_id"])
     shell = F.col("step_position").isNull()
     return steps.select(
         "pipeline_id", "scan_id", "operation_id", "operation_status", "source_stage", "target_stage",

@@ -182,25 +182,24 @@ detail_docs_ok AS (SELECT DISTINCT * FROM operation_detail_docs WHERE body IS NO
 recent_ops AS (
   SELECT * FROM operations WHERE created_at IS NULL OR created_at >= as_of - INTERVAL 30 DAY
 ),
-op_details AS (
-  SELECT r.*, json_extract(d.body, '$.executionPlan.steps[*]') AS steps
-  FROM recent_ops r LEFT JOIN detail_docs_ok d ON d.scan_id = r.scan_id AND d.operation_id = r.operation_id
+detail_steps AS (
+  SELECT scan_id, operation_id, pos, lst[pos + 1] AS st
+  FROM (SELECT d.*, json_extract(d.body, '$.executionPlan.steps[*]') AS lst
+        FROM detail_docs_ok d WHERE d.scan_id IN (SELECT scan_id FROM latest)),
+       unnest(range(len(lst))) AS u(pos)
 ),
 deployments AS (
-  SELECT pipeline_id, scan_id, operation_id, operation_status, source_stage, target_stage, triggered_by,
-         created_at, completed_at,
-         json_extract_string(st, '$.sourceAndTarget.sourceItemId') AS item_id,
-         json_extract_string(st, '$.sourceAndTarget.sourceItemDisplayName') AS item_display_name,
-         CASE WHEN pos IS NOT NULL THEN {_type("json_extract_string(st, '$.sourceAndTarget.itemType')")} END
+  SELECT r.pipeline_id, r.scan_id, r.operation_id, r.operation_status, r.source_stage, r.target_stage,
+         r.triggered_by, r.created_at, r.completed_at,
+         json_extract_string(s.st, '$.sourceAndTarget.sourceItemId') AS item_id,
+         json_extract_string(s.st, '$.sourceAndTarget.sourceItemDisplayName') AS item_display_name,
+         CASE WHEN s.pos IS NOT NULL THEN {_type("json_extract_string(s.st, '$.sourceAndTarget.itemType')")} END
            AS item_type,
-         CASE WHEN pos IS NOT NULL THEN {_key("json_extract_string(st, '$.sourceAndTarget.sourceItemDisplayName')")}
-           END AS name_key,
-         json_extract_string(st, '$.status') AS item_deploy_status,
-         json_extract_string(st, '$.preDeploymentDiffState') AS pre_deployment_state
-  FROM (
-    SELECT o.*, s.pos, o.steps[s.pos + 1] AS st
-    FROM op_details o LEFT JOIN LATERAL (SELECT unnest(range(len(o.steps))) AS pos) s ON true
-  )
+         CASE WHEN s.pos IS NOT NULL
+              THEN {_key("json_extract_string(s.st, '$.sourceAndTarget.sourceItemDisplayName')")} END AS name_key,
+         json_extract_string(s.st, '$.status') AS item_deploy_status,
+         json_extract_string(s.st, '$.preDeploymentDiffState') AS pre_deployment_state
+  FROM recent_ops r LEFT JOIN detail_steps s ON s.scan_id = r.scan_id AND s.operation_id = r.operation_id
 )"""
 
 COMMITS = f"""
