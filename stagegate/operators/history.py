@@ -110,3 +110,36 @@ def last_commits(items: DataFrame) -> DataFrame:
 
 LAST_COMMIT_COLUMNS = ("pipeline_id", "name_key", "repo_item_name", "last_commit_id", "last_commit_by",
                        "last_commit_at", "last_commit_msg")
+
+
+def promotion_lead_time(last_commits: DataFrame, steps: DataFrame) -> DataFrame:
+    """Per item: its newest commit and the first successful promotion after it, per stage.
+
+    For every name key with a commit, the earliest completion of a successful
+    promotion into Test and into Prod at or after the newest commit time,
+    and the hours in between (NULL while still waiting).  One join on
+    (scan, name key) and one grouped aggregate; promotions are reduced to
+    their completion times before the join.
+    """
+    promotions = (successful_promotions(steps).where(F.col("completed_at").isNotNull())
+                  .select("scan_id", "name_key", "target_stage", "completed_at"))
+    commits = last_commits.where(F.col("last_commit_at").isNotNull() & (F.col("name_key") != F.lit("")))
+    after = commits.join(promotions, ["scan_id", "name_key"], "left").where(
+        F.col("completed_at").isNull() | (F.col("completed_at") >= F.col("last_commit_at")))
+
+    def first_into(stage: str) -> Column:
+        return F.min(F.when(F.col("target_stage") == F.lit(stage), F.col("completed_at")))
+    out = (after.groupBy("pipeline_id", "scan_id", "name_key", "last_commit_id", "last_commit_at")
+           .agg(first_into("Test").alias("promoted_to_test_at"), first_into("Prod").alias("promoted_to_prod_at")))
+    # Keys whose promotions all predate the commit were filtered out above; add them back as waiting.
+    waiting = commits.join(out.select("scan_id", "name_key"), ["scan_id", "name_key"], "left_anti").select(
+        "pipeline_id", "scan_id", "name_key", "last_commit_id", "last_commit_at",
+        F.lit(None).cast("timestamp").alias("promoted_to_test_at"),
+        F.lit(None).cast("timestamp").alias("promoted_to_prod_at"))
+    both = out.unionByName(waiting)
+
+    def hours(ts: str) -> Column:
+        return ((F.unix_micros(F.col(ts)) - F.unix_micros(F.col("last_commit_at"))) / F.lit(3.6e9))
+    return both.select("pipeline_id", "name_key", "last_commit_id", "last_commit_at", "promoted_to_test_at",
+                       hours("promoted_to_test_at").alias("hours_to_test"), "promoted_to_prod_at",
+                       hours("promoted_to_prod_at").alias("hours_to_prod"))

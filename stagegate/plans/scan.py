@@ -84,3 +84,9 @@ def unverified_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def assessment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tracked or unverified item of each pipeline scored against the release rules."""
     return ScanFrames.latest(spark, data_dir).assessment.select(*A.ASSESSMENT_COLUMNS)
+
+
+def promotion_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours from each item's newest commit to its next successful promotion into Test and Prod."""
+    f = ScanFrames.latest(spark, data_dir)
+    return H.promotion_lead_time(f.last_commits, f.deployments)

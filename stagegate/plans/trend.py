@@ -78,3 +78,21 @@ def violation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
               .otherwise(F.lit("changed")))
     return changed.select("pipeline_id", "name_key", old.alias("old_severity"), new.alias("new_severity"),
                           change.alias("change"))
+
+
+def item_severity_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item's worst severity in every complete scan of its pipeline.
+
+    One row per (pipeline, scan, name key) present in that scan's
+    assessment, with the scan time, the highest severity among the key's
+    rows and whether any of them violates -- the series behind per-item
+    trend charts and "violating since" questions.
+    """
+    frames = ScanFrames.every_complete(spark, data_dir)
+    per_key = (frames.assessment.groupBy("pipeline_id", "scan_id", "name_key")
+               .agg(F.max(severity_rank(F.col("severity"))).alias("r"),
+                    F.bool_or("is_violation").alias("is_violation"),
+                    F.count(F.lit(1)).alias("rows")))
+    return (per_key.join(frames.scans.select("scan_id", "as_of"), "scan_id")
+            .select("pipeline_id", "scan_id", "as_of", "name_key", severity_from_rank(F.col("r")).alias("severity"),
+                    "is_violation", F.col("rows").cast("bigint")))

@@ -140,3 +140,32 @@ def test_plans_stay_on_the_jvm(spark, small_dir, job):
 def test_scans_read_only_needed_columns(spark, small_dir):
     plan = scan.latest_complete_scans(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "landed_at" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_item_history_agrees_with_trend(spark, small_dir, scratch):
+    history = trend.item_severity_history(spark, small_dir)
+    per_scan = {r["scan_id"]: r["n"] for r in history.groupBy("scan_id").agg(F.sum("rows").alias("n")).collect()}
+    counts = {r["scan_id"]: r["assessment_rows"] for r in trend.compliance_trend(spark, small_dir, history=scratch).collect()}
+    assert {k: v for k, v in counts.items() if v} == per_scan
+    assert history.groupBy("pipeline_id", "scan_id", "name_key").count().where("count > 1").count() == 0
+
+
+def test_promotion_lead_time_brute_force(spark, data_root):
+    data = str(data_root / "sf0.01")
+    got = {(r["pipeline_id"], r["name_key"]): (r["promoted_to_test_at"], r["promoted_to_prod_at"])
+           for r in scan.promotion_lead_time(spark, data).collect()}
+    commits = [r for r in scan.last_commits(spark, data).collect()
+               if r["last_commit_at"] is not None and r["name_key"] != ""]
+    steps = [r for r in scan.deployment_steps(spark, data).collect()
+             if r["operation_status"] == "Succeeded" and r["name_key"] and r["completed_at"] is not None]
+    by_key = defaultdict(list)
+    for s in steps:
+        by_key[(s["pipeline_id"], s["name_key"])].append(s)
+    expected = {}
+    for c in commits:
+        k = (c["pipeline_id"], c["name_key"])
+        after = [s for s in by_key[k] if s["completed_at"] >= c["last_commit_at"]]
+        first = {st: min((s["completed_at"] for s in after if s["target_stage"] == st), default=None)
+                 for st in ("Test", "Prod")}
+        expected[k] = (first["Test"], first["Prod"])
+    assert got == expected
