@@ -48,7 +48,7 @@ def publish_scans(frames: ScanFrames, store: SnapshotStore, skip_empty: bool = T
         tables[name] = df
     if width_report:
         overflow_report(snapshot_frames(frames)).write.mode("overwrite").parquet(width_report)
-    store.write_scans(frames.scans, tables)
+    store.write_scans(frames.scans, tables, counts_from_frames=True)
 
 
 def run_summary(scans: DataFrame, git_status: DataFrame, assessment: DataFrame) -> DataFrame:
@@ -77,20 +77,24 @@ def run_summary(scans: DataFrame, git_status: DataFrame, assessment: DataFrame)
     return j.withColumn("sync_rate", rate).withColumn("action_required", F.col("prod_direct_edits") > 0)
 
 
-def compliance_scan(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def compliance_scan(spark: SparkSession, data_dir: str, target: str | None = None,
+                    width_report: bool = False) -> DataFrame:
     """Landed responses in, four snapshot tables out, one run summary per pipeline back.
 
     Unreadable documents go to ``<target>/_quarantine``; the snapshots of each
     pipeline's newest complete scan are written and published together; the
     summary is computed from the written snapshots and also appended as JSON
-    records to ``<target>/_summaries``.
+    records to ``<target>/_summaries``.  With ``width_report`` the columns
+    whose values exceed the relational widths are listed in
+    ``<target>/_width_report``.
     """
     target = target or run_folder(spark, "compliance-scan")
     frames = ScanFrames.latest(spark, data_dir)
     (G.quarantined_documents(frames.landed).write.mode("append").partitionBy("table_name")
      .parquet(f"{target}/_quarantine"))
     store = SnapshotStore(spark, target)
-    publish_scans(frames, store, skip_empty=True, width_report=f"{target}/_width_report")
+    publish_scans(frames, store, skip_empty=True,
+                  width_report=f"{target}/_width_report" if width_report else None)
     git_status = store.read("git_status")
     assessment = store.read("assessment")
     scans = store.published().join(frames.scans.select("pipeline_id", "scan_id"), ["pipeline_id", "scan_id"],

@@ -742,6 +742,181 @@ SELECT o.triplet_name, o.object_name,
         AND v.object_name = o.object_name)::BIGINT AS violation_records
 FROM (SELECT DISTINCT triplet_name, object_name FROM inventory) o"""
 
+
+# ------------------------------------------- publishing, history, streaming
+
+# The same chain over other scan sets: every complete scan, or each
+# pipeline's two newest complete scans.
+EVERY_COMPLETE = """
+latest AS (
+  SELECT scan_id, pipeline_id, as_of, triplet_name, repo_name, dev_workspace_id, test_workspace_id,
+         prod_workspace_id
+  FROM scan_runs WHERE complete AND as_of IS NOT NULL
+)"""
+
+NEWEST_TWO = """
+ranked_scans AS (
+  SELECT *, row_number() OVER (PARTITION BY pipeline_id ORDER BY as_of DESC, scan_id DESC) AS generation,
+         count(*) OVER (PARTITION BY pipeline_id) AS n
+  FROM scan_runs WHERE complete AND as_of IS NOT NULL
+),
+latest AS (
+  SELECT scan_id, pipeline_id, as_of, triplet_name, repo_name, dev_workspace_id, test_workspace_id,
+         prod_workspace_id, generation
+  FROM ranked_scans WHERE generation <= 2 AND n >= 2
+)"""
+
+
+def _half_even_rate(part: str, whole: str) -> str:
+    """100 * part / whole to one decimal, halves to even, in exact integer arithmetic."""
+    q = f"(({part}) * 1000 // ({whole}))"
+    r = f"(({part}) * 1000 % ({whole}))"
+    return (f"(({q} + CASE WHEN 2 * {r} > ({whole}) OR (2 * {r} = ({whole}) AND {q} % 2 = 1) THEN 1 ELSE 0 END)"
+            f" / 10.0)::DOUBLE")
+
+
+COMPLIANCE_SCAN_SQL = _with(*_CHAIN) + f"""
+SELECT l.pipeline_id, l.scan_id, l.as_of AS scan_timestamp,
+       coalesce(g.n, 0)::BIGINT AS items_tracked, coalesce(g.unc, 0)::BIGINT AS uncommitted,
+       coalesce(a.violations, 0)::BIGINT AS violations, coalesce(a.critical, 0)::BIGINT AS critical,
+       coalesce(a.high, 0)::BIGINT AS high, coalesce(a.v2, 0)::BIGINT AS promoted_while_dirty,
+       coalesce(a.v4t, 0)::BIGINT AS test_direct_edits, coalesce(a.v4p, 0)::BIGINT AS prod_direct_edits,
+       coalesce(a.pending, 0)::BIGINT AS pending,
+       CASE WHEN coalesce(g.n, 0) = 0 THEN 0.0 ELSE {_half_even_rate("g.n - g.unc", "g.n")} END AS sync_rate,
+       coalesce(a.v4p, 0) > 0 AS action_required
+FROM latest l
+LEFT JOIN (SELECT scan_id, count(*) n, count_if(git_sync_state = 'Uncommitted') unc FROM git_status GROUP BY ALL) g
+  ON g.scan_id = l.scan_id
+LEFT JOIN (SELECT scan_id, count_if(is_violation) violations, count_if(severity = 'CRITICAL') critical,
+                  count_if(severity = 'HIGH') high, count_if(v2_promoted_while_dirty) v2,
+                  count_if(v4_direct_edit_test) v4t, count_if(v4_direct_edit_prod) v4p,
+                  count_if(pending_promotion) pending
+           FROM assessment GROUP BY ALL) a ON a.scan_id = l.scan_id"""
+
+SNAPSHOT_PUBLISH_SQL = _with(*_CHAIN) + """
+SELECT 'git_status' AS table_name, (SELECT count(*) FROM git_status)::BIGINT AS rows_read_back
+UNION ALL SELECT 'stage_items', (SELECT count(*) FROM downstream)::BIGINT
+UNION ALL SELECT 'deployments', (SELECT count(*) FROM deployments)::BIGINT
+UNION ALL SELECT 'assessment', (SELECT count(*) FROM assessment)::BIGINT"""
+
+REPORTING_VIEWS_REFRESH_SQL = _with(*_CHAIN) + """
+SELECT 'violation_summary' AS view_name, (SELECT count(*) FROM assessment WHERE is_violation)::BIGINT AS row_count
+UNION ALL SELECT 'direct_edits', (SELECT count_if(v4_direct_edit_test) + count_if(v4_direct_edit_prod)
+                                  FROM assessment)::BIGINT
+UNION ALL SELECT 'pending_promotions', (SELECT count(*) FROM assessment
+                                        WHERE pending_promotion AND NOT is_violation)::BIGINT
+UNION ALL SELECT 'git_health_summary', (SELECT count(*) FROM latest)::BIGINT
+UNION ALL SELECT 'violations_by_person', (
+  SELECT count(DISTINCT pipeline_id) FILTER (WHERE is_violation AND (v1_uncommitted_in_dev OR v2_promoted_while_dirty
+                                                                     OR v3_modified_after_commit))
+       + count(DISTINCT pipeline_id) FILTER (WHERE v4_direct_edit_test)
+       + count(DISTINCT pipeline_id) FILTER (WHERE v4_direct_edit_prod) FROM assessment)::BIGINT
+UNION ALL SELECT 'deployments_with_status', (
+  SELECT count(*) FROM deployments d LEFT JOIN assessment a ON a.scan_id = d.scan_id
+    AND lower(trim(a.item_display_name, ' ')) = lower(trim(d.item_display_name, ' ')))::BIGINT
+UNION ALL SELECT 'item_type_breakdown', (SELECT count(*) FROM (SELECT DISTINCT pipeline_id, item_type
+                                                               FROM assessment WHERE is_violation))::BIGINT"""
+
+
+def _overflow(table: str, source: str, columns: dict[str, int]) -> str:
+    parts = [f"SELECT '{table}' AS table_name, '{c}' AS column_name, {w}::INTEGER AS width, "
+             f"count_if(length({c}) > {w})::BIGINT AS over, max(length({c}))::INTEGER AS max_length FROM {source}"
+             for c, w in columns.items()]
+    return "\nUNION ALL ".join(parts)
+
+
+SNAPSHOT_CONFORMANCE_SQL = _with(*_CHAIN) + "\nSELECT * FROM (\n" + "\nUNION ALL ".join([
+    _overflow("git_status", "git_status", {"item_id": 128, "item_display_name": 256, "item_type": 64,
+                                           "git_sync_state": 64, "workspace_version": 128,
+                                           "remote_version": 128, "workspace_id": 128}),
+    _overflow("stage_items", "downstream", {"workspace_id": 128, "stage": 32, "item_id": 128,
+                                            "item_display_name": 256, "item_type": 64}),
+    _overflow("deployments", "deployments", {"operation_id": 128, "item_display_name": 256, "item_type": 64,
+                                             "source_stage": 32, "target_stage": 32, "operation_status": 32,
+                                             "triggered_by": 256, "item_deploy_status": 32,
+                                             "pre_deployment_state": 64}),
+    _overflow("assessment", "assessment", {"item_id": 128, "item_display_name": 256, "item_type": 64,
+                                           "git_sync_state": 64, "severity": 16, "last_commit_by": 256,
+                                           "last_commit_msg": 512, "promoted_to_stage": 32,
+                                           "promoted_by": 256, "operation_id": 128}),
+]) + "\n) WHERE over > 0"
+
+COMPLIANCE_TREND_SQL = _with(EVERY_COMPLETE, *_CHAIN[1:]) + """
+SELECT l.pipeline_id, l.scan_id, l.as_of,
+       coalesce(a.n, 0)::BIGINT AS assessment_rows, coalesce(a.v, 0)::BIGINT AS violations,
+       coalesce(a.c, 0)::BIGINT AS critical, coalesce(a.h, 0)::BIGINT AS high,
+       coalesce(a.m, 0)::BIGINT AS medium, coalesce(a.lo, 0)::BIGINT AS low
+FROM latest l LEFT JOIN (
+  SELECT scan_id, count(*) n, count_if(is_violation) v, count_if(severity = 'CRITICAL') c,
+         count_if(severity = 'HIGH') h, count_if(severity = 'MEDIUM') m, count_if(severity = 'LOW') lo
+  FROM assessment GROUP BY ALL) a ON a.scan_id = l.scan_id"""
+
+ITEM_SEVERITY_HISTORY_SQL = _with(EVERY_COMPLETE, *_CHAIN[1:]) + """
+SELECT a.pipeline_id, a.scan_id, l.as_of, a.name_key,
+       CASE max(CASE severity WHEN 'NONE' THEN 0 WHEN 'LOW' THEN 1 WHEN 'MEDIUM' THEN 2 WHEN 'HIGH' THEN 3
+                              WHEN 'CRITICAL' THEN 4 END)
+            WHEN 0 THEN 'NONE' WHEN 1 THEN 'LOW' WHEN 2 THEN 'MEDIUM' WHEN 3 THEN 'HIGH' ELSE 'CRITICAL' END
+         AS severity,
+       bool_or(is_violation) AS is_violation, count(*)::BIGINT AS rows
+FROM assessment a JOIN latest l ON l.scan_id = a.scan_id
+GROUP BY a.pipeline_id, a.scan_id, l.as_of, a.name_key"""
+
+VIOLATION_CHANGES_SQL = _with(NEWEST_TWO, *_CHAIN[1:]) + """
+, sides AS (
+  SELECT a.pipeline_id, a.name_key,
+         max(CASE WHEN l.generation = 1 THEN r END) AS new_rank, max(CASE WHEN l.generation = 2 THEN r END) AS old_rank
+  FROM (SELECT *, CASE severity WHEN 'NONE' THEN 0 WHEN 'LOW' THEN 1 WHEN 'MEDIUM' THEN 2 WHEN 'HIGH' THEN 3
+                                WHEN 'CRITICAL' THEN 4 END AS r FROM assessment) a
+  JOIN latest l ON l.scan_id = a.scan_id GROUP BY ALL
+)
+SELECT pipeline_id, name_key,
+       CASE old_rank WHEN 0 THEN 'NONE' WHEN 1 THEN 'LOW' WHEN 2 THEN 'MEDIUM' WHEN 3 THEN 'HIGH'
+                     WHEN 4 THEN 'CRITICAL' END AS old_severity,
+       CASE new_rank WHEN 0 THEN 'NONE' WHEN 1 THEN 'LOW' WHEN 2 THEN 'MEDIUM' WHEN 3 THEN 'HIGH'
+                     WHEN 4 THEN 'CRITICAL' END AS new_severity,
+       CASE WHEN coalesce(old_rank, 0) = 0 AND coalesce(new_rank, 0) <> 0 THEN 'new'
+            WHEN coalesce(new_rank, 0) = 0 AND coalesce(old_rank, 0) <> 0 THEN 'resolved' ELSE 'changed' END AS change
+FROM sides WHERE old_rank IS DISTINCT FROM new_rank"""
+
+SCAN_ON_ARRIVAL_SQL = _with(*_CHAIN) + """
+SELECT l.pipeline_id, l.scan_id, l.as_of, coalesce(a.n, 0)::BIGINT AS assessment_rows,
+       coalesce(a.v, 0)::BIGINT AS violations
+FROM latest l LEFT JOIN (SELECT scan_id, count(*) n, count_if(is_violation) v FROM assessment GROUP BY ALL) a
+  ON a.scan_id = l.scan_id"""
+
+DEPLOYMENT_LOG_UPSERT_SQL = f"""
+WITH ok AS (SELECT DISTINCT * FROM operation_detail_docs WHERE body IS NOT NULL AND json_valid(body)),
+newest AS (
+  SELECT *, json_extract(body, '$.executionPlan.steps[*]') AS lst FROM (
+    SELECT *, row_number() OVER (PARTITION BY operation_id ORDER BY landed_at DESC, scan_id DESC, sha256(body) DESC) rn
+    FROM ok) WHERE rn = 1
+),
+with_steps AS (
+  SELECT n.*, s.pos FROM newest n LEFT JOIN LATERAL (SELECT unnest(range(len(n.lst))) AS pos) s ON true
+)
+SELECT pipeline_id, operation_id, pos::INTEGER AS step_position, json_extract_string(body, '$.status') AS operation_status,
+       json_extract_string(lst[pos + 1], '$.sourceAndTarget.sourceItemId') AS item_id,
+       json_extract_string(lst[pos + 1], '$.sourceAndTarget.sourceItemDisplayName') AS item_display_name,
+       CASE WHEN pos IS NOT NULL THEN {_type("json_extract_string(lst[pos + 1], '$.sourceAndTarget.itemType')")} END
+         AS item_type,
+       json_extract_string(lst[pos + 1], '$.status') AS item_deploy_status,
+       json_extract_string(lst[pos + 1], '$.preDeploymentDiffState') AS pre_deployment_state,
+       scan_id, landed_at
+FROM with_steps"""
+
+PROMOTION_LEAD_TIME_SQL = _with(LATEST, STAGES, USERS, OPERATIONS, DEPLOYMENTS, COMMITS) + """
+, succeeded AS (SELECT * FROM deployments WHERE operation_status = 'Succeeded' AND name_key IS NOT NULL
+                AND name_key <> '' AND completed_at IS NOT NULL)
+SELECT c.pipeline_id, c.name_key, c.last_commit_id, c.last_commit_at,
+       t.first_at AS promoted_to_test_at, (epoch_us(t.first_at) - epoch_us(c.last_commit_at)) / 3.6e9 AS hours_to_test,
+       p.first_at AS promoted_to_prod_at, (epoch_us(p.first_at) - epoch_us(c.last_commit_at)) / 3.6e9 AS hours_to_prod
+FROM last_commits c
+LEFT JOIN LATERAL (SELECT min(completed_at) AS first_at FROM succeeded s WHERE s.scan_id = c.scan_id
+                   AND s.name_key = c.name_key AND s.target_stage = 'Test' AND s.completed_at >= c.last_commit_at) t ON true
+LEFT JOIN LATERAL (SELECT min(completed_at) AS first_at FROM succeeded s WHERE s.scan_id = c.scan_id
+                   AND s.name_key = c.name_key AND s.target_stage = 'Prod' AND s.completed_at >= c.last_commit_at) p ON true
+WHERE c.last_commit_at IS NOT NULL AND c.name_key <> ''"""
+
 # Reference SQL by query name.
 REFERENCE_SQL: dict[str, str] = {
     name[:-4].lower(): value for name, value in dict(globals()).items()
