@@ -152,14 +152,20 @@ def landing_validation(landed: L.LandedTables) -> DataFrame:
             .select("table_name", "scan_id", *[F.col(c).cast("bigint") for c in ("documents", "unreadable", "repeats")]))
 
 
-def quarantined_documents(landed: L.LandedTables) -> DataFrame:
-    """Unreadable documents of every table with their table name and request context."""
+def quarantined_documents(landed: L.LandedTables, scans: DataFrame | None = None) -> DataFrame:
+    """Unreadable documents with their table name and request context.
+
+    With ``scans``, only documents of those scans are examined (a scheduled
+    scan sets aside what it reads, not the whole landing history).
+    """
     frames = []
     for table, ctx in L.DOC_TABLES.items():
-        d = L.unreadable(landed.docs(table))
+        docs = landed.docs(table)
+        if scans is not None:
+            docs = docs.join(scans.select("scan_id"), "scan_id", "left_semi")
         other = [c for c in ctx if c != "scan_id"]
-        frames.append(d.select(F.lit(table).alias("table_name"), "scan_id",
-                               F.to_json(F.struct(*other)).alias("context"), "landed_at", "body"))
+        frames.append(L.unreadable(docs).select(F.lit(table).alias("table_name"), "scan_id",
+                                                F.to_json(F.struct(*other)).alias("context"), "landed_at", "body"))
     return reduce(DataFrame.unionByName, frames)
 
 

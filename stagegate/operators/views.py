@@ -115,43 +115,38 @@ def violations_by_person(assessment: DataFrame) -> DataFrame:
     """Violations per responsible person, in three stacked branches.
 
     Dev edits group violating rows with v1, v2 or v3 by the last modifier;
-    Test and Prod edits group direct edits by the stage's modifier.  The
-    branches are stacked without merging; a NULL person shows as 'Unknown'
-    after grouping.
+    Test and Prod edits group direct edits by the stage's modifier.  Each
+    assessment row emits up to one row per branch it belongs to, and one
+    grouped aggregate over (pipeline, branch, person) counts all three
+    branches in a single pass; branches never merge because the branch is
+    part of the key.  A NULL person shows as 'Unknown' after grouping.
     """
-    sev = F.col("severity")
-    zero = F.lit(0).cast("bigint")
-    dev = (assessment.where(F.col("is_violation") & (F.col("v1_uncommitted_in_dev")
-                                                     | F.col("v2_promoted_while_dirty")
-                                                     | F.col("v3_modified_after_commit")))
-           .groupBy("pipeline_id", F.col("last_modified_by").alias("person"))
-           .agg(F.count(F.lit(1)).alias("total"),
-                count_where(F.col("v2_promoted_while_dirty")).alias("promoted_while_dirty"),
-                count_where(F.col("v1_uncommitted_in_dev")).alias("uncommitted"),
-                zero.alias("test_edits"), zero.alias("prod_edits"),
-                count_where(sev == F.lit("CRITICAL")).alias("critical"),
-                count_where(sev == F.lit("HIGH")).alias("high"),
-                F.max("last_modified_at").alias("most_recent"),
-                F.max("scan_timestamp").alias("last_scan_at"))
-           .withColumn("branch", F.lit("Dev")))
-
-    def stage_branch(flag: str, by: str, at: str, branch: str, edits: str, sev_col: str) -> DataFrame:
-        n = F.count(F.lit(1))
-        aggs = {"total": n, "promoted_while_dirty": zero, "uncommitted": zero,
-                "test_edits": n if edits == "test_edits" else zero,
-                "prod_edits": n if edits == "prod_edits" else zero,
-                "critical": n if sev_col == "critical" else zero,
-                "high": n if sev_col == "high" else zero,
-                "most_recent": F.max(at), "last_scan_at": F.max("scan_timestamp")}
-        return (assessment.where(F.col(flag)).groupBy("pipeline_id", F.col(by).alias("person"))
-                .agg(*[v.alias(k) for k, v in aggs.items()]).withColumn("branch", F.lit(branch)))
-
-    test = stage_branch("v4_direct_edit_test", "v4_test_modified_by", "v4_test_modified_at", "Test",
-                        "test_edits", "high")
-    prod = stage_branch("v4_direct_edit_prod", "v4_prod_modified_by", "v4_prod_modified_at", "Prod",
-                        "prod_edits", "critical")
+    def branch(name: str, flagged: Column, person: str, at: str) -> Column:
+        return F.struct(F.lit(name).alias("branch"), flagged.alias("flagged"),
+                        F.col(person).alias("person"), F.col(at).alias("at"))
+    dev_flag = F.col("is_violation") & (F.col("v1_uncommitted_in_dev") | F.col("v2_promoted_while_dirty")
+                                        | F.col("v3_modified_after_commit"))
+    rows = assessment.select(
+        "pipeline_id", "severity", "scan_timestamp", "v1_uncommitted_in_dev", "v2_promoted_while_dirty",
+        F.inline(F.array(
+            branch("Dev", dev_flag, "last_modified_by", "last_modified_at"),
+            branch("Test", F.col("v4_direct_edit_test"), "v4_test_modified_by", "v4_test_modified_at"),
+            branch("Prod", F.col("v4_direct_edit_prod"), "v4_prod_modified_by", "v4_prod_modified_at"))),
+    ).where(F.col("flagged"))
+    b, sev = F.col("branch"), F.col("severity")
+    dev = b == F.lit("Dev")
+    counts = rows.groupBy("pipeline_id", "branch", "person").agg(
+        F.count(F.lit(1)).alias("total"),
+        count_where(dev & F.col("v2_promoted_while_dirty")).alias("promoted_while_dirty"),
+        count_where(dev & F.col("v1_uncommitted_in_dev")).alias("uncommitted"),
+        count_where(b == F.lit("Test")).alias("test_edits"),
+        count_where(b == F.lit("Prod")).alias("prod_edits"),
+        count_where((dev & (sev == F.lit("CRITICAL"))) | (b == F.lit("Prod"))).alias("critical"),
+        count_where((dev & (sev == F.lit("HIGH"))) | (b == F.lit("Test"))).alias("high"),
+        F.max("at").alias("most_recent"),
+        F.max("scan_timestamp").alias("last_scan_at"))
     cols = ["total", "promoted_while_dirty", "uncommitted", "test_edits", "prod_edits", "critical", "high"]
-    return dev.unionByName(test).unionByName(prod).select(
+    return counts.select(
         "pipeline_id", "branch", F.coalesce(F.col("person"), F.lit("Unknown")).alias("person"),
         *[F.col(c).cast("bigint").alias(c) for c in cols], "most_recent", "last_scan_at")
 

@@ -81,30 +81,31 @@ def compliance_scan(spark: SparkSession, data_dir: str, target: str | None = Non
                     width_report: bool = False) -> DataFrame:
     """Landed responses in, four snapshot tables out, one run summary per pipeline back.
 
-    Unreadable documents go to ``<target>/_quarantine``; the snapshots of each
-    pipeline's newest complete scan are written and published together; the
-    summary is computed from the written snapshots and also appended as JSON
-    records to ``<target>/_summaries``.  With ``width_report`` the columns
+    Unreadable documents of the scanned scans go to ``<target>/_quarantine``;
+    the snapshots of each pipeline's newest complete scan are written and
+    published together; the run summary is appended as JSON records to
+    ``<target>/_summaries`` and returned.  With ``width_report`` the columns
     whose values exceed the relational widths are listed in
     ``<target>/_width_report``.
     """
     target = target or run_folder(spark, "compliance-scan")
     frames = ScanFrames.latest(spark, data_dir)
-    (G.quarantined_documents(frames.landed).write.mode("append").partitionBy("table_name")
+    (G.quarantined_documents(frames.landed, frames.scans).write.mode("append").partitionBy("table_name")
      .parquet(f"{target}/_quarantine"))
     store = SnapshotStore(spark, target)
     publish_scans(frames, store, skip_empty=True,
                   width_report=f"{target}/_width_report" if width_report else None)
-    git_status = store.read("git_status")
-    assessment = store.read("assessment")
-    scans = store.published().join(frames.scans.select("pipeline_id", "scan_id"), ["pipeline_id", "scan_id"],
-                                   "left_semi")
-    summary = run_summary(scans, git_status, assessment).select(*SUMMARY_COLUMNS)
-    summary.select(F.to_json(F.struct(*SUMMARY_COLUMNS)).alias("value")).write.mode("append").text(
-        f"{target}/_summaries")
+    summary = run_summary(frames.scans, frames.git_status, frames.assessment).select(*SUMMARY_COLUMNS)
+    write_summary_records(summary, f"{target}/_summaries")
     return summary
 
 
+def write_summary_records(summary: DataFrame, folder: str) -> None:
+    """Append each run summary as one JSON record (timestamps with microseconds, UTC)."""
+    record = F.to_json(F.struct(*SUMMARY_COLUMNS), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+    summary.select(record.alias("value")).write.mode("append").text(folder)
+
+
 def snapshot_publish(spark: SparkSession, data_dir: str, target: str | None = None,
                      skip_empty: bool = True) -> DataFrame:
     """Write the four snapshot tables of the latest scans and count what reads back."""

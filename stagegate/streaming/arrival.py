@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stagegate.functions.rules import count_where
 from stagegate.operators import scans as S
 from stagegate.plans.frames import ScanFrames
-from stagegate.plans.publish import SUMMARY_COLUMNS, publish_scans, run_summary
+from stagegate.plans.publish import SUMMARY_COLUMNS, publish_scans, run_summary, write_summary_records
 from stagegate.session import checkpoint_root, run_folder
 from stagegate.sinks.snapshots import SnapshotStore
 from stagegate.sources.landed import SCAN_RUNS_DDL, LandedTables
@@ -49,8 +49,7 @@ def make_batch_handler(landed: LandedTables, store: SnapshotStore, lookback_days
         frames = ScanFrames(landed, scans, lookback_days)
         publish_scans(frames, store, skip_empty=False)
         summary = run_summary(scans, frames.git_status, frames.assessment).select(*SUMMARY_COLUMNS)
-        summary.select(F.to_json(F.struct(*SUMMARY_COLUMNS)).alias("value")).write.mode("append").text(
-            f"{store.root}/_summaries")
+        write_summary_records(summary, f"{store.root}/_summaries")
     return handle
 
 
