@@ -178,11 +178,11 @@ def approx_distinct_counts(landed: L.LandedTables, rsd: float = 0.01) -> DataFra
     ops = (L.readable(landed.operation_docs)
            .select("pipeline_id", F.explode(L.field(F.col("doc"), "$.value", "array<struct<id: string>>")).alias("o"))
            .groupBy("pipeline_id").agg(F.approx_count_distinct("o.id", rsd).alias("operations")))
-    runs = landed.scan_runs.select("scan_id", F.col("pipeline_id").alias("run_pipeline_id"),
-                                   F.col("repo_name").alias("run_repo_name"))
-    commit_docs = L.readable(landed.commit_docs)
-    commits = (commit_docs.join(runs, (commit_docs["scan_id"] == runs["scan_id"])
-                                & (commit_docs["repo_name"] == runs["run_repo_name"]))
+    # Each pipeline's repository, as named by its manifests; commit pages are
+    # counted under every pipeline whose manifests name their repository.
+    repos = (landed.scan_runs.select(F.col("pipeline_id").alias("run_pipeline_id"), "repo_name")
+             .where(F.col("repo_name").isNotNull()).distinct())
+    commits = (L.readable(landed.commit_docs).join(repos, "repo_name")
                .select("run_pipeline_id",
                        F.explode(L.field(F.col("doc"), "$.value", "array<struct<commitId: string>>")).alias("c"))
                .groupBy(F.col("run_pipeline_id").alias("pipeline_id"))

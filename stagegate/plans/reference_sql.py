@@ -22,6 +22,11 @@ def _key(expr: str) -> str:
     return f"coalesce(lower(regexp_replace({expr}, '^{_WS}+|{_WS}+$', '', 'g')), '')"
 
 
+def name_key_sql(expr: str) -> str:
+    """DuckDB expression of the name key of ``expr``."""
+    return _key(expr)
+
+
 def _strip(expr: str) -> str:
     return f"regexp_replace({expr}, '^{_WS}+|{_WS}+$', '', 'g')"
 

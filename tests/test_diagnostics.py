@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stagegate.operators.scans import complete_scans
 from stagegate.plans import dashboard, diagnostics, publish, scan, trend
 from stagegate.plans.frames import ScanFrames
+from stagegate.plans.reference_sql import name_key_sql
 from stagegate.sources.landed import DOC_TABLES, LandedTables
 
 
@@ -44,14 +45,38 @@ def test_payload_profile_matches_brute_force(spark, odd_dir):
     assert got == dict(expected)
 
 
-def test_approx_counts_within_five_percent(spark, small_dir):
-    got = {r["pipeline_id"]: r for r in diagnostics.approx_distinct_counts(spark, small_dir).collect()}
-    ops = duckdb.sql(f"""SELECT pipeline_id, count(DISTINCT json_extract_string(o, '$.id')) FROM
-        (SELECT pipeline_id, unnest(json_extract(body, '$.value[*]')) o FROM read_parquet('{small_dir}/operation_docs.parquet')
-         WHERE json_valid(body)) GROUP BY ALL""").fetchall()
-    assert ops
-    for pipeline, exact in ops:
-        assert abs(got[pipeline]["operations"] - exact) <= 0.05 * exact
+EXACT_COUNTS = """
+WITH ops AS (
+  SELECT pipeline_id, count(DISTINCT json_extract_string(o, '$.id')) AS n FROM (
+    SELECT pipeline_id, unnest(json_extract(body, '$.value[*]')) AS o FROM read_parquet('{d}/operation_docs.parquet')
+    WHERE json_valid(body)) GROUP BY ALL),
+repos AS (SELECT DISTINCT pipeline_id, repo_name FROM read_parquet('{d}/scan_runs.parquet') WHERE repo_name IS NOT NULL),
+commits AS (
+  SELECT r.pipeline_id, count(DISTINCT json_extract_string(c, '$.commitId')) AS n FROM (
+    SELECT repo_name, unnest(json_extract(body, '$.value[*]')) AS c FROM read_parquet('{d}/commit_docs.parquet')
+    WHERE json_valid(body)) x JOIN repos r USING (repo_name) GROUP BY ALL),
+names AS (
+  SELECT pipeline_id, count(DISTINCT k) AS n FROM (
+    SELECT pipeline_id, json_extract_string(s, '$.sourceAndTarget.sourceItemDisplayName') AS raw, {key} AS k FROM (
+      SELECT pipeline_id, unnest(json_extract(body, '$.executionPlan.steps[*]')) AS s
+      FROM read_parquet('{d}/operation_detail_docs.parquet') WHERE json_valid(body)))
+  WHERE raw IS NOT NULL AND k <> '' GROUP BY ALL)
+SELECT p.pipeline_id, coalesce(ops.n, 0), coalesce(commits.n, 0), coalesce(names.n, 0)
+FROM (SELECT DISTINCT pipeline_id FROM read_parquet('{d}/operation_docs.parquet')) p
+LEFT JOIN ops USING (pipeline_id) LEFT JOIN commits USING (pipeline_id) LEFT JOIN names USING (pipeline_id)
+"""
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_counts_within_five_percent(spark, data_root, folder):
+    data = str(data_root / folder)
+    got = {r["pipeline_id"]: r for r in diagnostics.approx_distinct_counts(spark, data).collect()}
+    key = name_key_sql("json_extract_string(s, '$.sourceAndTarget.sourceItemDisplayName')")
+    exact = duckdb.sql(EXACT_COUNTS.replace("{key}", key).replace("{d}", data)).fetchall()
+    assert exact and set(got) == {row[0] for row in exact}
+    for pipeline, ops, commits, names in exact:
+        for column, value in (("operations", ops), ("commits", commits), ("item_names", names)):
+            assert abs(got[pipeline][column] - value) <= 0.05 * value, (pipeline, column)
 
 
 def test_trend_equals_one_scan_at_a_time(spark, small_dir, scratch):
