@@ -41,18 +41,17 @@ class ScanFrames:
         return cls(landed, S.complete_scans(landed.scan_runs), lookback_days)
 
     def materialize(self) -> "ScanFrames":
-        """Checkpoint the parsed base tables and the assessment built from them.
+        """Write the parsed base tables and the assessment built from them once.
 
         Jobs that write several outputs of one chain call this first, so the
-        documents are parsed once and every later write reads the reliable
-        checkpoint (under ``spark.checkpoint.dir``) instead of re-running the
+        documents are parsed once and every later write reads the written
+        tables (under ``spark.checkpoint.dir``) instead of re-running the
         chain; a lost executor then costs a re-read, not a re-parse.
         """
-        from stagegate.session import checkpoint_root
-        checkpoint_root(self.scans.sparkSession)
+        from stagegate.session import materialize
         for name in ("git_status", "downstream", "deployments", "commit_items"):
-            self.__dict__[name] = getattr(self, name).checkpoint()
-        self.__dict__["assessment"] = self.assessment.checkpoint()
+            self.__dict__[name] = materialize(getattr(self, name), f"scan-{name}")
+        self.__dict__["assessment"] = materialize(self.assessment, "scan-assessment")
         return self
 
     @cached_property

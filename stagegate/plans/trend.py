@@ -8,19 +8,21 @@ from pyspark.sql import functions as F
 from stagegate.functions.rules import count_where, severity_from_rank, severity_rank
 from stagegate.operators import scans as S
 from stagegate.plans.frames import ScanFrames
-from stagegate.session import run_folder
-from stagegate.sinks.conform import conform_snapshot
+from stagegate.session import materialize, run_folder
+from stagegate.sinks.snapshots import SnapshotStore
 from stagegate.sources.landed import LandedTables
 
 
-def write_history(frames: ScanFrames, history: str) -> None:
-    """Store the chain's assessments in ``history``, one folder per scan.
+def write_history(frames: ScanFrames, history: str) -> SnapshotStore:
+    """Append the chain's assessments to the history store at ``history``.
 
-    Re-running a scan replaces its folder (dynamic partition overwrite)
-    instead of adding a second copy of its rows.
+    Each run is one folder; re-running a scan publishes a newer run for it,
+    and history readers take each scan's newest run, so rows are replaced,
+    never duplicated.
     """
-    (conform_snapshot(frames.assessment, "assessment").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("pipeline_id", "scan_id").parquet(history))
+    store = SnapshotStore(frames.scans.sparkSession, history)
+    store.write_scans(frames.scans, {"assessment": materialize(frames.assessment, "history-assessment")})
+    return store
 
 
 def trend_counts(scans: DataFrame, history: DataFrame) -> DataFrame:
@@ -47,10 +49,8 @@ def compliance_trend(spark: SparkSession, data_dir: str, history: str | None = N
     """
     history = history or run_folder(spark, "history")
     frames = ScanFrames.every_complete(spark, data_dir)
-    write_history(frames, history)
-    stored = (spark.read.option("basePath", history).parquet(history)
-              .withColumn("scan_id", F.col("scan_id").cast("bigint")))
-    stored = stored.join(frames.scans.select("scan_id"), "scan_id", "left_semi")
+    store = write_history(frames, history)
+    stored = store.read_history("assessment").join(frames.scans.select("scan_id"), "scan_id", "left_semi")
     return trend_counts(frames.scans, stored)
 
 

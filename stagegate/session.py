@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every stagegate job is written for: UTC rendering, adaptive query
 # execution (runtime join-strategy choice, partition coalescing, skew splits).
@@ -57,3 +57,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, not yet existing folder under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/stagegate/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table under the shared root and read it back.
+
+    Cuts the lineage like a reliable checkpoint, but computes the plan only
+    once (a checkpoint of an unpersisted plan runs it twice), and the table
+    survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

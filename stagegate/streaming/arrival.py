@@ -23,7 +23,7 @@ from stagegate.functions.rules import count_where
 from stagegate.operators import scans as S
 from stagegate.plans.frames import ScanFrames
 from stagegate.plans.publish import SUMMARY_COLUMNS, publish_scans, run_summary, write_summary_records
-from stagegate.session import checkpoint_root, run_folder
+from stagegate.session import checkpoint_root, materialize, run_folder
 from stagegate.sinks.snapshots import SnapshotStore
 from stagegate.sources.landed import SCAN_RUNS_DDL, LandedTables
 
@@ -43,7 +43,7 @@ def make_batch_handler(landed: LandedTables, store: SnapshotStore, lookback_days
     def handle(batch: DataFrame, batch_id: int) -> None:
         newest = S.latest_complete_scans(batch).drop("scans")
         # Freeze the choice before publishing: the publish log changes below.
-        scans = newer_than_published(newest, store).checkpoint()
+        scans = materialize(newer_than_published(newest, store), "arrival-scans")
         if scans.isEmpty():
             return
         frames = ScanFrames(landed, scans, lookback_days)

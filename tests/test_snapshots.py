@@ -38,10 +38,11 @@ def test_newest_scan_wins_and_empty_keeps_previous(spark, scratch):
     # Scan 2 had no stage items: the previous snapshot stays unless asked otherwise.
     assert store.read("stage_items").count() == 4
     assert store.read("stage_items", keep_previous_when_empty=False).count() == 0
-    # Re-writing scan 2 replaces its folder instead of adding rows.
+    # Re-writing scan 2 publishes a newer run of it instead of adding rows.
     store.write_scans(spark.createDataFrame([("p", 2, t2)], scans_ddl),
                       {"git_status": spark.createDataFrame(rows("p", 2, 3), ddl)})
     assert store.read("git_status").where(F.col("scan_id") == 2).count() == 3
+    assert store.read_history("git_status").count() == 3 + 5
 
 
 def test_views_refresh_reads_published_snapshots(spark, small_dir, scratch):
