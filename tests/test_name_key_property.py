@@ -9,10 +9,8 @@ from pyspark.sql import functions as F
 from stagegate.functions.names import name_key
 
 # Every character Python's str.strip() treats as white space, plus ordinary letters,
-# digits, punctuation and a few non-space look-alikes (zero-width space, NBSP-free text).
+# digits, punctuation and a few non-space look-alikes (zero-width space, left-to-right mark).
 WHITE = "\x09\x0a\x0b\x0c\x0d\x1c\x1d\x1e\x1f\x20\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
-
-  　"
 OTHER = "abcXYZ019\x20.-_\xc9\xe9\xfc\xdf\u03a3\u200b\u200e"
 names = st.text(alphabet=WHITE + OTHER, max_size=12)
 
