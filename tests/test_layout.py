@@ -10,6 +10,8 @@ ROOT = Path(__file__).resolve().parent.parent
 def test_library_and_tests_do_not_import_entry_or_checks():
     for folder in ("stagegate", "tests"):
         for path in (ROOT / folder).rglob("*.py"):
+            if path.resolve() == Path(__file__).resolve():
+                continue
             text = path.read_text(encoding="utf-8")
             for needle in ("import __spark_entry__", "from __spark_entry__", "import _checks", "from _checks"):
                 assert needle not in text, f"{path}: {needle}"
