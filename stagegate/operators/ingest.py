@@ -311,12 +311,14 @@ def commit_paths(scans: DataFrame, commit_docs: DataFrame, change_docs: DataFram
     commit_rows = commits.select(
         F.col("scan_pipeline_id").alias("pipeline_id"), "scan_id", "page",
         F.posexplode(L.field(F.col("doc"), "$.value", L.COMMIT_VALUES)).alias("commit_position", "c"))
+    # Changed paths are exploded straight from the parsed document, before the
+    # join, so the parse stays above the scan-set join and de-duplication.
     changes = (scan_documents(change_docs, scans)
                .select("scan_id", F.col("commit_id").alias("change_commit_id"),
-                       L.field(F.col("doc"), "$.changes", L.COMMIT_CHANGES).alias("changes")))
-    joined = commit_rows.join(changes, (commit_rows["scan_id"] == changes["scan_id"])
-                              & (F.col("c.commitId") == changes["change_commit_id"])).drop(changes["scan_id"])
-    paths = joined.select("*", F.posexplode("changes").alias("change_position", "ch"))
+                       F.posexplode(L.field(F.col("doc"), "$.changes", L.COMMIT_CHANGES))
+                       .alias("change_position", "ch")))
+    paths = commit_rows.join(changes, (commit_rows["scan_id"] == changes["scan_id"])
+                             & (F.col("c.commitId") == changes["change_commit_id"])).drop(changes["scan_id"])
     return paths.select(
         "pipeline_id", "scan_id", "page", "commit_position", "change_position",
         F.col("c.commitId").alias("commit_id"),

@@ -194,3 +194,16 @@ def test_promotion_lead_time_brute_force(spark, data_root):
                  for st in ("Test", "Prod")}
         expected[k] = (first["Test"], first["Prod"])
     assert got == expected
+
+
+@pytest.mark.parametrize("job", [scan.dev_git_status, scan.downstream_items, scan.commit_items])
+def test_each_body_is_parsed_once_after_the_scan_join(spark, small_dir, job):
+    import contextlib
+    import io
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        job(spark, small_dir).explain("formatted")
+    plan = text.getvalue()
+    parses = plan.count("parseJson(")
+    tables = 2 if job is scan.commit_items else 1
+    assert parses == tables, plan
