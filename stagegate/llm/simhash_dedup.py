@@ -8,7 +8,7 @@ single bit blanked out in turn (64 keys); linked fingerprints always share a
 key, and an equality join with a bit count finds them.
 
 Groups of near copies would make very many pairs.  Therefore only what can
-change a group is compared: fingerprints are first linked to one leader per
+change a group is compared: fingerprints are first linked to three leaders per
 key; then, within a key, only those outside its largest group so far are
 compared with the others.  No link between different groups is lost, and the
 components are exact.
@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stagegate.llm.components import connected_components
@@ -93,19 +93,25 @@ def mark_components(marks: DataFrame, max_bits: int = 4) -> DataFrame:
     if max_bits > MOST_BITS:
         raise ValueError(f"{len(SEGMENTS)} segments find links of up to {MOST_BITS} bits")
     keys = marks.select("mark", F.explode(_keys("mark")).alias("key"))
-    shared = (keys.groupBy("key").agg(F.min("mark").alias("leader"), F.count(F.lit(1)).alias("n"))
-              .where("n > 1").drop("n"))
-    members = materialize(keys.join(shared, "key"), "simhash-members")
-    near = members.where((F.col("mark") != F.col("leader")) & (_apart("mark", "leader") <= max_bits))
-    first = materialize(
-        connected_components(near.select(F.col("mark").alias("a"), F.col("leader").alias("b"))),
-        "simhash-groups")
-    grouped = (members.join(first, F.col("mark") == F.col("node"), "left")
-               .select("key", "mark", F.coalesce("component", "mark").alias("part")))
-    largest = (grouped.groupBy("key", "part").agg(F.count(F.lit(1)).alias("n"))
-               .groupBy("key").agg(F.max(F.struct("n", "part")).alias("top"), F.count(F.lit(1)).alias("parts"))
-               .where("parts > 1").select("key", F.col("top.part").alias("largest")))
-    mixed = materialize(grouped.join(largest, "key"), "simhash-mixed")
+    by_key = Window.partitionBy("key")
+    leaders = F.array(F.min("mark").over(by_key), F.max("mark").over(by_key),
+                      F.min(F.struct(F.xxhash64("mark"), "mark")).over(by_key)["mark"])
+    near = F.filter("leaders", lambda m: (m != F.col("mark"))
+                    & (F.bit_count(m.bitwiseXOR(F.col("mark"))) <= max_bits))
+    stars = (keys.withColumn("leaders", leaders)
+             .where(F.element_at("leaders", 1) != F.element_at("leaders", 2))
+             .select(F.col("mark").alias("a"), near.alias("near")).where(F.size("near") > 0))
+    first = materialize(connected_components(stars.select("a", F.explode("near").alias("b"))), "simhash-groups")
+
+    parted = (marks.select("mark").join(first, marks["mark"] == first["node"], "left")
+              .select("mark", F.coalesce("component", "mark").alias("part"))
+              .select("mark", "part", F.explode(_keys("mark")).alias("key")).repartition("key"))
+    top = F.max(F.struct("n", "part")).over(by_key)["part"]
+    mixed = materialize(
+        parted.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("key", "part")))
+        .select("key", "mark", "part", top.alias("largest"),
+                (F.min("part").over(by_key) != F.max("part").over(by_key)).alias("is_mixed"))
+        .where("is_mixed").drop("is_mixed"), "simhash-mixed")
     outside = mixed.where("part <> largest").select(
         "key", F.col("mark").alias("other"), F.col("part").alias("a"))
     across = (outside.join(mixed.select("key", "mark", F.col("part").alias("b")), "key")
