@@ -4,7 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stagegate.llm import (decontamination, exact_dedup, simhash_dedup, source_mixing, url_filters, warc)
+from stagegate.llm import (
+    decontamination,
+    exact_dedup,
+    line_dedup,
+    quality_classifier,
+    sentence_dedup,
+    simhash_dedup,
+    source_mixing,
+    url_filters,
+    warc,
+)
 from stagegate.session import run_folder
 
 
@@ -44,3 +54,19 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents hold passages of the benchmark."""
     return decontamination.decontaminate(
         _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text after the later copies of repeated line runs are gone."""
+    return line_dedup.remove_repeated_lines(_table(spark, data_dir, "documents"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text after the later copies of repeated passages are gone."""
+    return sentence_dedup.remove_repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good each document is, and whether it stays."""
+    return quality_classifier.score_documents(
+        _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))

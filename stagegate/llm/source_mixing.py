@@ -36,7 +36,7 @@ from stagegate.session import materialize
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MAX_COPIES = 2
-CHUNK_ROWS = 50_000
+CHUNK_ROWS = 5_000
 
 
 def word_counts(documents: DataFrame) -> DataFrame:
