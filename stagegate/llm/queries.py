@@ -12,6 +12,7 @@ from stagegate.llm import (
     sentence_dedup,
     simhash_dedup,
     source_mixing,
+    suffix_dedup,
     url_filters,
     warc,
 )
@@ -70,3 +71,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How good each document is, and whether it stays."""
     return quality_classifier.score_documents(
         _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def documents_without_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 100 bytes or more of earlier text, and what stays."""
+    return suffix_dedup.remove_repeated_strings(_table(spark, data_dir, "documents"))
