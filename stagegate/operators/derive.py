@@ -51,7 +51,7 @@ def derive_model_tables(scans: DataFrame, git_status: DataFrame, downstream: Dat
                       (F.lit(2) + F.col("page") * F.lit(100000) + F.col("position")).alias("order")))
     rows = dev_status.unionByName(dev_deployed).unionByName(listed).where(F.col("name_key") != F.lit(""))
     objects = rows.groupBy("scan_id", "name_key", "workspace").agg(
-        F.min_by(F.struct("item_display_name", "item_type"), F.col("order")).alias("first"),
+        F.min_by(F.struct("item_display_name", "item_type"), F.struct("order", "item_display_name", "item_type")).alias("first"),
         F.bool_and("clean").alias("clean"))
     presence = objects.groupBy("scan_id", "name_key").agg(
         *[F.bool_or(F.col("workspace") == F.lit(w)).alias(f"in_{w.lower()}") for w in _WS_RANK])

@@ -162,9 +162,14 @@ def quarantined_documents(landed: L.LandedTables, scans: DataFrame | None = None
     for table, ctx in L.DOC_TABLES.items():
         docs = landed.docs(table)
         if scans is not None:
-            docs = docs.join(scans.select("scan_id"), "scan_id", "left_semi")
+            # A test on both sides of the join stays above it: only chosen documents are parsed.
+            chosen = scans.select(F.col("scan_id").alias("_chosen"))
+            docs = (docs.join(chosen, F.col("scan_id") == F.col("_chosen"))
+                    .where(L.parsed(F.when(F.col("_chosen") <= F.col("scan_id"), F.col("body"))).isNull()))
+        else:
+            docs = L.unreadable(docs)
         other = [c for c in ctx if c != "scan_id"]
-        frames.append(L.unreadable(docs).select(F.lit(table).alias("table_name"), "scan_id",
+        frames.append(docs.select(F.lit(table).alias("table_name"), "scan_id",
                                                 F.to_json(F.struct(*other)).alias("context"), "landed_at", "body"))
     return reduce(DataFrame.unionByName, frames)
 

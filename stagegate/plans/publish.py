@@ -31,14 +31,16 @@ def snapshot_frames(frames: ScanFrames) -> dict[str, DataFrame]:
 
 
 def publish_scans(frames: ScanFrames, store: SnapshotStore, skip_empty: bool = True,
-                  width_report: str | None = None) -> None:
+                  width_report: str | None = None, summaries: str | None = None) -> None:
     """Write the four tables of the chain's scans into ``store`` and publish them.
 
     Parquet has no column widths, so every row is stored; values wider than
     the relational target's columns are listed in ``width_report`` (when
     given) and refused later by the database export.  With ``skip_empty`` a
     table that has no rows at all is not written, and readers keep the
-    previous snapshot of it.
+    previous snapshot of it.  Run summaries are appended to ``summaries`` before
+    the scans are published: a run that breaks off in between is repeated, as
+    its scans still count as new, and no summary is ever missing.
     """
     frames.materialize()
     tables = {}
@@ -48,6 +50,8 @@ def publish_scans(frames: ScanFrames, store: SnapshotStore, skip_empty: bool = T
         tables[name] = df
     if width_report:
         overflow_report(snapshot_frames(frames)).write.mode("overwrite").parquet(width_report)
+    if summaries:
+        write_summary_records(run_summary(frames.scans, frames.git_status, frames.assessment), summaries)
     store.write_scans(frames.scans, tables)
 
 
@@ -94,10 +98,9 @@ def compliance_scan(spark: SparkSession, data_dir: str, target: str | None = Non
      .parquet(f"{target}/_quarantine"))
     store = SnapshotStore(spark, target)
     publish_scans(frames, store, skip_empty=True,
-                  width_report=f"{target}/_width_report" if width_report else None)
-    summary = run_summary(frames.scans, frames.git_status, frames.assessment).select(*SUMMARY_COLUMNS)
-    write_summary_records(summary, f"{target}/_summaries")
-    return summary
+                  width_report=f"{target}/_width_report" if width_report else None,
+                  summaries=f"{target}/_summaries")
+    return run_summary(frames.scans, frames.git_status, frames.assessment).select(*SUMMARY_COLUMNS)
 
 
 def write_summary_records(summary: DataFrame, folder: str) -> None:
@@ -112,7 +115,7 @@ def snapshot_publish(spark: SparkSession, data_dir: str, target: str | None = No
     target = target or run_folder(spark, "snapshots")
     store = SnapshotStore(spark, target)
     publish_scans(ScanFrames.latest(spark, data_dir), store, skip_empty=skip_empty)
-    counts = [store.read(t).agg(F.count(F.lit(1)).alias("rows_read_back"))
+    counts = [store.read(t, keep_previous_when_empty=skip_empty).agg(F.count(F.lit(1)).alias("rows_read_back"))
               .select(F.lit(t).alias("table_name"), "rows_read_back") for t in SNAPSHOT_TABLES]
     return reduce(DataFrame.unionByName, counts)
 
@@ -128,11 +131,13 @@ VIEW_NAMES = ("violation_summary", "direct_edits", "pending_promotions", "git_he
 
 
 def views_from_snapshots(store: SnapshotStore) -> dict[str, DataFrame]:
-    """The seven reporting views computed from the published snapshot tables."""
+    """The seven reporting views computed from the published snapshot tables.
+
+    All tables come from the one scan that a pipeline has published last.
+    """
     published = store.published().select("pipeline_id", "scan_id")
-    assessment = store.read("assessment")
-    git_status = store.read("git_status")
-    deployments = store.read("deployments")
+    assessment, git_status, deployments = (
+        store.read(table, keep_previous_when_empty=False) for table in ("assessment", "git_status", "deployments"))
     return {
         "violation_summary": V.violation_summary(assessment),
         "direct_edits": V.direct_edits(assessment),

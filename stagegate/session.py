@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -39,13 +40,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names storage every executor can reach, and it
-    is the only place jobs write intermediate tables.  Only when the session
-    leaves it unset (a local test session) is a private folder created and
-    registered as the checkpoint directory.
+    is the only place jobs write intermediate tables.  Only in local mode may it
+    be unset; a private folder is then created and registered.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root and not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="stagegate-")
         spark.conf.set("spark.checkpoint.dir", root)

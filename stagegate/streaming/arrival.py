@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stagegate.functions.rules import count_where
 from stagegate.operators import scans as S
 from stagegate.plans.frames import ScanFrames
-from stagegate.plans.publish import SUMMARY_COLUMNS, publish_scans, run_summary, write_summary_records
+from stagegate.plans.publish import publish_scans
 from stagegate.session import checkpoint_root, materialize, run_folder
 from stagegate.sinks.snapshots import SnapshotStore
 from stagegate.sources.landed import SCAN_RUNS_DDL, LandedTables
@@ -38,37 +38,36 @@ def newer_than_published(candidates: DataFrame, store: SnapshotStore) -> DataFra
     return j.where(F.col("p_scan_id").isNull() | newer).drop("p_as_of", "p_scan_id")
 
 
-def make_batch_handler(landed: LandedTables, store: SnapshotStore, lookback_days: int = 30):
-    """The foreachBatch function: assess and publish the batch's newer complete scans."""
+def make_batch_handler(landing: str, store: SnapshotStore, lookback_days: int = 30):
+    """The foreachBatch function: assess and publish the batch's newer complete scans.
+
+    The landed tables are opened anew for every batch: an open table keeps the
+    list of files it had, and would miss documents that landed later.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
         newest = S.latest_complete_scans(batch).drop("scans")
         # Freeze the choice before publishing: the publish log changes below.
         scans = materialize(newer_than_published(newest, store), "arrival-scans")
         if scans.isEmpty():
             return
-        frames = ScanFrames(landed, scans, lookback_days)
-        publish_scans(frames, store, skip_empty=False)
-        summary = run_summary(scans, frames.git_status, frames.assessment).select(*SUMMARY_COLUMNS)
-        write_summary_records(summary, f"{store.root}/_summaries")
+        frames = ScanFrames(LandedTables.read(store.spark, landing), scans, lookback_days)
+        publish_scans(frames, store, skip_empty=False, summaries=f"{store.root}/_summaries")
     return handle
 
 
-def start_refresh(spark: SparkSession, manifests: str, landed: LandedTables, target: str,
+def start_refresh(spark: SparkSession, manifests: str, landing: str, target: str,
                   checkpoint: str, available_now: bool = True, max_files_per_trigger: int | None = None,
-                  file_filter: str | None = None, lookback_days: int = 30) -> StreamingQuery:
-    """Start the refresh stream over the manifest files in folder ``manifests``.
+                  lookback_days: int = 30) -> StreamingQuery:
+    """Start the refresh stream over the manifest files that the path or glob ``manifests`` names.
 
-    ``file_filter`` (a file-name glob) restricts which files of the folder
-    are manifests.
+    ``landing`` is the folder of the landed tables, single files or folders alike.
     """
     checkpoint_root(spark)
     reader = spark.readStream.schema(SCAN_RUNS_DDL)
-    if file_filter:
-        reader = reader.option("pathGlobFilter", file_filter)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     writer = (reader.parquet(manifests).writeStream
-              .foreachBatch(make_batch_handler(landed, SnapshotStore(spark, target), lookback_days))
+              .foreachBatch(make_batch_handler(landing, SnapshotStore(spark, target), lookback_days))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -92,8 +91,6 @@ def scan_on_arrival(spark: SparkSession, data_dir: str, target: str | None = Non
     Returns the published state once every manifest present has been processed.
     """
     target = target or run_folder(spark, "arrival")
-    landed = LandedTables.read(spark, data_dir)
-    query = start_refresh(spark, data_dir, landed, target, f"{target}/_checkpoint",
-                          file_filter="scan_runs*.parquet")
+    query = start_refresh(spark, f"{data_dir}/scan_runs*.parquet", data_dir, target, f"{target}/_checkpoint")
     query.awaitTermination()
     return published_state(SnapshotStore(spark, target))

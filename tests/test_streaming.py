@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from landing import body, ts
 from stagegate.operators.scans import latest_complete_scans
 from stagegate.sinks.snapshots import SnapshotStore
-from stagegate.sources.landed import LandedTables
+from stagegate.sources.landed import DOC_TABLES, LandedTables
 from stagegate.streaming import arrival, deployment_log
 
 
@@ -20,16 +20,16 @@ def test_refresh_on_arrival_any_order_and_restart(spark, small_dir, scratch):
     newest = runs.join(latest_complete_scans(runs).select("scan_id"), "scan_id", "left_semi")
     older = runs.join(newest.select("scan_id"), "scan_id", "left_anti")
     newest.coalesce(1).write.parquet(f"{manifests}/batch=1")
-    query = arrival.start_refresh(spark, f"{manifests}/batch=1", landed, target, f"{scratch}/ckpt1")
+    query = arrival.start_refresh(spark, f"{manifests}/batch=1", small_dir, target, f"{scratch}/ckpt1")
     query.awaitTermination()
     older.coalesce(1).write.parquet(f"{manifests}/batch=2")
-    query = arrival.start_refresh(spark, f"{manifests}/batch=2", landed, target, f"{scratch}/ckpt2")
+    query = arrival.start_refresh(spark, f"{manifests}/batch=2", small_dir, target, f"{scratch}/ckpt2")
     query.awaitTermination()
     state = arrival.published_state(SnapshotStore(spark, target))
     assert {(r["pipeline_id"], r["scan_id"]) for r in state.collect()} == expected
     # Restarting on the same checkpoint neither repeats nor skips anything.
     before = sorted(map(tuple, state.collect()))
-    query = arrival.start_refresh(spark, f"{manifests}/batch=1", landed, target, f"{scratch}/ckpt1")
+    query = arrival.start_refresh(spark, f"{manifests}/batch=1", small_dir, target, f"{scratch}/ckpt1")
     query.awaitTermination()
     assert sorted(map(tuple, arrival.published_state(SnapshotStore(spark, target)).collect())) == before
 
@@ -87,3 +87,34 @@ def test_deployment_log_shell_rows(spark, scratch):
     rows = deployment_log.DeploymentLog(spark, root, 2).read().collect()
     assert [(r["operation_id"], r["step_position"], r["operation_status"], r["item_type"]) for r in rows] == [
         ("op-9", None, "Failed", None)]
+
+
+def test_refresh_sees_documents_that_land_after_its_start(spark, small_dir, scratch):
+    """Tables stored as folders grow while the stream's handler is in use."""
+    landed, landing = LandedTables.read(spark, small_dir), f"{scratch}/landing"
+    first, second = latest_complete_scans(landed.scan_runs).orderBy("scan_id").limit(2).collect()
+    names = ["scan_runs", *DOC_TABLES]
+
+    def land(scan_id):
+        for name in names:
+            getattr(landed, name).where(F.col("scan_id") == scan_id).write.mode("append").parquet(f"{landing}/{name}.parquet")
+
+    land(first["scan_id"])
+    store = SnapshotStore(spark, f"{scratch}/published")
+    handle = arrival.make_batch_handler(landing, store)
+    handle(LandedTables.read(spark, landing).scan_runs, 0)
+    land(second["scan_id"])
+    handle(LandedTables.read(spark, landing).scan_runs, 1)
+    got = {r["scan_id"]: r["assessment_rows"] for r in arrival.published_state(store).collect()}
+    whole = {r["scan_id"]: r["assessment_rows"] for r in arrival.scan_on_arrival(spark, landing).collect()}
+    assert got == whole and set(got) == {first["scan_id"], second["scan_id"]} and min(got.values()) > 0
+
+
+def test_interrupted_log_write_changes_nothing(spark, scratch):
+    """Made-up details: files of a version that was never listed are not read."""
+    log = deployment_log.DeploymentLog(spark, f"{scratch}/log", 2)
+    rows = spark.createDataFrame([(1, "p", "op", ts("2026-03-01T00:00:00"), detail("op", ["a", "b"]))], deployment_log.DETAIL_DDL)
+    log.upsert(rows)
+    before = log.read().count()
+    log.read().write.partitionBy("bucket").parquet(f"{log.path}/run=broken")
+    assert log.read().count() == before == 2
