@@ -321,3 +321,34 @@ def inventory_detail(inventory: DataFrame, violations: DataFrame) -> DataFrame:
     return (j.select(*INVENTORY_COLUMNS,
                      F.coalesce("first_violation_type", F.lit("Clean")).alias("violation_flag"))
             .orderBy("triplet_name"))
+
+
+def violations_under_slicers(inventory: DataFrame, violations: DataFrame, selected: dict[str, list]) -> DataFrame:
+    """Cards over all selected violation records, and one row per triplet that has some.
+
+    Values selected for one column are alternatives; columns add up.  Critical
+    orphans define violation type and workspace themselves and ignore what is
+    selected there.  Inventory is never filtered from the violation side.
+    """
+    def chosen(columns: list[str]) -> Column:
+        test = F.lit(True)
+        for column in columns:
+            test = test & F.coalesce(F.col(column).isin(selected[column]), F.lit(False))
+        return test
+
+    given = [c for c, values in selected.items() if values]
+    elsewhere = [c for c in given if c not in ("violation_type", "workspace")]
+    counts = violations.groupBy("triplet_name", "violation_type").agg(
+        count_where(chosen(given)).alias("n"),
+        count_where(_orphan_in_downstream() & chosen(elsewhere)).alias("orphans"))
+    top = F.min(F.when((F.col("n") > 0) & F.col("violation_type").isNotNull(),
+                       F.struct((-F.col("n")).alias("less"), "violation_type")))
+    cards = (F.nullif(F.sum("n"), F.lit(0)).alias("total_violations"),
+             F.nullif(F.sum("orphans"), F.lit(0)).alias("critical_orphans"),
+             top["violation_type"].alias("top_violation_type"))
+    rows = (counts.agg(*cards).select(F.lit("all").alias("level"), F.lit(None).cast("string").alias("triplet_name"), "*")
+            .unionByName(counts.groupBy("triplet_name").agg(*cards).where("total_violations > 0")
+                         .withColumn("level", F.lit("triplet"))))
+    objects = inventory.agg(F.nullif(F.count(F.lit(1)), F.lit(0)).alias("total_objects"))
+    return (rows.crossJoin(F.broadcast(objects))  # one row
+            .withColumn("compliance_rate", _rate(F.col("total_objects"), F.col("total_violations"))))

@@ -15,6 +15,7 @@ from stagegate.sources.model import read_model_tables
 
 # Slicer selection used by the filtered headline cards when none is given.
 DEFAULT_INVENTORY_FILTERS = {"workspace": ["Test", "Prod"], "object_type": ["Report", "SemanticModel"]}
+DEFAULT_VIOLATION_FILTERS = {"violation_type": ["UNSYNCED", "UNCOMMITTED_PROMOTION"], "workspace": ["Dev", "Test"]}
 
 
 def inventory_flags(spark: SparkSession, model_dir: str) -> DataFrame:
@@ -133,6 +134,13 @@ def filtered_kpis(spark: SparkSession, model_dir: str,
     return D.filtered_kpis(inv, vio, DEFAULT_INVENTORY_FILTERS if inventory_filters is None else inventory_filters)
 
 
+def violations_under_slicers(spark: SparkSession, model_dir: str,
+                             selected: dict[str, list] | None = None) -> DataFrame:
+    """Cards and triplet table under violation slicers (avoidable types in Dev and Test by default)."""
+    return D.violations_under_slicers(*read_model_tables(spark, model_dir),
+                                      DEFAULT_VIOLATION_FILTERS if selected is None else selected)
+
+
 def unmatched_violations(spark: SparkSession, model_dir: str) -> DataFrame:
     """Violation records naming no inventory object of their triplet."""
     return D.unmatched_violations(*read_model_tables(spark, model_dir))

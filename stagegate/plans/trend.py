@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stagegate.functions.rules import count_where, severity_from_rank, severity_rank
@@ -96,3 +96,22 @@ def item_severity_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return (per_key.join(frames.scans.select("scan_id", "as_of"), "scan_id")
             .select("pipeline_id", "scan_id", "as_of", "name_key", severity_from_rank(F.col("r")).alias("severity"),
                     "is_violation", F.col("rows").cast("bigint")))
+
+
+def violation_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Since which scan, and over how many, each currently violating item has violated without a break.
+
+    Complete scans of a pipeline are numbered from the latest back.  An item's
+    violating scans belong to its present run as long as their numbers have no gap.
+    """
+    frames = ScanFrames.every_complete(spark, data_dir)
+    latest_first = Window.partitionBy("pipeline_id").orderBy(F.desc("as_of"), F.desc("scan_id"))
+    numbered = frames.scans.select("scan_id", "as_of", F.row_number().over(latest_first).alias("age"))
+    violating = (frames.assessment.groupBy("pipeline_id", "scan_id", "name_key")
+                 .agg(F.max(severity_rank(F.col("severity"))).alias("r"), F.bool_or("is_violation").alias("violates"))
+                 .where("violates").join(numbered, "scan_id"))
+    by_item = Window.partitionBy("pipeline_id", "name_key").orderBy("age")
+    return (violating.withColumn("turn", F.row_number().over(by_item)).where("turn = age")
+            .groupBy("pipeline_id", "name_key")
+            .agg(severity_from_rank(F.max(F.when(F.col("age") == 1, F.col("r")))).alias("severity"),
+                 F.min("as_of").alias("violating_since"), F.count(F.lit(1)).alias("scans_in_run")))
