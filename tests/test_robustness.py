@@ -44,3 +44,17 @@ def test_results_do_not_depend_on_partitioning(spark, landed):
         t: landed.docs(t).repartition(5).orderBy(F.rand(11)) for t in DOC_TABLES})
     again = rows(ScanFrames(shuffled, latest_complete_scans(shuffled.scan_runs.repartition(3))).assessment)
     assert again == baseline
+
+
+def test_a_cluster_needs_shared_storage():
+    """Without a shared folder, executors would write where no other process can read."""
+    from types import SimpleNamespace as Fake
+
+    import pytest
+
+    from stagegate.session import checkpoint_root
+
+    nothing = Fake(get=lambda key, default: default)
+    for master in ("yarn", "spark://host:7077", "local-cluster[2,1,1024]"):
+        with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+            checkpoint_root(Fake(conf=nothing, sparkContext=Fake(getConf=lambda: nothing, master=master)))
