@@ -103,6 +103,20 @@ def drill_through(inventory: DataFrame, selected: DataFrame) -> DataFrame:
     return inventory.join(keys, ["triplet_name", "object_name"], "left_semi").select(*INVENTORY_COLUMNS)
 
 
+def drill_through_page(inventory: DataFrame, violations: DataFrame, selection: Column | None = None) -> DataFrame:
+    """Distinct inventory rows of the objects of selected violations, with what violates.
+
+    Both tables come filtered.  Violation filters restrict the flag and the
+    number of records, but no inventory rows beyond the selection.
+    """
+    chosen = F.lit(True) if selection is None else F.coalesce(selection, F.lit(False))
+    objects = (violations.groupBy("triplet_name", "object_name")
+               .agg(F.min("violation_type").alias("violation_flag"), F.count(F.lit(1)).alias("violation_records"),
+                    F.bool_or(chosen).alias("chosen")).where("chosen"))
+    return (inventory.select(*INVENTORY_COLUMNS).distinct().join(objects, ["triplet_name", "object_name"])
+            .select(*INVENTORY_COLUMNS, "violation_flag", "violation_records"))
+
+
 # --------------------------------------------------------------------------
 # Measures
 # --------------------------------------------------------------------------
@@ -117,12 +131,15 @@ def total_objects(inventory: DataFrame) -> DataFrame:
 
 def objects_in_dev(inventory: DataFrame) -> DataFrame:
     """Rows in Dev, rows backed by Git and fully synced rows per triplet."""
+    return inventory.groupBy("triplet_name").agg(*_presence_counts())
+
+
+def _presence_counts() -> tuple[Column, ...]:
     fully = ((F.col("sync_state") == F.lit("Synced")) & F.col("exists_in_dev")
              & F.col("exists_in_test") & F.col("exists_in_prod"))
-    return inventory.groupBy("triplet_name").agg(
-        count_where_or_null(F.col("exists_in_dev")).alias("in_dev"),
-        count_where_or_null(F.col("exists_in_git")).alias("git_backed"),
-        count_where_or_null(fully).alias("fully_synced"))
+    return (count_where_or_null(F.col("exists_in_dev")).alias("in_dev"),
+            count_where_or_null(F.col("exists_in_git")).alias("git_backed"),
+            count_where_or_null(fully).alias("fully_synced"))
 
 
 def critical_orphans(violations: DataFrame) -> DataFrame:
@@ -171,18 +188,20 @@ def top_violation_type(violations: DataFrame) -> DataFrame:
                     F.col("b.records").alias("records")))
 
 
+def _coverage(present: Column, in_dev: Column) -> Column:
+    """Rows present as a percentage of the rows in Dev; NULL when either is none."""
+    return F.when((present > 0) & (in_dev > 0), present.cast("double") / in_dev.cast("double") * F.lit(100.0))
+
+
 def environment_coverage(inventory: DataFrame) -> DataFrame:
     """Test and Prod rows as a percentage of Dev rows, per triplet."""
     agg = inventory.groupBy("triplet_name").agg(
         count_where(F.col("exists_in_dev")).alias("dev"),
         count_where(F.col("exists_in_test")).alias("test"),
         count_where(F.col("exists_in_prod")).alias("prod"))
-
-    def pct(num: str) -> Column:
-        return F.when((F.col(num) > 0) & (F.col("dev") > 0),
-                      F.col(num).cast("double") / F.col("dev").cast("double") * F.lit(100.0))
     return agg.select("triplet_name", "dev", "test", "prod",
-                      pct("test").alias("test_coverage"), pct("prod").alias("prod_coverage"))
+                      _coverage(F.col("test"), F.col("dev")).alias("test_coverage"),
+                      _coverage(F.col("prod"), F.col("dev")).alias("prod_coverage"))
 
 
 def headline_cards(inventory: DataFrame, violations: DataFrame, flagged: DataFrame | None = None) -> DataFrame:
@@ -211,10 +230,13 @@ def headline_cards(inventory: DataFrame, violations: DataFrame, flagged: DataFra
 
 def filtered_kpis(inventory: DataFrame, violations: DataFrame,
                   inventory_filters: dict[str, list] | None = None) -> DataFrame:
-    """Headline cards under inventory slicers that reach violations through object name."""
-    inv = apply_filters(inventory, inventory_filters)
-    names = inv.select("object_name").distinct()
-    vio = violations.join(names, "object_name", "left_semi")
+    """Headline cards under inventory slicers that reach violations through object name.
+
+    With nothing selected, every violation counts, also one that names no object.
+    """
+    inv, vio = apply_filters(inventory, inventory_filters), violations
+    if any((inventory_filters or {}).values()):
+        vio = violations.join(inv.select("object_name").distinct(), "object_name", "left_semi")
     a = inv.agg(count_where_or_null(F.lit(True)).alias("objects"))
     b = vio.agg(count_where_or_null(F.lit(True)).alias("violations"),
                 count_where_or_null(_orphan_in_downstream()).alias("critical_orphans"))
@@ -352,3 +374,27 @@ def violations_under_slicers(inventory: DataFrame, violations: DataFrame, select
     objects = inventory.agg(F.nullif(F.count(F.lit(1)), F.lit(0)).alias("total_objects"))
     return (rows.crossJoin(F.broadcast(objects))  # one row
             .withColumn("compliance_rate", _rate(F.col("total_objects"), F.col("total_violations"))))
+
+
+def inventory_under_slicers(inventory: DataFrame, violations: DataFrame, selected: dict[str, list]) -> DataFrame:
+    """Cards over the selected inventory rows, and one row per triplet among them.
+
+    ``has_violation`` may be selected like any inventory column; it is judged
+    on the whole tables.  Selected rows reach violations through the object
+    name, whatever the triplet; with nothing selected, every record counts.
+    """
+    rows = apply_filters(inventory_flags(inventory, violations), selected)
+    cards = (count_where_or_null(F.lit(True)).alias("objects"), *_presence_counts(),
+             count_where(F.col("exists_in_test")).alias("test"), count_where(F.col("exists_in_prod")).alias("prod"))
+    per_name = violations.groupBy("object_name").agg(F.count(F.lit(1)).alias("n"))
+    records = F.sum("n").alias("violations")
+    named = rows.select("object_name").distinct().join(per_name, "object_name") if any(selected.values()) else per_name
+    whole = rows.agg(*cards).crossJoin(F.broadcast(named.agg(records)))  # one row each
+    by_triplet = rows.groupBy("triplet_name").agg(*cards).join(
+        rows.select("triplet_name", "object_name").distinct().join(per_name, "object_name")
+        .groupBy("triplet_name").agg(records), "triplet_name", "left")
+    both = (whole.withColumns({"level": F.lit("all"), "triplet_name": F.lit(None).cast("string")})
+            .unionByName(by_triplet.withColumn("level", F.lit("triplet"))))
+    return both.select("level", "triplet_name", "objects", "violations", "in_dev", "git_backed", "fully_synced",
+                       _coverage(F.col("test"), F.col("in_dev")).alias("test_coverage"),
+                       _coverage(F.col("prod"), F.col("in_dev")).alias("prod_coverage"))

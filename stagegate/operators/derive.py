@@ -1,23 +1,15 @@
 """Build the dashboard's inventory and violation tables from scan results.
 
-The dashboard model expects one inventory row per object and workspace of a
-triplet (one Dev/Test/Prod workspace set), with presence flags, and a table
-of violation records.  Derived from a scan:
-
-* Dev objects are the items of the Dev status plus the items deployed out of
-  the Dev stage (the status lists only changed items, so unchanged Dev items
-  are known only through their deployments); Test and Prod objects are the
-  workspace listings; Git objects are the item names of the landed commits.
-* ``sync_state`` is 'Synced' for a Dev object whose status is Committed (or
-  that has no pending change) and for a Test/Prod object with a successful
-  promotion into its stage; otherwise 'Unsynced'.
-* Violations: UNSYNCED for a Dev object uncommitted in Dev,
-  UNCOMMITTED_PROMOTION for a Test/Prod object of an item promoted while
-  uncommitted, ORPHANED_OBJECT for a Test/Prod object present in neither Dev
-  nor Git.  ``detected_at`` is the scan time.
-
-Objects are identified by name key within a triplet; the displayed name is
-the first name seen for the key (Dev, then Test, then Prod listing order).
+The inventory has one row per item that a scan lists in its Dev, Test and Prod
+workspaces.  Items are matched by name key: the presence flags tell which
+workspaces, and whether the repository's main branch, hold an item of that
+key.  An item is 'Unsynced' while its key has a pending change in Dev.
+
+Violations: UNSYNCED for a Dev row whose item is uncommitted,
+UNCOMMITTED_PROMOTION for a Test or Prod row whose item was promoted while
+uncommitted, ORPHANED_OBJECT for a Test or Prod row that neither Dev nor the
+repository knows.  One row can break several rules.  ``detected_at`` is the
+scan time.
 """
 
 from __future__ import annotations
@@ -25,62 +17,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stagegate.operators.ingest import STAGE_LABELS
 from stagegate.sources.model import INVENTORY_COLUMNS, VIOLATION_COLUMNS
 
-_WS_RANK = {"Dev": 0, "Test": 1, "Prod": 2}
-
-
-def derive_model_tables(scans: DataFrame, git_status: DataFrame, downstream: DataFrame, deployments: DataFrame,
-                        commit_items: DataFrame, promotions_by_stage: DataFrame,
-                        assessment: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(inventory, violations) in the dashboard model's schema."""
-    triplets = scans.select("scan_id", "triplet_name", F.col("as_of").alias("detected_at"))
-    dev_status = git_status.select(
-        "scan_id", "name_key", F.lit("Dev").alias("workspace"), "item_display_name", "item_type",
-        F.col("git_sync_state").isin("Committed").alias("clean"), F.lit(0).alias("order"))
-    dev_deployed = (deployments.where((F.col("source_stage") == F.lit("Dev")) & F.col("name_key").isNotNull()
-                                      & (F.col("name_key") != F.lit("")))
-                    .select("scan_id", "name_key", F.lit("Dev").alias("workspace"), "item_display_name",
-                            "item_type", F.lit(True).alias("clean"), F.lit(1).alias("order")))
-    verified = promotions_by_stage.select("scan_id", "name_key", F.col("target_stage").alias("workspace"),
-                                          F.lit(True).alias("promoted"))
-    listed = (downstream.withColumnRenamed("stage", "workspace")
-              .join(verified, ["scan_id", "name_key", "workspace"], "left")
-              .select("scan_id", "name_key", "workspace", "item_display_name", "item_type",
-                      F.coalesce("promoted", F.lit(False)).alias("clean"),
-                      (F.lit(2) + F.col("page") * F.lit(100000) + F.col("position")).alias("order")))
-    rows = dev_status.unionByName(dev_deployed).unionByName(listed).where(F.col("name_key") != F.lit(""))
-    objects = rows.groupBy("scan_id", "name_key", "workspace").agg(
-        F.min_by(F.struct("item_display_name", "item_type"), F.struct("order", "item_display_name", "item_type")).alias("first"),
-        F.bool_and("clean").alias("clean"))
-    presence = objects.groupBy("scan_id", "name_key").agg(
-        *[F.bool_or(F.col("workspace") == F.lit(w)).alias(f"in_{w.lower()}") for w in _WS_RANK])
-    git_keys = (commit_items.where(F.col("name_key") != F.lit("")).select("scan_id", "name_key").distinct()
-                .withColumn("in_git", F.lit(True)))
-    last_commit = commit_items.groupBy("scan_id", "name_key").agg(F.max("commit_at").alias("last_commit_at"))
-    last_promo = promotions_by_stage.select("scan_id", "name_key", F.col("target_stage").alias("workspace"),
-                                            "last_promoted_at")
-    inv = (objects.join(presence, ["scan_id", "name_key"])
-           .join(git_keys, ["scan_id", "name_key"], "left")
-           .join(last_commit, ["scan_id", "name_key"], "left")
-           .join(last_promo, ["scan_id", "name_key", "workspace"], "left")
-           .join(triplets, "scan_id"))
-    inventory = inv.select(
-        "triplet_name", "workspace", F.col("first.item_type").alias("object_type"),
-        F.coalesce(F.col("first.item_display_name"), F.col("name_key")).alias("object_name"),
-        F.when(F.col("clean"), F.lit("Synced")).otherwise(F.lit("Unsynced")).alias("sync_state"),
-        F.col("in_dev").alias("exists_in_dev"), F.col("in_test").alias("exists_in_test"),
-        F.col("in_prod").alias("exists_in_prod"), F.coalesce("in_git", F.lit(False)).alias("exists_in_git"),
-        F.when(F.col("workspace") == F.lit("Dev"), F.col("last_commit_at"))
-        .otherwise(F.col("last_promoted_at")).alias("last_modified"),
-        "scan_id", "name_key", "detected_at")
-    flags = assessment.groupBy("scan_id", "name_key").agg(
-        F.bool_or("v1_uncommitted_in_dev").alias("v1"), F.bool_or("v2_promoted_while_dirty").alias("v2"))
-    with_flags = inventory.join(flags, ["scan_id", "name_key"], "left")
-    downstream_ws = F.col("workspace").isin("Test", "Prod")
-    kind = (F.when((F.col("workspace") == F.lit("Dev")) & F.coalesce("v1", F.lit(False)), F.lit("UNSYNCED"))
-            .when(downstream_ws & F.coalesce("v2", F.lit(False)), F.lit("UNCOMMITTED_PROMOTION"))
-            .when(downstream_ws & ~F.col("exists_in_dev") & ~F.col("exists_in_git"), F.lit("ORPHANED_OBJECT")))
-    violations = (with_flags.withColumn("violation_type", kind).where(F.col("violation_type").isNotNull())
-                  .select(*VIOLATION_COLUMNS))
-    return inventory.select(*INVENTORY_COLUMNS), violations
+ITEM = ["scan_id", "name_key"]
+
+
+def listed_objects(scans: DataFrame, items: DataFrame, repository_keys: DataFrame, git_status: DataFrame,
+                   assessment: DataFrame) -> DataFrame:
+    """Inventory rows with ``detected_at`` and ``violation_types``, the rules each row breaks.
+
+    What is known about an item is first reduced to one row per name key, so
+    the listing is joined once.
+    """
+    presence = items.groupBy(*ITEM).agg(
+        *[F.bool_or(F.col("stage") == F.lit(s)).alias(f"exists_in_{s.lower()}") for s in STAGE_LABELS])
+    pending = git_status.groupBy(*ITEM).agg(F.bool_or(F.col("git_sync_state") != F.lit("Committed")).alias("pending"))
+    rules = assessment.groupBy(*ITEM).agg(F.bool_or("v1_uncommitted_in_dev").alias("v1"),
+                                          F.bool_or("v2_promoted_while_dirty").alias("v2"))
+    known = (presence.join(repository_keys.withColumn("in_git", F.lit(True)), ITEM, "left")
+             .join(pending, ITEM, "left").join(rules, ITEM, "left")
+             .withColumn("exists_in_git", F.coalesce("in_git", F.lit(False))))
+    in_dev = F.col("stage") == F.lit("Dev")
+    broken = F.array_compact(F.array(
+        F.when(in_dev & F.col("v1"), F.lit("UNSYNCED")),
+        F.when(~in_dev & F.col("v2"), F.lit("UNCOMMITTED_PROMOTION")),
+        F.when(~in_dev & ~F.col("exists_in_dev") & ~F.col("exists_in_git"), F.lit("ORPHANED_OBJECT"))))
+    return (items.join(known, ITEM).join(scans.select("scan_id", "triplet_name"), "scan_id")
+            .withColumn("sync_state", F.when(F.col("pending"), F.lit("Unsynced")).otherwise(F.lit("Synced")))
+            .withColumns({"workspace": F.col("stage"), "object_type": F.col("item_type"),
+                          "object_name": F.col("item_display_name"), "last_modified": F.col("modified_at")})
+            .select(*INVENTORY_COLUMNS, F.col("as_of").alias("detected_at"), broken.alias("violation_types")))
+
+
+def violation_records(objects: DataFrame) -> DataFrame:
+    """One record per rule that a listed object breaks."""
+    return objects.withColumn("violation_type", F.explode("violation_types")).select(*VIOLATION_COLUMNS)

@@ -71,6 +71,17 @@ def last_promotion(candidates: DataFrame) -> DataFrame:
                     F.col("op.value").alias("operation_id")))
 
 
+def under_aliases(promotions_by_stage: DataFrame, aliases: dict[str, str] | None) -> DataFrame:
+    """Last promotion per item and target stage, with stages called by their aliases.
+
+    Names compare exactly; a name without an alias stays as it is.
+    """
+    if not aliases:
+        return promotions_by_stage
+    return (promotions_by_stage.replace(aliases, subset=["target_stage"])
+            .groupBy("scan_id", "name_key", "target_stage").agg(F.max("last_promoted_at").alias("last_promoted_at")))
+
+
 def unverified_items(downstream: DataFrame, promotions_by_stage: DataFrame) -> DataFrame:
     """Test and Prod items without a successful promotion of their name into that stage.
 
@@ -89,6 +100,14 @@ UNVERIFIED_COLUMNS = ("pipeline_id", "stage", "item_id", "item_display_name", "i
                       "severity")
 
 
+def stage_alias_false_alarms(unverified: DataFrame, promotions_by_stage: DataFrame,
+                             aliases: dict[str, str]) -> DataFrame:
+    """Unverified items that a promotion into an alias of their stage verifies, and when it was."""
+    verified = under_aliases(promotions_by_stage, aliases).select(
+        "scan_id", "name_key", F.col("target_stage").alias("stage"), "last_promoted_at")
+    return unverified.join(verified, ["scan_id", "name_key", "stage"]).select(*UNVERIFIED_COLUMNS, "last_promoted_at")
+
+
 def last_commits(items: DataFrame) -> DataFrame:
     """The newest commit per item name key (the blank key included).
 
@@ -143,3 +162,29 @@ def promotion_lead_time(last_commits: DataFrame, steps: DataFrame) -> DataFrame:
     return both.select("pipeline_id", "name_key", "last_commit_id", "last_commit_at", "promoted_to_test_at",
                        hours("promoted_to_test_at").alias("hours_to_test"), "promoted_to_prod_at",
                        hours("promoted_to_prod_at").alias("hours_to_prod"))
+
+
+def deployed_versions(items: DataFrame, steps: DataFrame) -> DataFrame:
+    """Per item promoted into Test or Prod: the commit that stage holds, and how many newer ones wait.
+
+    Test holds what Dev had at the last promotion into Test; Prod holds what
+    Test had at the last promotion into Prod, so its content left Dev with the
+    promotion into Test before that.  Without one, its commit is unknown (NULL).
+    """
+    key = ["pipeline_id", "scan_id", "name_key"]
+    promotions = (successful_promotions(steps)
+                  .where(F.col("completed_at").isNotNull() & F.col("target_stage").isin("Test", "Prod"))
+                  .select(*key, "target_stage", "completed_at").distinct())
+    latest = promotions.groupBy(*key, F.col("target_stage").alias("stage")).agg(
+        F.max("completed_at").alias("promoted_at"))
+    into_test = promotions.where(F.col("target_stage") == F.lit("Test")).select(*key, "completed_at")
+    held = (latest.join(into_test, key, "left").groupBy(*key, "stage", "promoted_at")
+            .agg(F.max(F.when(F.col("completed_at") <= F.col("promoted_at"), F.col("completed_at")))
+                 .alias("content_at")))
+    commits = items.where(F.col("commit_at").isNotNull()).select(*key, "commit_id", "commit_at").distinct()
+    newest = F.max(F.when(F.col("commit_at") <= F.col("content_at"), F.struct("commit_at", "commit_id")))
+    waiting = F.count_distinct(F.when(F.col("commit_at") > F.col("content_at"), F.col("commit_id")))
+    return (held.join(commits, key, "left").groupBy(*key, "stage", "promoted_at", "content_at")
+            .agg(newest.alias("commit"), waiting.alias("waiting"))
+            .select("pipeline_id", "name_key", "stage", "promoted_at", "content_at", "commit.commit_id",
+                    "commit.commit_at", F.when(F.col("content_at").isNotNull(), F.col("waiting")).alias("commits_behind")))

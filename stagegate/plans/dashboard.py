@@ -6,17 +6,23 @@ are loaded with their declared column types.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagegate.operators import dashboard as D
-from stagegate.session import run_folder
-from stagegate.sources.model import read_model_tables
+from stagegate.operators.derive import listed_objects, violation_records
+from stagegate.plans.frames import ScanFrames
+from stagegate.session import materialize, run_folder
+from stagegate.sources.model import INVENTORY_COLUMNS, read_model_tables
 
 # Slicer selection used by the filtered headline cards when none is given.
 DEFAULT_INVENTORY_FILTERS = {"workspace": ["Test", "Prod"], "object_type": ["Report", "SemanticModel"]}
 DEFAULT_VIOLATION_FILTERS = {"violation_type": ["UNSYNCED", "UNCOMMITTED_PROMOTION"], "workspace": ["Dev", "Test"]}
 
+DEFAULT_PAGE_FILTERS = {"has_violation": ["Yes"], "workspace": ["Test", "Prod"]}
+DRILL_VIOLATION_FILTERS = {"workspace": ["Dev"]}
+DRILL_INVENTORY_FILTERS = {"object_type": ["Report", "SemanticModel"]}
+
 
 def inventory_flags(spark: SparkSession, model_dir: str) -> DataFrame:
     """Each inventory row marked Yes/No by whether a violation names it in its triplet."""
@@ -127,6 +133,26 @@ def drill_through(spark: SparkSession, model_dir: str, violation_type: str = "OR
     return D.drill_through(inv, vio.where(F.col("violation_type") == F.lit(violation_type)))
 
 
+def drill_through_page(spark: SparkSession, model_dir: str, violation_filters: dict[str, list] | None = None,
+                       inventory_filters: dict[str, list] | None = None, selection: Column | None = None) -> DataFrame:
+    """Inventory page of the objects of selected violations, under the filters that were active.
+
+    By default Dev violations and reports and models; ``selection`` picks among
+    the violations that pass, all of them when not given.
+    """
+    inv, vio = read_model_tables(spark, model_dir)
+    return D.drill_through_page(
+        D.apply_filters(inv, DRILL_INVENTORY_FILTERS if inventory_filters is None else inventory_filters),
+        D.apply_filters(vio, DRILL_VIOLATION_FILTERS if violation_filters is None else violation_filters), selection)
+
+
+def inventory_under_slicers(spark: SparkSession, model_dir: str,
+                            selected: dict[str, list] | None = None) -> DataFrame:
+    """Inventory cards under slicers (Test and Prod objects with violations by default)."""
+    return D.inventory_under_slicers(*read_model_tables(spark, model_dir),
+                                     DEFAULT_PAGE_FILTERS if selected is None else selected)
+
+
 def filtered_kpis(spark: SparkSession, model_dir: str,
                   inventory_filters: dict[str, list] | None = None) -> DataFrame:
     """Headline cards under inventory slicers (Test/Prod reports and models by default)."""
@@ -164,13 +190,11 @@ def derive_dashboard_tables(spark: SparkSession, data_dir: str, target: str | No
     ``target`` (a fresh folder under the shared checkpoint root by default),
     ready for the dashboard jobs above.
     """
-    from stagegate.operators.derive import derive_model_tables
-    from stagegate.plans.frames import ScanFrames
     f = ScanFrames.latest(spark, data_dir)
-    inventory, violations = derive_model_tables(f.scans, f.git_status, f.downstream, f.deployments,
-                                                f.commit_items, f.promotions_by_stage, f.assessment)
+    objects = materialize(
+        listed_objects(f.scans, f.workspace_items, f.repository_keys, f.git_status, f.assessment), "listed-objects")
     target = target or run_folder(spark, "derived-model")
-    inventory.write.mode("overwrite").parquet(f"{target}/inventory.parquet")
-    violations.write.mode("overwrite").parquet(f"{target}/violations.parquet")
+    objects.select(*INVENTORY_COLUMNS).write.mode("overwrite").parquet(f"{target}/inventory.parquet")
+    violation_records(objects).write.mode("overwrite").parquet(f"{target}/violations.parquet")
     inv, vio = read_model_tables(spark, target)
     return D.inventory_flags(inv, vio)

@@ -16,23 +16,31 @@ from pyspark.sql import DataFrame, SparkSession
 from stagegate.operators import assessment as A
 from stagegate.operators import history as H
 from stagegate.operators import ingest as I
+from stagegate.operators import listings as W
 from stagegate.operators import scans as S
 from stagegate.sources.landed import LandedTables
 
 
 class ScanFrames:
-    """Working tables of the scans in ``scans`` (see ``operators.scans``)."""
+    """Working tables of the scans in ``scans`` (see ``operators.scans``).
 
-    def __init__(self, landed: LandedTables, scans: DataFrame, lookback_days: int = 30):
+    ``stage_aliases`` maps stage names to Dev, Test or Prod for pipelines that
+    call their stages otherwise; without it names count exactly as they are.
+    """
+
+    def __init__(self, landed: LandedTables, scans: DataFrame, lookback_days: int = 30,
+                 stage_aliases: dict[str, str] | None = None):
         self.landed = landed
         self.scans = scans
         self.lookback_days = lookback_days
+        self.stage_aliases = stage_aliases
 
     @classmethod
-    def latest(cls, spark: SparkSession, data_dir: str, lookback_days: int = 30) -> "ScanFrames":
+    def latest(cls, spark: SparkSession, data_dir: str, lookback_days: int = 30,
+               stage_aliases: dict[str, str] | None = None) -> "ScanFrames":
         """The chain over each pipeline's newest complete scan."""
         landed = LandedTables.read(spark, data_dir)
-        return cls(landed, S.latest_complete_scans(landed.scan_runs), lookback_days)
+        return cls(landed, S.latest_complete_scans(landed.scan_runs), lookback_days, stage_aliases)
 
     @classmethod
     def every_complete(cls, spark: SparkSession, data_dir: str, lookback_days: int = 30) -> "ScanFrames":
@@ -107,7 +115,15 @@ class ScanFrames:
 
     @cached_property
     def unverified(self) -> DataFrame:
-        return H.unverified_items(self.downstream, self.promotions_by_stage)
+        return H.unverified_items(self.downstream, H.under_aliases(self.promotions_by_stage, self.stage_aliases))
+
+    @cached_property
+    def workspace_items(self) -> DataFrame:
+        return W.workspace_items(self.scans, self.landed.listing("workspace_item_docs"))
+
+    @cached_property
+    def repository_keys(self) -> DataFrame:
+        return W.repository_keys(self.scans, self.landed.listing("repo_item_docs"))
 
     @cached_property
     def assessment(self) -> DataFrame:

@@ -16,7 +16,7 @@ from stagegate.operators import diagnostics as G
 from stagegate.operators import views as V
 from stagegate.plans.frames import ScanFrames
 from stagegate.session import run_folder
-from stagegate.sinks.conform import overflow_report
+from stagegate.sinks.conform import conform_snapshot, overflow, overflow_report
 from stagegate.sinks.snapshots import SNAPSHOT_TABLES, SnapshotStore
 
 SUMMARY_COLUMNS = ("pipeline_id", "scan_id", "scan_timestamp", "items_tracked", "uncommitted", "violations",
@@ -120,10 +120,22 @@ def snapshot_publish(spark: SparkSession, data_dir: str, target: str | None = No
     return reduce(DataFrame.unionByName, counts)
 
 
-def snapshot_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Columns of the four snapshot tables whose values overflow the persisted widths."""
-    frames = ScanFrames.latest(spark, data_dir)
-    return overflow_report(snapshot_frames(frames))
+def snapshot_conformance(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Columns of the four snapshot tables whose values overflow the persisted widths.
+
+    Each table is projected onto its persisted columns and written under
+    ``target``, over-wide rows apart from the others (``over_wide=true``), so
+    that only rows that fit go on.  The report reads the over-wide rows alone.
+    """
+    target = target or run_folder(spark, "conformed-snapshots")
+    too_wide = {}
+    for name, df in snapshot_frames(ScanFrames.latest(spark, data_dir).materialize()).items():
+        conformed = conform_snapshot(df, name)
+        (conformed.withColumn("over_wide", overflow(conformed)).write.mode("overwrite").partitionBy("over_wide")
+         .parquet(f"{target}/{name}"))
+        stored = spark.read.schema(conformed.schema.add("over_wide", "boolean")).parquet(f"{target}/{name}")
+        too_wide[name] = stored.where("over_wide")
+    return overflow_report(too_wide)
 
 
 VIEW_NAMES = ("violation_summary", "direct_edits", "pending_promotions", "git_health_summary",

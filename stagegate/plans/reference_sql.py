@@ -303,7 +303,7 @@ dev_rows AS (
   SELECT g.pipeline_id, g.scan_id, g.item_id, g.item_display_name, g.item_type, g.name_key, g.git_sync_state,
          g.git_sync_state = 'Uncommitted' AS v1,
          coalesce(k.v4t, false) AS v4t, coalesce(k.v4p, false) AS v4p,
-         p.last_promoted_at, p.promoted_to_stage, p.promoted_by, p.operation_id,
+         p.last_promoted_at, p.promoted_to_stage, p.promoted_from_stage, p.promoted_by, p.operation_id,
          c.last_commit_at, c.last_commit_by, c.last_commit_msg, g.scan_timestamp
   FROM git_status g
   LEFT JOIN u_keys k ON k.scan_id = g.scan_id AND k.name_key = g.name_key
@@ -313,7 +313,8 @@ dev_rows AS (
 only_unverified AS (
   SELECT k.u_pipeline AS pipeline_id, k.scan_id, NULL::VARCHAR AS item_id, k.u_name AS item_display_name,
          k.u_type AS item_type, k.name_key, 'Unknown' AS git_sync_state, false AS v1, k.v4t, k.v4p,
-         NULL::TIMESTAMPTZ AS last_promoted_at, NULL::VARCHAR AS promoted_to_stage, NULL::VARCHAR AS promoted_by,
+         NULL::TIMESTAMPTZ AS last_promoted_at, NULL::VARCHAR AS promoted_to_stage,
+         NULL::VARCHAR AS promoted_from_stage, NULL::VARCHAR AS promoted_by,
          NULL::VARCHAR AS operation_id, NULL::TIMESTAMPTZ AS last_commit_at, NULL::VARCHAR AS last_commit_by,
          NULL::VARCHAR AS last_commit_msg, k.u_ts AS scan_timestamp
   FROM u_keys k
@@ -334,8 +335,8 @@ assessment AS (
               WHEN v1::INT + 2 * v2::INT + v3::INT + 2 * v4t::INT >= 4 THEN 'HIGH'
               WHEN v1::INT + 2 * v2::INT + v3::INT + 2 * v4t::INT >= 2 THEN 'MEDIUM'
               WHEN v1::INT + 2 * v2::INT + v3::INT + 2 * v4t::INT = 1 THEN 'LOW' ELSE 'NONE' END AS severity,
-         last_promoted_at, promoted_to_stage, promoted_by, operation_id, last_commit_at, last_commit_by,
-         last_commit_msg, scan_timestamp
+         last_promoted_at, promoted_to_stage, promoted_from_stage, promoted_by, operation_id, last_commit_at,
+         last_commit_by, last_commit_msg, scan_timestamp
   FROM flagged
 )"""
 
@@ -842,7 +843,7 @@ SNAPSHOT_CONFORMANCE_SQL = _with(*_CHAIN) + "\nSELECT * FROM (\n" + "\nUNION ALL
                                              "pre_deployment_state": 64}),
     _overflow("assessment", "assessment", {"item_id": 128, "item_display_name": 256, "item_type": 64,
                                            "git_sync_state": 64, "severity": 16, "last_commit_by": 256,
-                                           "last_commit_msg": 512, "promoted_to_stage": 32,
+                                           "last_commit_msg": 512, "promoted_to_stage": 32, "promoted_from_stage": 32,
                                            "promoted_by": 256, "operation_id": 128}),
 ]) + "\n) WHERE over > 0"
 
@@ -922,6 +923,120 @@ LEFT JOIN LATERAL (SELECT min(completed_at) AS first_at FROM succeeded s WHERE s
                    AND s.name_key = c.name_key AND s.target_stage = 'Prod' AND s.completed_at >= c.last_commit_at) p ON true
 WHERE c.last_commit_at IS NOT NULL AND c.name_key <> ''"""
 
+LISTINGS = f"""
+listing_docs AS (SELECT DISTINCT * FROM workspace_item_docs WHERE body IS NOT NULL AND json_valid(body)),
+listing_lists AS (
+  SELECT l.*, CASE d.workspace_id WHEN l.dev_workspace_id THEN 'Dev' WHEN l.test_workspace_id THEN 'Test'
+              WHEN l.prod_workspace_id THEN 'Prod' END AS stage, json_extract(d.body, '$.value[*]') AS lst
+  FROM latest l JOIN listing_docs d USING (scan_id)
+),
+listed AS (
+  SELECT pipeline_id, scan_id, triplet_name, as_of, stage, json_extract_string(v, '$.id') AS item_id,
+         json_extract_string(v, '$.displayName') AS item_display_name, json_extract_string(v, '$.type') AS item_type,
+         {_key("json_extract_string(v, '$.displayName')")} AS name_key, {_time("v", "$.modifiedDateTime")} AS modified_at,
+         json_extract_string(v, '$.modifiedBy.id') AS modifier_id
+  FROM (SELECT * EXCLUDE (lst), unnest(lst) AS v FROM listing_lists WHERE stage IS NOT NULL)
+)"""
+
+EDITS_OUTSIDE_PROCESS_SQL = _with(LATEST, STAGES, USERS, OPERATIONS, DEPLOYMENTS, COMMITS, LISTINGS) + """
+, baselines AS (
+  SELECT scan_id, name_key, 'Dev' AS stage, max(commit_at) AS baseline_at FROM commit_items GROUP BY ALL
+  UNION ALL
+  SELECT scan_id, name_key, target_stage, max(completed_at) FROM deployments
+  WHERE operation_status = 'Succeeded' AND name_key <> '' AND target_stage IN ('Test', 'Prod') GROUP BY ALL
+), edits AS (
+  SELECT i.*, b.baseline_at, (epoch_us(modified_at) - epoch_us(baseline_at)) / 3.6e9 AS drift_hours
+  FROM listed i JOIN baselines b USING (scan_id, name_key, stage) WHERE modified_at > baseline_at
+)
+SELECT e.pipeline_id, stage, item_id, item_display_name, item_type, name_key, modified_at,
+       coalesce(u.user_name, nullif(modifier_id, '')) AS modified_by, baseline_at, drift_hours,
+       CASE WHEN drift_hours < 1 THEN '< 1 hour' WHEN drift_hours < 4 THEN '1 – 4 hours'
+            WHEN drift_hours < 24 THEN '4 – 24 hours' WHEN drift_hours < 72 THEN '1 – 3 days' ELSE '3+ days' END AS drift_window
+FROM edits e LEFT JOIN users u ON u.scan_id = e.scan_id AND u.user_id = e.modifier_id"""
+
+DERIVE_DASHBOARD_TABLES_SQL = _with(*_CHAIN, LISTINGS) + f"""
+, in_git AS (
+  SELECT DISTINCT scan_id, {_key("json_extract_string(v, '$.metadata.displayName')")} AS name_key
+  FROM (SELECT scan_id, unnest(json_extract(body, '$.value[*]')) AS v FROM repo_item_docs
+        WHERE body IS NOT NULL AND json_valid(body))
+), objects AS (
+  SELECT *, stage = 'Dev' AS is_dev,
+         EXISTS (SELECT 1 FROM listed o WHERE o.scan_id = i.scan_id AND o.name_key = i.name_key AND o.stage = 'Dev') AS d,
+         EXISTS (SELECT 1 FROM listed o WHERE o.scan_id = i.scan_id AND o.name_key = i.name_key AND o.stage = 'Test') AS t,
+         EXISTS (SELECT 1 FROM listed o WHERE o.scan_id = i.scan_id AND o.name_key = i.name_key AND o.stage = 'Prod') AS p,
+         EXISTS (SELECT 1 FROM in_git g WHERE g.scan_id = i.scan_id AND g.name_key = i.name_key) AS g,
+         EXISTS (SELECT 1 FROM git_status s WHERE s.scan_id = i.scan_id AND s.name_key = i.name_key
+                 AND s.git_sync_state <> 'Committed') AS pending,
+         EXISTS (SELECT 1 FROM assessment a WHERE a.scan_id = i.scan_id AND a.name_key = i.name_key
+                 AND a.v1_uncommitted_in_dev) AS v1,
+         EXISTS (SELECT 1 FROM assessment a WHERE a.scan_id = i.scan_id AND a.name_key = i.name_key
+                 AND a.v2_promoted_while_dirty) AS v2
+  FROM listed i
+), broken AS (
+  SELECT DISTINCT triplet_name, item_display_name FROM objects
+  WHERE (is_dev AND v1) OR (NOT is_dev AND (v2 OR NOT (d OR g)))
+)
+SELECT o.triplet_name, stage AS workspace, item_type AS object_type, o.item_display_name AS object_name,
+       CASE WHEN pending THEN 'Unsynced' ELSE 'Synced' END AS sync_state, d AS exists_in_dev, t AS exists_in_test,
+       p AS exists_in_prod, g AS exists_in_git, modified_at AS last_modified,
+       CASE WHEN b.triplet_name IS NULL THEN 'No' ELSE 'Yes' END AS has_violation
+FROM objects o LEFT JOIN broken b ON b.triplet_name = o.triplet_name AND b.item_display_name = o.item_display_name"""
+
+STAGE_ALIAS_FALSE_ALARMS_SQL = _with(LATEST, STAGES, USERS, OPERATIONS, DEPLOYMENTS, DOWNSTREAM, PROMOTIONS) + """
+, renamed AS (
+  SELECT scan_id, name_key, completed_at, CASE target_stage WHEN 'Development' THEN 'Dev' WHEN 'Production' THEN 'Prod'
+                                          ELSE target_stage END AS stage FROM promotions
+), verified AS (SELECT scan_id, name_key, stage, max(completed_at) AS last_promoted_at FROM renamed GROUP BY ALL)
+SELECT pipeline_id, stage, item_id, item_display_name, item_type, name_key, severity, last_promoted_at
+FROM unverified JOIN verified USING (scan_id, name_key, stage)"""
+
+DEPLOYED_VERSIONS_SQL = _with(LATEST, STAGES, USERS, OPERATIONS, DEPLOYMENTS, COMMITS) + """
+, done AS (SELECT pipeline_id, scan_id, name_key, target_stage AS stage, completed_at FROM deployments
+           WHERE operation_status = 'Succeeded' AND name_key <> '' AND completed_at IS NOT NULL),
+newest AS (SELECT pipeline_id, scan_id, name_key, stage, max(completed_at) AS promoted_at FROM done
+           WHERE stage IN ('Test', 'Prod') GROUP BY ALL),
+held AS (
+  SELECT n.*, CASE stage WHEN 'Test' THEN promoted_at ELSE
+    (SELECT max(completed_at) FROM done d WHERE d.scan_id = n.scan_id AND d.name_key = n.name_key AND d.stage = 'Test'
+       AND d.completed_at <= n.promoted_at) END AS content_at FROM newest n
+)
+SELECT h.pipeline_id, h.name_key, h.stage, h.promoted_at, h.content_at, c.commit_id, c.commit_at,
+       CASE WHEN h.content_at IS NOT NULL THEN
+         (SELECT count(DISTINCT commit_id) FROM commit_items i WHERE i.scan_id = h.scan_id AND i.name_key = h.name_key
+            AND i.commit_at > h.content_at) END AS commits_behind
+FROM held h LEFT JOIN LATERAL (
+  SELECT commit_id, commit_at FROM commit_items i WHERE i.scan_id = h.scan_id AND i.name_key = h.name_key
+    AND i.commit_at <= h.content_at ORDER BY commit_at DESC, commit_id DESC LIMIT 1) c ON true"""
+
+DRILL_THROUGH_PAGE_SQL = """
+SELECT i.*, (SELECT min(violation_type) FROM violations v WHERE v.workspace = 'Dev' AND v.object_name = i.object_name
+               AND v.triplet_name = i.triplet_name) AS violation_flag,
+       (SELECT count(*) FROM violations v WHERE v.workspace = 'Dev' AND v.object_name = i.object_name
+          AND v.triplet_name = i.triplet_name) AS violation_records
+FROM (SELECT DISTINCT triplet_name, workspace, object_type, object_name, sync_state, exists_in_dev, exists_in_test,
+             exists_in_prod, exists_in_git, last_modified FROM inventory) i
+WHERE object_type IN ('Report', 'SemanticModel') AND violation_records > 0"""
+
+INVENTORY_UNDER_SLICERS_SQL = """
+WITH chosen AS (
+  SELECT * FROM inventory i WHERE workspace IN ('Test', 'Prod') AND EXISTS (
+    SELECT 1 FROM violations v WHERE v.object_name = i.object_name AND v.triplet_name = i.triplet_name)
+), levels AS (SELECT 'all' AS level, NULL AS triplet UNION ALL SELECT DISTINCT 'triplet', triplet_name FROM chosen),
+cards AS (
+  SELECT level, triplet, count(c.object_name) AS objects, count_if(exists_in_dev) AS in_dev,
+         count_if(exists_in_git) AS git_backed, count_if(exists_in_test) AS in_test, count_if(exists_in_prod) AS in_prod,
+         count_if(sync_state = 'Synced' AND exists_in_dev AND exists_in_test AND exists_in_prod) AS fully_synced
+  FROM levels LEFT JOIN chosen c ON level = 'all' OR c.triplet_name = triplet GROUP BY ALL
+)
+SELECT level, triplet AS triplet_name, nullif(objects, 0) AS objects,
+       nullif((SELECT count(*) FROM violations v WHERE EXISTS (
+         SELECT 1 FROM chosen c WHERE c.object_name = v.object_name AND (level = 'all' OR c.triplet_name = triplet))), 0)
+         AS violations,
+       nullif(in_dev, 0) AS in_dev, nullif(git_backed, 0) AS git_backed, nullif(fully_synced, 0) AS fully_synced,
+       100.0 * nullif(in_test, 0) / nullif(in_dev, 0) AS test_coverage,
+       100.0 * nullif(in_prod, 0) / nullif(in_dev, 0) AS prod_coverage
+FROM cards"""
+
 # Reference SQL by query name.
 REFERENCE_SQL: dict[str, str] = {
     name[:-4].lower(): value for name, value in dict(globals()).items()

@@ -12,10 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from stagegate.operators import assessment as A
 from stagegate.operators import history as H
 from stagegate.operators import ingest as I
+from stagegate.operators import listings as W
 from stagegate.operators import scans as S
 from stagegate.plans.frames import ScanFrames
 from stagegate.sources.landed import LandedTables
 
+# Other names that pipelines commonly give to their Dev and Prod stages.
+STAGE_ALIASES = {"Development": "Dev", "Production": "Prod"}
+
 
 def latest_complete_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pipeline, the newest complete scan that every snapshot job reads."""
@@ -81,9 +85,31 @@ def unverified_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return ScanFrames.latest(spark, data_dir).unverified.select(*H.UNVERIFIED_COLUMNS)
 
 
-def assessment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every tracked or unverified item of each pipeline scored against the release rules."""
-    return ScanFrames.latest(spark, data_dir).assessment.select(*A.ASSESSMENT_COLUMNS)
+def stage_alias_false_alarms(spark: SparkSession, data_dir: str,
+                             aliases: dict[str, str] | None = None) -> DataFrame:
+    """Items reported as unverified only because their pipeline calls its stages by other names."""
+    f = ScanFrames.latest(spark, data_dir)
+    return H.stage_alias_false_alarms(f.unverified, f.promotions_by_stage, STAGE_ALIASES if aliases is None else aliases)
+
+
+def edits_outside_process(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items edited in Dev after their last commit, or in Test or Prod after their last promotion."""
+    f = ScanFrames.latest(spark, data_dir)
+    return W.edits_outside_process(f.workspace_items, f.last_commits, f.promotions_by_stage, f.users)
+
+
+def deployed_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which commit of each item Test and Prod hold, and how many newer commits wait."""
+    f = ScanFrames.latest(spark, data_dir)
+    return H.deployed_versions(f.commit_items, f.deployments)
+
+
+def assessment(spark: SparkSession, data_dir: str, stage_aliases: dict[str, str] | None = None) -> DataFrame:
+    """Every tracked or unverified item of each pipeline scored against the release rules.
+
+    With ``stage_aliases``, promotions into a stage of another name verify the items of Test and Prod too.
+    """
+    return ScanFrames.latest(spark, data_dir, stage_aliases=stage_aliases).assessment.select(*A.ASSESSMENT_COLUMNS)
 
 
 def promotion_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,9 +42,10 @@ SNAPSHOT_SCHEMAS: dict[str, list[tuple[str, str]]] = {
 COLUMN_WIDTHS: dict[str, int] = {
     "item_id": 128, "workspace_id": 128, "operation_id": 128, "workspace_version": 128, "remote_version": 128,
     "item_display_name": 256, "triggered_by": 256, "promoted_by": 256, "last_commit_by": 256,
+    "last_modified_by": 256, "item_modified_by": 256, "v4_test_modified_by": 256, "v4_prod_modified_by": 256,
     "item_type": 64, "git_sync_state": 64, "pre_deployment_state": 64,
-    "stage": 32, "source_stage": 32, "target_stage": 32, "promoted_to_stage": 32, "operation_status": 32,
-    "item_deploy_status": 32,
+    "stage": 32, "source_stage": 32, "target_stage": 32, "promoted_to_stage": 32, "promoted_from_stage": 32,
+    "operation_status": 32, "item_deploy_status": 32,
     "severity": 16,
     "last_commit_msg": 512,
 }

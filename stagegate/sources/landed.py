@@ -54,6 +54,9 @@ DETAIL_STEPS = ("array<struct<status: string, preDeploymentDiffState: string, "
 COMMIT_VALUES = ("array<struct<commitId: string, author: struct<name: string, email: string, "
                  "date: variant>, comment: string>>")
 COMMIT_CHANGES = "array<struct<item: struct<path: string>, changeType: string>>"
+LISTED_ITEMS = ("array<struct<id: string, displayName: string, type: string, modifiedDateTime: variant, "
+                "modifiedBy: struct<id: string>>>")
+REPOSITORY_ITEMS = "array<struct<metadata: struct<displayName: string>>>"
 
 
 def parsed(body: Column) -> Column:
@@ -88,7 +91,10 @@ def distinct_documents(df: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class LandedTables:
-    """The manifest and the eight document tables of a landing area."""
+    """The manifest and the eight document tables of a landing area.
+
+    The full item listings are optional and opened only by jobs that need them.
+    """
 
     scan_runs: DataFrame
     status_docs: DataFrame
@@ -99,16 +105,23 @@ class LandedTables:
     operation_detail_docs: DataFrame
     commit_docs: DataFrame
     commit_change_docs: DataFrame
+    folder: str
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "LandedTables":
         """Read the landing area stored as ``<data_dir>/<table>.parquet``."""
+        folder = data_dir.rstrip("/")
+
         def load(name: str) -> DataFrame:
-            return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+            return spark.read.parquet(f"{folder}/{name}.parquet")
         runs = load("scan_runs").select(
             [F.col(c.split(" ")[0]).cast(c.split(" ")[1]).alias(c.split(" ")[0])
              for c in SCAN_RUNS_DDL.split(", ")])
-        return cls(scan_runs=runs, **{name: load(name) for name in DOC_TABLES})
+        return cls(scan_runs=runs, folder=folder, **{name: load(name) for name in DOC_TABLES})
 
     def docs(self, name: str) -> DataFrame:
         return getattr(self, name)
+
+    def listing(self, name: str) -> DataFrame:
+        """``workspace_item_docs`` or ``repo_item_docs``."""
+        return self.scan_runs.sparkSession.read.parquet(f"{self.folder}/{name}.parquet")

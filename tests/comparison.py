@@ -10,7 +10,8 @@ from pathlib import Path
 import duckdb
 
 TABLES = ("scan_runs", "stage_docs", "role_docs", "status_docs", "item_page_docs", "operation_docs",
-          "operation_detail_docs", "commit_docs", "commit_change_docs", "inventory", "violations")
+          "operation_detail_docs", "commit_docs", "commit_change_docs", "workspace_item_docs", "repo_item_docs",
+          "inventory", "violations")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
