@@ -13,6 +13,9 @@ _ISO_8601 = (r"^\d{4}-\d{2}-\d{2}"
              r"([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?"
              r"(Z|[+-]\d{2}:?\d{2})?$")
 _HAS_OFFSET = r"(Z|[+-]\d{2}:?\d{2})$"
+# The standard's basic format (20260309T182310Z) and offsets of whole hours (+02).
+_BASIC = r"^(\d{4})(\d{2})(\d{2})T(\d{2})(\d{2})(\d{2})"
+_HOUR_OFFSET = r"([T ][\d:.]+[+-]\d{2})$"
 
 # JSON numbers above this are epoch milliseconds, all others epoch seconds.
 _MILLIS_THRESHOLD = 10_000_000_000
@@ -26,7 +29,7 @@ def iso_string_to_timestamp(s: Column) -> Column:
     The UTC default is made explicit by appending an offset, so the result
     does not depend on the session time zone.
     """
-    text = F.trim(s)
+    text = F.regexp_replace(F.regexp_replace(s, _BASIC, "$1-$2-$3T$4:$5:$6"), _HOUR_OFFSET, "$1:00")
     with_zone = F.when(text.rlike(_HAS_OFFSET), text).otherwise(F.concat(text, F.lit("+00:00")))
     # A date without a time cannot carry an offset; read it as midnight UTC.
     with_zone = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"),

@@ -136,7 +136,7 @@ def _document_fingerprints(landed: L.LandedTables) -> DataFrame:
             F.lit(table).alias("table_name"), "scan_id",
             F.to_json(F.struct(*other)).alias("context"), "landed_at",
             F.sha2(F.col("body"), 256).alias("digest"),
-            L.parsed(F.col("body")).isNotNull().alias("readable")))
+            L.is_complete(F.col("body")).alias("readable")))
     return reduce(DataFrame.unionByName, frames)
 
 
@@ -165,7 +165,7 @@ def quarantined_documents(landed: L.LandedTables, scans: DataFrame | None = None
             # A test on both sides of the join stays above it: only chosen documents are parsed.
             chosen = scans.select(F.col("scan_id").alias("_chosen"))
             docs = (docs.join(chosen, F.col("scan_id") == F.col("_chosen"))
-                    .where(L.parsed(F.when(F.col("_chosen") <= F.col("scan_id"), F.col("body"))).isNull()))
+                    .where(~L.is_complete(F.when(F.col("_chosen") <= F.col("scan_id"), F.col("body")))))
         else:
             docs = L.unreadable(docs)
         other = [c for c in ctx if c != "scan_id"]
@@ -180,20 +180,20 @@ def approx_distinct_counts(landed: L.LandedTables, rsd: float = 0.01) -> DataFra
     HyperLogLog++ sketches merge map-side, so even the largest pipeline is
     reduced to a fixed-size sketch before the shuffle.
     """
-    ops = (L.readable(landed.operation_docs)
-           .select("pipeline_id", F.explode(L.field(F.col("doc"), "$.value", "array<struct<id: string>>")).alias("o"))
+    ops = (L.readable(landed.operation_docs, "value array<struct<id: string>>")
+           .select("pipeline_id", F.explode(L.elements(F.col("doc.value"))).alias("o"))
            .groupBy("pipeline_id").agg(F.approx_count_distinct("o.id", rsd).alias("operations")))
     # Each pipeline's repository, as named by its manifests; commit pages are
     # counted under every pipeline whose manifests name their repository.
     repos = (landed.scan_runs.select(F.col("pipeline_id").alias("run_pipeline_id"), "repo_name")
              .where(F.col("repo_name").isNotNull()).distinct())
-    commits = (L.readable(landed.commit_docs).join(repos, "repo_name")
+    commits = (L.readable(landed.commit_docs, "value array<struct<commitId: string>>").join(repos, "repo_name")
                .select("run_pipeline_id",
-                       F.explode(L.field(F.col("doc"), "$.value", "array<struct<commitId: string>>")).alias("c"))
+                       F.explode(L.elements(F.col("doc.value"))).alias("c"))
                .groupBy(F.col("run_pipeline_id").alias("pipeline_id"))
                .agg(F.approx_count_distinct("c.commitId", rsd).alias("commits")))
-    steps = (L.readable(landed.operation_detail_docs)
-             .select("pipeline_id", F.explode(L.field(F.col("doc"), "$.executionPlan.steps", L.DETAIL_STEPS)).alias("s"))
+    steps = (L.readable(landed.operation_detail_docs, L.DETAIL_BODY)
+             .select("pipeline_id", F.explode(L.elements(F.col("doc.executionPlan.steps"))).alias("s"))
              .select("pipeline_id", name_key(F.col("s.sourceAndTarget.sourceItemDisplayName")).alias("k"),
                      F.col("s.sourceAndTarget.sourceItemDisplayName").alias("raw"))
              .where(F.col("raw").isNotNull() & (F.col("k") != F.lit("")))

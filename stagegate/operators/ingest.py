@@ -35,8 +35,8 @@ def scan_part(scans: DataFrame) -> DataFrame:
                         "dev_workspace_id", "test_workspace_id", "prod_workspace_id")
 
 
-def scan_documents(docs: DataFrame, scans: DataFrame) -> DataFrame:
-    """De-duplicated documents of the scans in ``scans``, with the parsed body.
+def scan_documents(docs: DataFrame, scans: DataFrame, fields: str) -> DataFrame:
+    """De-duplicated documents of the scans in ``scans``, with the body's declared fields.
 
     Adds the scan's ``pipeline_id`` (as ``scan_pipeline_id``), ``as_of``,
     repository (``scan_repo_name``) and workspace ids, and the parsed body
@@ -46,7 +46,7 @@ def scan_documents(docs: DataFrame, scans: DataFrame) -> DataFrame:
     join with the scan set and parse every document of every scan, twice.)
     """
     joined = L.distinct_documents(docs.join(scan_part(scans), "scan_id"))
-    return joined.withColumn("doc", L.parsed(F.col("body")))
+    return joined.withColumn("doc", L.parsed(F.col("body"), fields))
 
 
 def _nonblank(c: Column) -> Column:
@@ -64,12 +64,12 @@ def dev_git_status(scans: DataFrame, status_docs: DataFrame) -> DataFrame:
     here means "changed".  Commit hashes of the response are copied onto
     every row; the scan's ``as_of`` is the row's ``scan_timestamp``.
     """
-    docs = scan_documents(status_docs, scans)
+    docs = scan_documents(status_docs, scans, L.STATUS_BODY)
     rows = docs.select(
         F.col("scan_pipeline_id").alias("pipeline_id"), "scan_id", "workspace_id", "as_of",
-        L.field(F.col("doc"), "$.workspaceHead", "string").alias("workspace_version"),
-        L.field(F.col("doc"), "$.remoteCommitHash", "string").alias("remote_version"),
-        F.posexplode(L.field(F.col("doc"), "$.changes", L.STATUS_CHANGES)).alias("position", "c"))
+        F.col("doc.workspaceHead").alias("workspace_version"),
+        F.col("doc.remoteCommitHash").alias("remote_version"),
+        F.posexplode(L.elements(F.col("doc.changes"))).alias("position", "c"))
     state = sync_state(F.col("c.workspaceChange"), F.col("c.remoteChange"), F.col("c.conflictType"))
     return rows.select(
         "pipeline_id", "scan_id", "workspace_id",
@@ -104,13 +104,13 @@ def downstream_items(scans: DataFrame, item_page_docs: DataFrame) -> DataFrame:
     counts once.  Working columns ``stage_rank``, ``page`` and ``position``
     keep the listing order (Test before Prod, then page and array order).
     """
-    docs = scan_documents(item_page_docs, scans)
+    docs = scan_documents(item_page_docs, scans, L.ITEMS_BODY)
     stage = (F.when(F.col("workspace_id") == F.col("test_workspace_id"), F.lit("Test"))
              .when(F.col("workspace_id") == F.col("prod_workspace_id"), F.lit("Prod")))
     rows = (docs.withColumn("stage", stage).where(F.col("stage").isNotNull())
             .select(F.col("scan_pipeline_id").alias("pipeline_id"), "scan_id", "workspace_id", "stage",
                     "page", "as_of", "landed_at",
-                    F.posexplode(L.field(F.col("doc"), "$.value", L.ITEM_VALUES)).alias("position", "v")))
+                    F.posexplode(L.elements(F.col("doc.value"))).alias("position", "v")))
     return rows.select(
         "pipeline_id", "scan_id", "workspace_id", "stage",
         F.col("v.id").alias("item_id"),
@@ -138,10 +138,10 @@ def stage_directory(scans: DataFrame, stage_docs: DataFrame) -> DataFrame:
     fall back to Dev, Test, Prod by position, then 'Stage<i>'.  When an id
     repeats, the later position wins.
     """
-    docs = scan_documents(stage_docs.drop("pipeline_id"), scans)
+    docs = scan_documents(stage_docs.drop("pipeline_id"), scans, L.STAGES_BODY)
     rows = docs.select(
         F.col("scan_pipeline_id").alias("pipeline_id"), "scan_id", "landed_at",
-        F.posexplode(L.field(F.col("doc"), "$.stages", L.PIPELINE_STAGES)).alias("position", "s"))
+        F.posexplode(L.elements(F.col("doc.stages"))).alias("position", "s"))
     fallback = F.coalesce(F.get(F.array(*[F.lit(x) for x in STAGE_LABELS]), F.col("position")),
                           F.concat(F.lit("Stage"), F.col("position").cast("string")))
     named = rows.select("pipeline_id", "scan_id", "landed_at", "position",
@@ -160,13 +160,13 @@ def user_directory(scans: DataFrame, role_docs: DataFrame) -> DataFrame:
     The first occurrence wins, taking workspaces in Dev, Test, Prod order and
     then list order.
     """
-    docs = scan_documents(role_docs, scans)
+    docs = scan_documents(role_docs, scans, L.ROLES_BODY)
     rank = (F.when(F.col("workspace_id") == F.col("dev_workspace_id"), F.lit(0))
             .when(F.col("workspace_id") == F.col("test_workspace_id"), F.lit(1))
             .when(F.col("workspace_id") == F.col("prod_workspace_id"), F.lit(2)))
     rows = (docs.withColumn("ws_rank", rank).where(F.col("ws_rank").isNotNull())
             .select(F.col("scan_pipeline_id").alias("pipeline_id"), "scan_id", "ws_rank", "landed_at",
-                    F.posexplode(L.field(F.col("doc"), "$.value", L.ROLE_VALUES)).alias("position", "r")))
+                    F.posexplode(L.elements(F.col("doc.value"))).alias("position", "r")))
     principal = F.col("r.principal")
     users = rows.select(
         "pipeline_id", "scan_id", "ws_rank", "position", "landed_at",
@@ -185,7 +185,7 @@ def user_directory(scans: DataFrame, role_docs: DataFrame) -> DataFrame:
 
 def _operation_rows(docs: DataFrame) -> DataFrame:
     """One row per operation of the operation-list documents, times resolved."""
-    rows = docs.select("*", F.posexplode(L.field(F.col("doc"), "$.value", L.OPERATION_VALUES))
+    rows = docs.select("*", F.posexplode(L.elements(F.col("doc.value")))
                        .alias("op_position", "o"))
     return rows.select(
         "*",
@@ -201,7 +201,7 @@ def operation_times(operation_docs: DataFrame) -> DataFrame:
     One row per (scan, operation); if an id repeats in a scan, the greater
     page, then the later list position, wins.
     """
-    ops = _operation_rows(operation_docs.withColumn("doc", L.parsed(F.col("body"))))
+    ops = _operation_rows(operation_docs.withColumn("doc", L.parsed(F.col("body"), L.OPERATIONS_BODY)))
     winner = F.max_by(F.struct("pipeline_id", "created_at", "completed_at"),
                       F.struct("page", "op_position", "landed_at"))
     return (ops.groupBy("scan_id", "operation_id").agg(winner.alias("w"))
@@ -210,7 +210,7 @@ def operation_times(operation_docs: DataFrame) -> DataFrame:
 
 def scan_operations(scans: DataFrame, operation_docs: DataFrame) -> DataFrame:
     """Every listed operation of the scans, all times, with the raw stage and actor ids."""
-    docs = scan_documents(operation_docs.drop("pipeline_id"), scans)
+    docs = scan_documents(operation_docs.drop("pipeline_id"), scans, L.OPERATIONS_BODY)
     ops = _operation_rows(docs)
     return ops.select(
         F.col("scan_pipeline_id").alias("pipeline_id"), "scan_id", "as_of", "page", "op_position",
@@ -268,9 +268,9 @@ def deployment_steps(scans: DataFrame, operation_docs: DataFrame, detail_docs: D
     """
     ops = within_lookback(scan_operations(scans, operation_docs), "created_at", lookback_days)
     ops = resolve_actors(resolve_stages(ops, stages), users)
-    steps = (scan_documents(detail_docs.drop("pipeline_id"), scans)
+    steps = (scan_documents(detail_docs.drop("pipeline_id"), scans, L.DETAIL_BODY)
              .select("scan_id", F.col("operation_id").alias("detail_operation_id"),
-                     F.posexplode(L.field(F.col("doc"), "$.executionPlan.steps", L.DETAIL_STEPS))
+                     F.posexplode(L.elements(F.col("doc.executionPlan.steps")))
                      .alias("step_position", "st")))
     # Steps are exploded before the join; an operation without a readable
     # detail, a plan or steps matches nothing and keeps one shell row.
@@ -307,15 +307,15 @@ def commit_paths(scans: DataFrame, commit_docs: DataFrame, change_docs: DataFram
     changed-paths document.  ``segments`` holds the non-empty pieces of the
     path between '/' characters.
     """
-    commits = scan_documents(commit_docs, scans).where(F.col("repo_name") == F.col("scan_repo_name"))
+    commits = scan_documents(commit_docs, scans, L.COMMITS_BODY).where(F.col("repo_name") == F.col("scan_repo_name"))
     commit_rows = commits.select(
         F.col("scan_pipeline_id").alias("pipeline_id"), "scan_id", "page",
-        F.posexplode(L.field(F.col("doc"), "$.value", L.COMMIT_VALUES)).alias("commit_position", "c"))
+        F.posexplode(L.elements(F.col("doc.value"))).alias("commit_position", "c"))
     # Changed paths are exploded straight from the parsed document, before the
     # join, so the parse stays above the scan-set join and de-duplication.
-    changes = (scan_documents(change_docs, scans)
+    changes = (scan_documents(change_docs, scans, L.CHANGES_BODY)
                .select("scan_id", F.col("commit_id").alias("change_commit_id"),
-                       F.posexplode(L.field(F.col("doc"), "$.changes", L.COMMIT_CHANGES))
+                       F.posexplode(L.elements(F.col("doc.changes")))
                        .alias("change_position", "ch")))
     paths = commit_rows.join(changes, (commit_rows["scan_id"] == changes["scan_id"])
                              & (F.col("c.commitId") == changes["change_commit_id"])).drop(changes["scan_id"])

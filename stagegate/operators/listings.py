@@ -19,12 +19,12 @@ from stagegate.sources import landed as L
 
 def workspace_items(scans: DataFrame, workspace_item_docs: DataFrame) -> DataFrame:
     """Every listed item of the scans' three workspaces, with its last modification."""
-    docs = scan_documents(workspace_item_docs, scans)
+    docs = scan_documents(workspace_item_docs, scans, L.LISTING_BODY)
     stage = F.coalesce(*[F.when(F.col("workspace_id") == F.col(f"{s.lower()}_workspace_id"), F.lit(s))
                          for s in STAGE_LABELS])
     rows = (docs.withColumn("stage", stage).where(F.col("stage").isNotNull())
             .select(F.col("scan_pipeline_id").alias("pipeline_id"), "scan_id", "stage", "as_of",
-                    F.explode(L.field(F.col("doc"), "$.value", L.LISTED_ITEMS)).alias("v")))
+                    F.explode(L.elements(F.col("doc.value"))).alias("v")))
     return rows.select(
         "pipeline_id", "scan_id", "stage", "as_of",
         F.col("v.id").alias("item_id"), F.col("v.displayName").alias("item_display_name"),
@@ -34,8 +34,8 @@ def workspace_items(scans: DataFrame, workspace_item_docs: DataFrame) -> DataFra
 
 def repository_keys(scans: DataFrame, repo_item_docs: DataFrame) -> DataFrame:
     """The distinct name keys that each scan lists on its repository's main branch."""
-    docs = scan_documents(repo_item_docs, scans)
-    items = docs.select("scan_id", F.explode(L.field(F.col("doc"), "$.value", L.REPOSITORY_ITEMS)).alias("v"))
+    docs = scan_documents(repo_item_docs, scans, L.REPOSITORY_BODY)
+    items = docs.select("scan_id", F.explode(L.elements(F.col("doc.value"))).alias("v"))
     return items.select("scan_id", name_key(F.col("v.metadata.displayName")).alias("name_key")).distinct()
 
 

@@ -39,7 +39,7 @@ def _time(doc: str, path: str) -> str:
     """A JSON time field: numbers are epoch ms (> 1e10) or s; strings ISO 8601."""
     kind = f"json_type({doc}, '{path}')"
     num = f"json_extract({doc}, '{path}')::DECIMAL(38,9)"
-    txt = f"trim(json_extract_string({doc}, '{path}'))"
+    txt = f"json_extract_string({doc}, '{path}')"
     iso = (r"'^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?(Z|[+-]\d{2}:?\d{2})?$'")
     zoned = (f"CASE WHEN regexp_matches({txt}, '^\\d{{4}}-\\d{{2}}-\\d{{2}}$') THEN {txt} || 'T00:00:00+00:00' "
              f"WHEN regexp_matches({txt}, '(Z|[+-]\\d{{2}}:?\\d{{2}})$') THEN {txt} ELSE {txt} || '+00:00' END")

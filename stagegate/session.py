@@ -17,8 +17,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
-    # a response that repeats an object key stays readable; the last value counts
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

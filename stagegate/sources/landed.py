@@ -5,11 +5,12 @@ the JSON documents it fetched, each with the context of its request (scan id,
 workspace, page, operation or commit id).  This module reads those tables and
 turns bodies into typed values:
 
-* a body is *readable* when it parses as JSON; unreadable bodies (NULL or
-  truncated) are set aside rather than failing a scan;
-* bodies are parsed once into a VARIANT and typed fields are pulled out with
-  declared schemas, so a field that is missing or of an unexpected JSON type
-  becomes NULL instead of an error;
+* a body is *readable* when it is one complete JSON value of any size;
+  unreadable bodies (NULL, truncated, or with text after the value) are set
+  aside rather than failing a scan;
+* bodies are parsed once with a declared schema, so a field that is missing or
+  of an unexpected JSON type becomes NULL instead of an error; of a repeated
+  object key the last value counts;
 * time fields stay VARIANT so that JSON numbers (epoch values) and JSON
   strings (ISO 8601) can be told apart.
 """
@@ -38,45 +39,64 @@ SCAN_RUNS_DDL = ("scan_id bigint, pipeline_id string, triplet_name string, dev_w
                  "as_of timestamp, landed_at timestamp, complete boolean")
 
 # Declared shapes of the response bodies (only the fields the jobs use).
-STATUS_CHANGES = ("array<struct<itemMetadata: struct<itemIdentifier: struct<objectId: string>, "
-                  "displayName: string, itemType: string>, workspaceChange: string, "
-                  "remoteChange: string, conflictType: string>>")
-ITEM_VALUES = "array<struct<id: string, displayName: string, type: string>>"
-ROLE_VALUES = ("array<struct<principal: struct<id: string, userPrincipalName: string, "
-               "displayName: string>>>")
-PIPELINE_STAGES = "array<struct<id: string, displayName: string>>"
-OPERATION_VALUES = ("array<struct<id: string, type: string, status: string, "
-                    "executionStartTime: variant, executionEndTime: variant, "
-                    "sourceStageId: string, targetStageId: string, performedBy: struct<id: string>>>")
-DETAIL_STEPS = ("array<struct<status: string, preDeploymentDiffState: string, "
-                "sourceAndTarget: struct<sourceItemId: string, sourceItemDisplayName: string, "
-                "targetItemId: string, itemType: string>>>")
-COMMIT_VALUES = ("array<struct<commitId: string, author: struct<name: string, email: string, "
-                 "date: variant>, comment: string>>")
-COMMIT_CHANGES = "array<struct<item: struct<path: string>, changeType: string>>"
-LISTED_ITEMS = ("array<struct<id: string, displayName: string, type: string, modifiedDateTime: variant, "
+STATUS_BODY = ("workspaceHead string, remoteCommitHash string, "
+               "changes array<struct<itemMetadata: struct<itemIdentifier: struct<objectId: string>, "
+               "displayName: string, itemType: string>, workspaceChange: string, "
+               "remoteChange: string, conflictType: string>>")
+ITEMS_BODY = "value array<struct<id: string, displayName: string, type: string>>"
+ROLES_BODY = ("value array<struct<principal: struct<id: string, userPrincipalName: string, "
+              "displayName: string>>>")
+STAGES_BODY = "stages array<struct<id: string, displayName: string>>"
+OPERATIONS_BODY = ("value array<struct<id: string, type: string, status: string, "
+                   "executionStartTime: variant, executionEndTime: variant, "
+                   "sourceStageId: string, targetStageId: string, performedBy: struct<id: string>>>")
+DETAIL_BODY = ("status string, executionPlan struct<steps: array<struct<status: string, "
+               "preDeploymentDiffState: string, sourceAndTarget: struct<sourceItemId: string, "
+               "sourceItemDisplayName: string, targetItemId: string, itemType: string>>>>")
+COMMITS_BODY = ("value array<struct<commitId: string, author: struct<name: string, email: string, "
+                "date: variant>, comment: string>>")
+CHANGES_BODY = "changes array<struct<item: struct<path: string>, changeType: string>>"
+LISTING_BODY = ("value array<struct<id: string, displayName: string, type: string, modifiedDateTime: variant, "
                 "modifiedBy: struct<id: string>>>")
-REPOSITORY_ITEMS = "array<struct<metadata: struct<displayName: string>>>"
+REPOSITORY_BODY = "value array<struct<metadata: struct<displayName: string>>>"
 
 
-def parsed(body: Column) -> Column:
-    """The body as a VARIANT, NULL when it is NULL or not valid JSON."""
-    return F.try_parse_json(body)
+def is_complete(body: Column) -> Column:
+    """Whether the body is one complete JSON value; false for NULL.
+
+    A parser stops after the first complete value.  Read as the only element
+    of an array, a body with text after its value is invalid.
+    """
+    values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>")
+    return F.coalesce(F.size(values) == 1, F.lit(False))
+
+
+def parsed(body: Column, fields: str) -> Column:
+    """The declared fields of a body, NULL when unreadable.
+
+    The body is read as a member of an object for the same reason.
+    """
+    return F.from_json(F.concat(F.lit('{"doc":'), body, F.lit("}")), f"doc struct<{fields}>")["doc"]
 
 
-def field(doc: Column, path: str, ddl: str) -> Column:
-    """Typed field of a parsed document; NULL when missing or mistyped."""
-    return F.try_variant_get(doc, path, ddl)
+def elements(values: Column) -> Column:
+    """A document's list, ready to be exploded; a missing one has no elements.
+
+    Spark infers a filter from exploding a plain column and pushes it below
+    the join with the scans, where it would parse every document landed so far.
+    It does not do so for an expression.
+    """
+    return F.coalesce(values, F.array())
 
 
-def readable(df: DataFrame) -> DataFrame:
-    """Documents whose body parses, with the parsed body in column ``doc``."""
-    return df.withColumn("doc", parsed(F.col("body"))).where(F.col("doc").isNotNull())
+def readable(df: DataFrame, fields: str) -> DataFrame:
+    """Documents whose body parses, with its declared fields in column ``doc``."""
+    return df.withColumn("doc", parsed(F.col("body"), fields)).where(F.col("doc").isNotNull())
 
 
 def unreadable(df: DataFrame) -> DataFrame:
     """Documents set aside: NULL body or not one complete JSON value."""
-    return df.where(parsed(F.col("body")).isNull())
+    return df.where(~is_complete(F.col("body")))
 
 
 def distinct_documents(df: DataFrame) -> DataFrame:

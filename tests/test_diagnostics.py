@@ -148,7 +148,7 @@ def test_derived_model_tables_are_consistent(spark, small_dir, scratch):
     vio = spark.read.parquet(f"{scratch}/violations.parquet")
     assert flagged.count() == inv.count() > 0
     # Every violation names an inventory object of its triplet and workspace.
-    assert vio.join(inv, ["triplet_name", "workspace", "object_name"], "left_anti").count() == 0
+    assert vio.join(inv, [vio[c].eqNullSafe(inv[c]) for c in ("triplet_name", "workspace", "object_name")], "left_anti").count() == 0
     orphans = vio.where(F.col("violation_type") == "ORPHANED_OBJECT").join(
         inv, ["triplet_name", "workspace", "object_name"])
     assert orphans.where(F.col("exists_in_dev") | F.col("exists_in_git")).count() == 0
@@ -204,6 +204,6 @@ def test_each_body_is_parsed_once_after_the_scan_join(spark, small_dir, job):
     with contextlib.redirect_stdout(text):
         job(spark, small_dir).explain("formatted")
     plan = text.getvalue()
-    parses = plan.count("parseJson(")
+    parses = plan.count("from_json(")
     tables = 2 if job is scan.commit_items else 1
     assert parses == tables, plan

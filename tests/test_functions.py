@@ -39,6 +39,11 @@ def as_utc(v):
     ('"2026-03-09T18:23:10"', dt.datetime(2026, 3, 9, 18, 23, 10)),
     ('"2026-03-09T18:23:10.123Z"', dt.datetime(2026, 3, 9, 18, 23, 10, 123000)),
     ('"2026-04-08T17:01:17+08:30"', dt.datetime(2026, 4, 8, 8, 31, 17)),
+    ('"20260309T182310Z"', dt.datetime(2026, 3, 9, 18, 23, 10)),
+    ('"20260309T182310.5+0230"', dt.datetime(2026, 3, 9, 15, 53, 10, 500000)),
+    ('"2026-03-09T18:23:10+02"', dt.datetime(2026, 3, 9, 16, 23, 10)),
+    ('"2026-03-09"', dt.datetime(2026, 3, 9)),
+    ('" 2026-03-09T18:23:10Z"', None), ('"20260309"', None),
     ("1741542190873", dt.datetime(2025, 3, 9, 17, 43, 10, 873000)),
     ("10000000000", dt.datetime(2286, 11, 20, 17, 46, 40)),
     ("0", dt.datetime(1970, 1, 1)),

@@ -56,3 +56,11 @@ def test_violation_age(spark, small_dir):
     got = trend.violation_age(spark, small_dir).collect()
     assert {(r["pipeline_id"], r["name_key"]): (r["violating_since"], r["scans_in_run"]) for r in got} == want
     assert len(got) == len(want) > 0 and all(r["severity"] in ("CRITICAL", "HIGH", "MEDIUM", "LOW") for r in got)
+
+
+def test_inventory_page_without_selection(spark, small_dir):
+    whole = dashboard.inventory_under_slicers(spark, small_dir, {}).where("level = 'all'").first()
+    assert whole["objects"] == spark.read.parquet(f"{small_dir}/inventory.parquet").count()
+    assert whole["violations"] == spark.read.parquet(f"{small_dir}/violations.parquet").count()
+    none = dashboard.inventory_under_slicers(spark, small_dir, {"workspace": ["nowhere"]}).collect()
+    assert len(none) == 1 and none[0]["objects"] is None and none[0]["violations"] is None
