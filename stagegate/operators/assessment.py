@@ -58,23 +58,21 @@ def assess(git_status: DataFrame, unverified: DataFrame, promotion: DataFrame, c
     then page and list order) and no promotion or commit details.
 
     All four inputs are keyed by (scan_id, name_key) and joined on that key,
-    so the aggregated sides arrive already partitioned for the joins.
+    so the aggregated sides arrive already partitioned for the joins.  The
+    outer join comes last, as its result would have to be shuffled again.
     """
     dev = git_status.withColumn("in_dev", F.lit(True))
     flags = _first_and_last_unverified(unverified, lookback_days)
-    both = dev.join(flags, ["scan_id", "name_key"], "full_outer")
     prom = promotion.drop("pipeline_id")
     comm = commits.drop("pipeline_id")
-    enriched = both.join(prom, ["scan_id", "name_key"], "left").join(comm, ["scan_id", "name_key"], "left")
+    known = dev.join(prom, ["scan_id", "name_key"], "left").join(comm, ["scan_id", "name_key"], "left")
+    enriched = known.join(flags, ["scan_id", "name_key"], "full_outer")
 
     in_dev = F.coalesce(F.col("in_dev"), F.lit(False))
 
-    def dev_only(c: str) -> Column:
-        return F.when(in_dev, F.col(c))
-
     v1 = in_dev & F.coalesce(F.col("is_uncommitted"), F.lit(False))
-    last_promoted_at = dev_only("last_promoted_at")
-    last_commit_at = dev_only("last_commit_at")
+    last_promoted_at = F.col("last_promoted_at")
+    last_commit_at = F.col("last_commit_at")
     last_modified_at = _null_ts()
     v2 = v1 & last_promoted_at.isNotNull()
     v3 = F.coalesce(last_modified_at > last_commit_at, F.lit(False))
@@ -88,7 +86,7 @@ def assess(git_status: DataFrame, unverified: DataFrame, promotion: DataFrame, c
     out = enriched.select(
         F.coalesce(F.col("pipeline_id"), F.col("u.u_pipeline_id")).alias("pipeline_id"),
         "scan_id",
-        F.when(in_dev, F.col("item_id")).alias("item_id"),
+        "item_id",
         F.when(in_dev, F.col("item_display_name")).otherwise(F.col("u.u_display_name"))
         .alias("item_display_name"),
         F.when(in_dev, F.col("item_type")).otherwise(F.col("u.u_item_type")).alias("item_type"),
@@ -105,14 +103,14 @@ def assess(git_status: DataFrame, unverified: DataFrame, promotion: DataFrame, c
         _null_str().alias("last_modified_by"),
         last_modified_at.alias("last_modified_at"),
         last_promoted_at.alias("last_promoted_at"),
-        dev_only("promoted_to_stage").alias("promoted_to_stage"),
-        dev_only("promoted_from_stage").alias("promoted_from_stage"),
-        dev_only("promoted_by").alias("promoted_by"),
-        dev_only("operation_id").alias("operation_id"),
+        "promoted_to_stage",
+        "promoted_from_stage",
+        "promoted_by",
+        "operation_id",
         last_commit_at.alias("last_commit_at"),
-        dev_only("last_commit_by").alias("last_commit_by"),
-        dev_only("last_commit_msg").alias("last_commit_msg"),
-        dev_only("last_commit_id").alias("last_commit_id"),
+        "last_commit_by",
+        "last_commit_msg",
+        "last_commit_id",
         F.when(last_modified_at > last_commit_at, hours_between(last_commit_at, last_modified_at))
         .alias("drift_hours"),
         _null_ts().alias("v4_test_modified_at"),
@@ -122,9 +120,9 @@ def assess(git_status: DataFrame, unverified: DataFrame, promotion: DataFrame, c
         _null_str().alias("v4_prod_modified_by"),
         _null_ts().alias("v4_last_deployed_prod"),
         "v4_note",
-        dev_only("workspace_id").alias("workspace_id"),
-        dev_only("workspace_version").alias("workspace_version"),
-        dev_only("remote_version").alias("remote_version"),
+        "workspace_id",
+        "workspace_version",
+        "remote_version",
         F.coalesce(F.col("scan_timestamp"), F.col("u.u_scan_timestamp")).alias("scan_timestamp"),
     )
     return out

@@ -266,9 +266,11 @@ def deployment_steps(scans: DataFrame, operation_docs: DataFrame, detail_docs: D
     attached.  An operation without detail, plan or steps gives one shell row
     whose item fields are NULL.
     """
-    ops = within_lookback(scan_operations(scans, operation_docs), "created_at", lookback_days)
-    ops = resolve_actors(resolve_stages(ops, stages), users)
-    steps = (scan_documents(detail_docs.drop("pipeline_id"), scans, L.DETAIL_BODY)
+    kept = within_lookback(scan_operations(scans, operation_docs), "created_at", lookback_days)
+    ops = resolve_actors(resolve_stages(kept, stages), users)
+    recent = detail_docs.drop("pipeline_id").join(
+        kept.select("scan_id", "operation_id"), ["scan_id", "operation_id"], "left_semi")
+    steps = (scan_documents(recent, scans, L.DETAIL_BODY)
              .select("scan_id", F.col("operation_id").alias("detail_operation_id"),
                      F.posexplode(L.elements(F.col("doc.executionPlan.steps")))
                      .alias("step_position", "st")))
