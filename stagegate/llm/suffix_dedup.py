@@ -11,8 +11,14 @@ neighbouring ones that share their smallest hash over all short substrings.
 Equal suffixes have the same smallest hash.  Blocks whose whole content has
 occurred before are repeated throughout and need no more work.  What is left
 are the edges of repeated passages: first copies of different blocks with the
-same smallest hash.  Only their suffixes are merge-sorted by hash, and equal
-neighbours are verified byte by byte.
+same smallest hash.  Their suffixes are merge-sorted.  A comparison finds the
+common extension of two suffixes by binary search over the hashes, and then
+looks at one byte.  Neighbours that agree in ``length`` bytes are verified
+byte by byte.
+
+A short string that very many different passages share has more edges than one
+task should hold.  Their suffixes are compared by 128-bit digests in an
+aggregate instead, which combines copies before it shuffles them.
 
 A null text is empty.  Rows that repeat both a doc_id and its text count as one
 document and share its result.  A null doc_id comes first.
@@ -46,17 +52,22 @@ RANGE_SCHEMA = "doc_id bigint, version int, start bigint, stop bigint"
 
 
 @cache
-def _powers() -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse, modulo 2**64."""
-    size = PIECE + (BLOCK + 2) * LENGTH
-    return tuple(np.cumprod(np.append(np.uint64(1), np.full(size, b, np.uint64)), dtype=np.uint64)
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first 2**bits powers of the hash base and of its inverse, modulo 2**64."""
+    return tuple(np.cumprod(np.append(np.uint64(1), np.full((1 << bits) - 1, b, np.uint64)), dtype=np.uint64)
                  for b in (BASE, pow(BASE, -1, 1 << 64)))
 
 
+def prefix_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The polynomial hash of every prefix, and the factors that shift a difference of two to the start."""
+    up, down = _powers(len(data).bit_length())
+    terms = (data.astype(np.uint64) + np.uint64(1)) * up[:len(data)]
+    return np.concatenate(([np.uint64(0)], np.cumsum(terms, dtype=np.uint64))), down
+
+
 def substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
     """The polynomial hash of each substring of ``length`` bytes, with its bits mixed."""
-    up, down = _powers()
-    prefix = np.concatenate(([np.uint64(0)], np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)], dtype=np.uint64)))
+    prefix, down = prefix_hashes(data)
     hashes = (prefix[length:] - prefix[:-length]) * down[:len(data) - length + 1]
     hashes ^= hashes >> np.uint64(32)
     hashes *= np.uint64(0xD6E8FEB86659FD93)
@@ -107,19 +118,73 @@ def _blocks(texts: DataFrame, length: int) -> DataFrame:
     return texts.mapInArrow(run, BLOCK_SCHEMA)
 
 
+class SuffixOrder:
+    """Order of the suffixes that start at ``begin``, by their first ``length`` bytes."""
+
+    def __init__(self, data: np.ndarray, begin: np.ndarray, length: int):
+        self.data, self.begin, self.length = data, begin, length
+        self.prefix, self.down = prefix_hashes(data)
+
+    def common(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """How many bytes each pair of suffixes has in common, by binary search over prefix hashes."""
+        one, other = self.begin[one], self.begin[other]
+        shared, step = np.zeros(len(one), np.int64), 1 << (self.length.bit_length() - 1)
+        while step:
+            ahead = np.minimum(shared + step, self.length)
+            shared += step * ((self.prefix[one + ahead] - self.prefix[one]) * self.down[one]
+                              == (self.prefix[other + ahead] - self.prefix[other]) * self.down[other])
+            step //= 2
+        return np.minimum(shared, self.length)
+
+    def precedes(self, one: np.ndarray, other: np.ndarray, if_equal: np.ndarray) -> np.ndarray:
+        """Whether each suffix of ``one`` comes before its partner."""
+        shared = self.common(one, other)
+        at = np.minimum(shared, self.length - 1)
+        return np.where(shared == self.length, if_equal, self.data[self.begin[one] + at] < self.data[self.begin[other] + at])
+
+    def sort(self, mark: np.ndarray) -> np.ndarray:
+        """The suffix array of each mark, one after the other; equal suffixes keep their order.
+
+        The first eight bytes are sorted as numbers.  Suffixes that tie are
+        merge-sorted, all runs of a width at once: a suffix's new place follows
+        from the number of suffixes in the neighbouring run that precede it.
+        """
+        head = np.zeros(len(self.begin), np.uint64)
+        for i in range(min(8, self.length)):
+            head = head << np.uint64(8) | self.data[self.begin + i]
+        order = np.lexsort((head, mark))
+        new = (np.diff(head[order], prepend=head[order[:1]]) != 0) | (np.diff(mark[order], prepend=mark[order[:1]]) != 0)
+        ties = np.concatenate(([0], np.flatnonzero(new), [len(order)]))
+        first, end = (np.repeat(bound, np.diff(ties)) for bound in (ties[:-1], ties[1:]))
+        width = 1
+        while len(at := np.flatnonzero(end - first > width)):
+            run = (at - first[at]) // width
+            start = np.minimum(first[at] + (run ^ 1) * width, end[at])
+            low, high = start.copy(), np.minimum(start + width, end[at])
+            while len(some := np.flatnonzero(low < high)):
+                middle = (low[some] + high[some]) // 2
+                before = self.precedes(order[middle], order[at[some]], run[some] % 2 == 1)
+                low[some], high[some] = np.where(before, middle + 1, low[some]), np.where(before, high[some], middle)
+            merged = order.copy()
+            merged[at - (run % 2) * width + low - start] = order[at]
+            order, width = merged, width * 2
+        return order
+
+
 def repeated_suffixes(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     """Ranges of the edges' bytes whose ``length``-byte strings start earlier among them."""
     rows = rows.assign(known=rows["doc_id"].notna(), doc_id=rows["doc_id"].fillna(0).astype("int64"))
-    rows = rows.sort_values(["known", "doc_id", "version", "start"], kind="stable")
+    place = ["known", "doc_id", "version", "start"]
+    rows = rows.drop_duplicates(place).sort_values(place, kind="stable")
     data = [np.frombuffer(d, np.uint8) for d in rows["data"]]
-    counts = np.array([len(d) - length + 1 for d in data])
-    hashes = np.concatenate([substring_hashes(d, length) for d in data])
+    sizes = np.array([len(d) for d in data])
+    counts = sizes - length + 1
     owner = np.repeat(np.arange(len(data)), counts)
-    place = np.arange(len(hashes)) - np.repeat(np.cumsum(counts) - counts, counts)
-    order = np.argsort(hashes, kind="stable")  # a merge sort: equal strings stay in the order of their places
-    same = np.concatenate(([False], hashes[order][1:] == hashes[order][:-1]))
-    whole = np.concatenate(data)
-    begin = (np.cumsum([len(d) for d in data]) - [len(d) for d in data])[owner] + place
+    place = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+    whole, begin, mark = np.concatenate(data), (np.cumsum(sizes) - sizes)[owner] + place, rows["mark"].to_numpy()[owner]
+    suffixes = SuffixOrder(whole, begin, length)
+    order = suffixes.sort(mark)
+    same = np.concatenate(([False], suffixes.common(order[1:], order[:-1]) == length))
     for some in np.array_split(np.flatnonzero(same), len(order) // 100_000 + 1):
         one, other = begin[order[some]], begin[order[some - 1]]
         same[some] = (whole[one[:, None] + np.arange(length)] == whole[other[:, None] + np.arange(length)]).all(axis=1)
@@ -134,18 +199,11 @@ def repeated_suffixes(rows: pd.DataFrame, length: int) -> pd.DataFrame:
         "start": own["start"].to_numpy() + place[first], "stop": own["start"].to_numpy() + place[last] + length})
 
 
-def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
-    """doc_id, version and byte ranges to remove; ranges may overlap."""
-    by_mark, by_content = Window.partitionBy("mark"), Window.partitionBy("mark", "content", "n")
-    blocks = (_blocks(texts, length).repartition("mark")
-              .withColumn("copy", F.row_number().over(by_content.orderBy("doc_id", "version", "start")))
-              .withColumn("mixed", F.min(F.struct("content", "n")).over(by_mark) != F.max(F.struct("content", "n")).over(by_mark))
-              .where("copy > 1 or mixed"))
-    found = materialize(blocks.select("doc_id", "version", "start", "n", "mark", (F.col("copy") > 1).alias("later")),
-                        "suffix-blocks")
-    edges = found.where("not later").groupBy(F.col("doc_id").alias("_id"), F.col("version").alias("_version")).agg(
-        F.collect_list(F.struct("start", "n", "mark")).alias("blocks"))
-    held = texts.join(edges, texts["doc_id"].eqNullSafe(F.col("_id")) & (F.col("version") == F.col("_version"))).select(
+def _edges(texts: DataFrame, blocks: DataFrame, length: int) -> DataFrame:
+    """The blocks with their bytes."""
+    chosen = blocks.groupBy(F.col("doc_id").alias("_id"), F.col("version").alias("_version")).agg(
+        F.collect_set(F.struct("start", "n", "mark")).alias("blocks"))
+    held = texts.join(chosen, texts["doc_id"].eqNullSafe(F.col("_id")) & (F.col("version") == F.col("_version"))).select(
         "doc_id", "version", "text", "blocks")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,16 +217,51 @@ def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
                     "mark": pa.array([b["mark"] for b in blocks], pa.int64()),
                     "data": pa.array([data[b["start"]:b["start"] + b["n"] + length - 1] for b in blocks], pa.binary())})
 
-    groups = max(1, math.ceil(found.where("not later").count() / GROUP_BLOCKS))
-    edge_ranges = (held.mapInArrow(cut, EDGE_SCHEMA).groupBy(F.pmod("mark", F.lit(groups)).alias("group"))
-                   .applyInPandas(lambda rows: repeated_suffixes(rows, length), RANGE_SCHEMA))
-    return found.where("later").select("doc_id", "version", "start", (F.col("start") + F.col("n") + length - 1).alias("stop")).union(edge_ranges)
+    return held.mapInArrow(cut, EDGE_SCHEMA)
+
+
+def crowded_ranges(edges: DataFrame, length: int) -> DataFrame:
+    """What ``repeated_suffixes`` finds, for edges too many for one task."""
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, version, start, _, data in zip(*(column.to_pylist() for column in batch.columns)):
+                n = len(data) - length + 1
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": pa.array([doc_id] * n, pa.int64()), "version": pa.array([version] * n, pa.int32()),
+                    "start": pa.array(range(start, start + n), pa.int64()),
+                    "digest": pa.array([xxhash.xxh3_128_digest(data[i:i + length]) for i in range(n)], pa.binary())})
+
+    suffixes = materialize(edges.mapInArrow(digests, "doc_id bigint, version int, start bigint, digest binary"), "suffix-digests")
+    place = F.struct("doc_id", "version", "start")
+    first = suffixes.groupBy("digest").agg(F.min(place).alias("first"))
+    return (suffixes.join(first, "digest").where(~place.eqNullSafe(F.col("first")))
+            .select("doc_id", "version", "start", (F.col("start") + length).alias("stop")))
+
+
+def repeated_ranges(texts: DataFrame, length: int, group_blocks: int = GROUP_BLOCKS) -> DataFrame:
+    """doc_id, version and byte ranges to remove; ranges may overlap.
+
+    A task sorts the edges of about ``group_blocks`` blocks.
+    """
+    by_mark, by_content = Window.partitionBy("mark"), Window.partitionBy("mark", "content", "n")
+    blocks = (_blocks(texts, length).repartition("mark")
+              .withColumn("later", F.rank().over(by_content.orderBy("doc_id", "version", "start")) > 1)
+              .withColumn("mixed", F.min(F.struct("content", "n")).over(by_mark) != F.max(F.struct("content", "n")).over(by_mark))
+              .withColumn("crowded", F.count_if(~F.col("later")).over(by_mark) > group_blocks)
+              .where("later or mixed"))
+    found = materialize(blocks.select("doc_id", "version", "start", "n", "mark", "later", "crowded"), "suffix-blocks")
+    ranges = found.where("later").select("doc_id", "version", "start", (F.col("start") + F.col("n") + length - 1).alias("stop"))
+    edges, crowded = found.where("not later and not crowded"), found.where("not later and crowded")
+    groups = max(1, math.ceil(edges.count() / group_blocks))
+    ranges = ranges.union(_edges(texts, edges, length).groupBy(F.pmod("mark", F.lit(groups)).alias("group"))
+                          .applyInPandas(lambda rows: repeated_suffixes(rows, length), RANGE_SCHEMA))
+    return ranges if crowded.isEmpty() else ranges.union(crowded_ranges(_edges(texts, crowded, length), length))
 
 
-def remove_repeated_strings(documents: DataFrame, length: int = LENGTH) -> DataFrame:
+def remove_repeated_strings(documents: DataFrame, length: int = LENGTH, group_blocks: int = GROUP_BLOCKS) -> DataFrame:
     """One row per document: doc_id, n_bytes, n_removed, n_spans, kept_sha256 and the removed spans."""
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.hash("text").alias("version"), "text")
-    ranges = (repeated_ranges(texts, length).groupBy(F.col("doc_id").alias("_id"), F.col("version").alias("_version"))
+    ranges = (repeated_ranges(texts, length, group_blocks).groupBy(F.col("doc_id").alias("_id"), F.col("version").alias("_version"))
               .agg(F.collect_list(F.struct("start", "stop")).alias("ranges")))
     ranges = materialize(ranges, "suffix-ranges")
     joined = texts.join(ranges, texts["doc_id"].eqNullSafe(F.col("_id")) & (F.col("version") == F.col("_version")), "left")

@@ -3,6 +3,9 @@
 import hashlib
 import random
 
+import numpy as np
+import pytest
+
 from stagegate.llm import suffix_dedup
 
 
@@ -22,7 +25,21 @@ def brute(rows, length):
     return result
 
 
-def test_strings_equal_brute_force(spark):
+def test_suffixes_in_order():
+    """Merge-sorted suffixes against Python's own sort, with many long ties."""
+    rng = np.random.default_rng(2)
+    data = np.concatenate([rng.integers(97, 99, 400), np.full(150, 97), np.tile([97, 98, 99], 80)]).astype(np.uint8)
+    begin = rng.permutation(len(data) - 40)
+    mark = begin % 3
+    expected = sorted(range(len(begin)), key=lambda i: (mark[i], data[begin[i]:begin[i] + 40].tobytes(), i))
+    suffixes = suffix_dedup.SuffixOrder(data, begin, 40)
+    assert suffixes.sort(mark).tolist() == expected
+    assert suffixes.common(np.array([3]), np.array([3])).tolist() == [40]
+
+
+@pytest.mark.parametrize("group_blocks", [suffix_dedup.GROUP_BLOCKS, 3])
+def test_strings_equal_brute_force(spark, group_blocks):
+    """Three blocks a task make most short strings too frequent for one task."""
     rng = random.Random(6)
     words = ["the", "of", "été", "re", "in", "that", "größe", "a"]
 
@@ -37,7 +54,7 @@ def test_strings_equal_brute_force(spark):
         texts.append(text(rng.randint(0, 50)) + rng.choice(shared) + text(rng.randint(0, 50)))
     rng.shuffle(texts)
     rows = [(i, t, "clash") for i, t in enumerate(texts)]
-    got = suffix_dedup.remove_repeated_strings(spark.createDataFrame(rows, "doc_id bigint, text string, start string")).collect()
+    got = suffix_dedup.remove_repeated_strings(spark.createDataFrame(rows, "doc_id bigint, text string, start string"), group_blocks=group_blocks).collect()
     assert len(got) == len(rows)
     assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) for r in got} == brute(rows, 100)
 
@@ -55,3 +72,10 @@ def test_long_texts_in_pieces_and_odd_tables(spark, monkeypatch):
     got = suffix_dedup.remove_repeated_strings(frame).collect()
     assert {r["doc_id"]: r["n_removed"] for r in got} == {None: 0, 1: 110}
     assert suffix_dedup.remove_repeated_strings(frame.limit(0)).count() == 0
+
+
+def test_repeated_rows_count_once(spark):
+    text = random.Random(3).randbytes(200).hex()
+    rows = [(1, text), (1, text), (2, text[:150] + "?" + text[150:]), (2, text[:150] + "?" + text[150:])]
+    got = suffix_dedup.remove_repeated_strings(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r["doc_id"], r["n_removed"]) for r in got) == [(1, 0), (1, 0), (2, 400), (2, 400)]
