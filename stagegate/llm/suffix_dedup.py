@@ -47,7 +47,7 @@ BLOCK = 256
 GROUP_BLOCKS = 20_000
 BASE = 0x9E3779B97F4A7C15 | 1
 BLOCK_SCHEMA = "doc_id bigint, version int, start bigint, n int, mark bigint, content bigint"
-EDGE_SCHEMA = "doc_id bigint, version int, start bigint, mark bigint, data binary"
+EDGE_SCHEMA = "doc_id bigint, version int, start bigint, mark bigint, crowded boolean, data binary"
 RANGE_SCHEMA = "doc_id bigint, version int, start bigint, stop bigint"
 
 
@@ -124,17 +124,23 @@ class SuffixOrder:
     def __init__(self, data: np.ndarray, begin: np.ndarray, length: int):
         self.data, self.begin, self.length = data, begin, length
         self.prefix, self.down = prefix_hashes(data)
+        self.whole = self.hashes(begin, length)
+
+    def hashes(self, begin: np.ndarray, length: np.ndarray | int) -> np.ndarray:
+        return (self.prefix[begin + length] - self.prefix[begin]) * self.down[begin]
 
     def common(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
         """How many bytes each pair of suffixes has in common, by binary search over prefix hashes."""
-        one, other = self.begin[one], self.begin[other]
-        shared, step = np.zeros(len(one), np.int64), 1 << (self.length.bit_length() - 1)
+        found = np.full(len(one), self.length)
+        differ = np.flatnonzero(self.whole[one] != self.whole[other])
+        one, other = self.begin[one[differ]], self.begin[other[differ]]
+        shared, step = np.zeros(len(differ), np.int64), 1 << (self.length.bit_length() - 1)
         while step:
             ahead = np.minimum(shared + step, self.length)
-            shared += step * ((self.prefix[one + ahead] - self.prefix[one]) * self.down[one]
-                              == (self.prefix[other + ahead] - self.prefix[other]) * self.down[other])
+            shared += step * (self.hashes(one, ahead) == self.hashes(other, ahead))
             step //= 2
-        return np.minimum(shared, self.length)
+        found[differ] = shared
+        return found
 
     def precedes(self, one: np.ndarray, other: np.ndarray, if_equal: np.ndarray) -> np.ndarray:
         """Whether each suffix of ``one`` comes before its partner."""
@@ -184,7 +190,7 @@ def repeated_suffixes(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     whole, begin, mark = np.concatenate(data), (np.cumsum(sizes) - sizes)[owner] + place, rows["mark"].to_numpy()[owner]
     suffixes = SuffixOrder(whole, begin, length)
     order = suffixes.sort(mark)
-    same = np.concatenate(([False], suffixes.common(order[1:], order[:-1]) == length))
+    same = np.concatenate(([False], suffixes.whole[order[1:]] == suffixes.whole[order[:-1]]))
     for some in np.array_split(np.flatnonzero(same), len(order) // 100_000 + 1):
         one, other = begin[order[some]], begin[order[some - 1]]
         same[some] = (whole[one[:, None] + np.arange(length)] == whole[other[:, None] + np.arange(length)]).all(axis=1)
@@ -202,7 +208,7 @@ def repeated_suffixes(rows: pd.DataFrame, length: int) -> pd.DataFrame:
 def _edges(texts: DataFrame, blocks: DataFrame, length: int) -> DataFrame:
     """The blocks with their bytes."""
     chosen = blocks.groupBy(F.col("doc_id").alias("_id"), F.col("version").alias("_version")).agg(
-        F.collect_set(F.struct("start", "n", "mark")).alias("blocks"))
+        F.collect_set(F.struct("start", "n", "mark", "crowded")).alias("blocks"))
     held = texts.join(chosen, texts["doc_id"].eqNullSafe(F.col("_id")) & (F.col("version") == F.col("_version"))).select(
         "doc_id", "version", "text", "blocks")
 
@@ -215,6 +221,7 @@ def _edges(texts: DataFrame, blocks: DataFrame, length: int) -> DataFrame:
                     "version": pa.array([version.as_py()] * len(blocks), pa.int32()),
                     "start": pa.array([b["start"] for b in blocks], pa.int64()),
                     "mark": pa.array([b["mark"] for b in blocks], pa.int64()),
+                    "crowded": pa.array([b["crowded"] for b in blocks], pa.bool_()),
                     "data": pa.array([data[b["start"]:b["start"] + b["n"] + length - 1] for b in blocks], pa.binary())})
 
     return held.mapInArrow(cut, EDGE_SCHEMA)
@@ -223,15 +230,17 @@ def _edges(texts: DataFrame, blocks: DataFrame, length: int) -> DataFrame:
 def crowded_ranges(edges: DataFrame, length: int) -> DataFrame:
     """What ``repeated_suffixes`` finds, for edges too many for one task."""
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc_id, version, start, _, data in zip(*(column.to_pylist() for column in batch.columns)):
-                n = len(data) - length + 1
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": pa.array([doc_id] * n, pa.int64()), "version": pa.array([version] * n, pa.int32()),
-                    "start": pa.array(range(start, start + n), pa.int64()),
-                    "digest": pa.array([xxhash.xxh3_128_digest(data[i:i + length]) for i in range(n)], pa.binary())})
-
-    suffixes = materialize(edges.mapInArrow(digests, "doc_id bigint, version int, start bigint, digest binary"), "suffix-digests")
+        for whole in batches:
+            for at in range(0, whole.num_rows, 500):
+                rows = [(doc_id, version, start + i, xxhash.xxh3_128_digest(data[i:i + length]))
+                        for doc_id, version, start, data in zip(*(c.to_pylist() for c in whole.slice(at, 500).columns))
+                        for i in range(len(data) - length + 1)]
+                kinds = (pa.int64(), pa.int32(), pa.int64(), pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
+                                                 names=["doc_id", "version", "start", "digest"])
+
+    suffixes = materialize(edges.select("doc_id", "version", "start", "data").mapInArrow(
+        digests, "doc_id bigint, version int, start bigint, digest binary"), "suffix-digests")
     place = F.struct("doc_id", "version", "start")
     first = suffixes.groupBy("digest").agg(F.min(place).alias("first"))
     return (suffixes.join(first, "digest").where(~place.eqNullSafe(F.col("first")))
@@ -251,11 +260,13 @@ def repeated_ranges(texts: DataFrame, length: int, group_blocks: int = GROUP_BLO
               .where("later or mixed"))
     found = materialize(blocks.select("doc_id", "version", "start", "n", "mark", "later", "crowded"), "suffix-blocks")
     ranges = found.where("later").select("doc_id", "version", "start", (F.col("start") + F.col("n") + length - 1).alias("stop"))
-    edges, crowded = found.where("not later and not crowded"), found.where("not later and crowded")
-    groups = max(1, math.ceil(edges.count() / group_blocks))
-    ranges = ranges.union(_edges(texts, edges, length).groupBy(F.pmod("mark", F.lit(groups)).alias("group"))
-                          .applyInPandas(lambda rows: repeated_suffixes(rows, length), RANGE_SCHEMA))
-    return ranges if crowded.isEmpty() else ranges.union(crowded_ranges(_edges(texts, crowded, length), length))
+    first = found.where("not later")
+    groups, edges = max(1, math.ceil(first.count() / group_blocks)), _edges(texts, first, length)
+    if not first.where("crowded").isEmpty():  # the edges are used twice
+        edges = materialize(edges, "suffix-edges")
+        ranges = ranges.union(crowded_ranges(edges.where("crowded"), length))
+    return ranges.union(edges.where("not crowded").groupBy(F.pmod("mark", F.lit(groups)).alias("group"))
+                        .applyInPandas(lambda rows: repeated_suffixes(rows, length), RANGE_SCHEMA))
 
 
 def remove_repeated_strings(documents: DataFrame, length: int = LENGTH, group_blocks: int = GROUP_BLOCKS) -> DataFrame:
