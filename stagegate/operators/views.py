@@ -155,27 +155,21 @@ def deployments_with_status(deployments: DataFrame, assessment: DataFrame) -> Da
     """Every deployment step with the current severity and sync state of its item.
 
     Names match on lower(trim(name)) with spaces trimmed only.  Rows with a
-    NULL name can never match, so they bypass the join instead of all
-    hashing to one partition; every other row joins on (pipeline, name).
+    NULL name never match; their operation id stands in for the name, so that
+    they spread over the join's partitions.
     """
     cols = ["pipeline_id", "operation_id", "item_display_name", "item_type", "source_stage",
             "target_stage", "operation_status", "item_deploy_status", "triggered_by", "completed_at"]
-    steps = deployments.select(*cols, "scan_id")
+    name = space_trimmed_lower(F.col("item_display_name"))
+    steps = deployments.select(*cols, "scan_id", F.col("item_display_name").isNotNull().alias("is_named"),
+                               F.coalesce(name, "operation_id").alias("match_name"))
     current = assessment.select(
-        "scan_id", space_trimmed_lower(F.col("item_display_name")).alias("match_name"),
+        "scan_id", name.alias("match_name"), name.isNotNull().alias("is_named"),
         F.col("severity").alias("current_severity"), F.col("git_sync_state").alias("current_sync_state"),
-        F.col("v2_promoted_while_dirty").alias("matched_v2")).where(F.col("match_name").isNotNull())
-    named = steps.where(F.col("item_display_name").isNotNull()).withColumn(
-        "match_name", space_trimmed_lower(F.col("item_display_name")))
-    matched = named.join(current, ["scan_id", "match_name"], "left")
-    unnamed = (steps.where(F.col("item_display_name").isNull())
-               .withColumn("current_severity", F.lit(None).cast("string"))
-               .withColumn("current_sync_state", F.lit(None).cast("string"))
-               .withColumn("matched_v2", F.lit(None).cast("boolean")))
-    both = matched.select(*cols, "current_severity", "current_sync_state", "matched_v2").unionByName(
-        unnamed.select(*cols, "current_severity", "current_sync_state", "matched_v2"))
-    return both.select(*cols, "current_severity", "current_sync_state",
-                       yes_no(F.coalesce(F.col("matched_v2"), F.lit(False))).alias("promoted_while_dirty"))
+        F.col("v2_promoted_while_dirty").alias("matched_v2")).where("is_named")
+    return steps.join(current, ["scan_id", "is_named", "match_name"], "left").select(
+        *cols, "current_severity", "current_sync_state",
+        yes_no(F.coalesce(F.col("matched_v2"), F.lit(False))).alias("promoted_while_dirty"))
 
 
 def item_type_breakdown(assessment: DataFrame) -> DataFrame:

@@ -5,24 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stagegate.functions.names import name_key
 from stagegate.functions.rules import count_where, severity_from_rank, severity_rank
 from stagegate.operators import scans as S
 from stagegate.plans.frames import ScanFrames
-from stagegate.session import materialize, run_folder
+from stagegate.session import materialize, run_folder, temporary_tables
 from stagegate.sinks.snapshots import SnapshotStore
 from stagegate.sources.landed import LandedTables
 
 
-def write_history(frames: ScanFrames, history: str) -> SnapshotStore:
-    """Append the chain's assessments to the history store at ``history``.
+def scan_history(spark: SparkSession, data_dir: str, history: str | None = None,
+                 reassess: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Every complete scan, and the assessment rows of all of them.
 
-    Each run is one folder; re-running a scan publishes a newer run for it,
-    and history readers take each scan's newest run, so rows are replaced,
-    never duplicated.
+    The history store at ``history`` keeps each scan's assessment, so only
+    scans that it does not hold yet are assessed.  With ``reassess`` all are;
+    readers take each scan's newest run, so its rows are replaced, never
+    duplicated.
     """
-    store = SnapshotStore(frames.scans.sparkSession, history)
-    store.write_scans(frames.scans, {"assessment": materialize(frames.assessment, "history-assessment")})
-    return store
+    frames = ScanFrames.every_complete(spark, data_dir)
+    store = SnapshotStore(spark, history or run_folder(spark, "history"))
+    with temporary_tables(spark):
+        due = frames.scans if reassess else frames.scans.join(store.publish_log().select("scan_id"), "scan_id", "left_anti")
+        due = materialize(due, "scans-to-assess")
+        if not due.isEmpty():
+            assessed = materialize(ScanFrames(frames.landed, due).assessment, "history-assessment")
+            store.write_scans(due, {"assessment": assessed})
+    rows = store.read_history("assessment").join(frames.scans.select("scan_id"), "scan_id", "left_semi")
+    return frames.scans, rows.withColumn("name_key", name_key(F.col("item_display_name")))
 
 
 def trend_counts(scans: DataFrame, history: DataFrame) -> DataFrame:
@@ -41,17 +51,13 @@ def trend_counts(scans: DataFrame, history: DataFrame) -> DataFrame:
                     *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
 
 
-def compliance_trend(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
+def compliance_trend(spark: SparkSession, data_dir: str, history: str | None = None,
+                     reassess: bool = False) -> DataFrame:
     """Assess every complete scan from its own documents and trend its severity counts.
 
-    Each scan's assessment is kept in a history table partitioned by
-    pipeline and scan; the trend is read back from that table.
+    Assessments are kept in ``history`` (see ``scan_history``); the trend is read from there.
     """
-    history = history or run_folder(spark, "history")
-    frames = ScanFrames.every_complete(spark, data_dir)
-    store = write_history(frames, history)
-    stored = store.read_history("assessment").join(frames.scans.select("scan_id"), "scan_id", "left_semi")
-    return trend_counts(frames.scans, stored)
+    return trend_counts(*scan_history(spark, data_dir, history, reassess))
 
 
 def violation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +86,7 @@ def violation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
                           change.alias("change"))
 
 
-def item_severity_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_severity_history(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
     """Each item's worst severity in every complete scan of its pipeline.
 
     One row per (pipeline, scan, name key) present in that scan's
@@ -88,26 +94,26 @@ def item_severity_history(spark: SparkSession, data_dir: str) -> DataFrame:
     rows and whether any of them violates -- the series behind per-item
     trend charts and "violating since" questions.
     """
-    frames = ScanFrames.every_complete(spark, data_dir)
-    per_key = (frames.assessment.groupBy("pipeline_id", "scan_id", "name_key")
+    scans, rows = scan_history(spark, data_dir, history)
+    per_key = (rows.groupBy("pipeline_id", "scan_id", "name_key")
                .agg(F.max(severity_rank(F.col("severity"))).alias("r"),
                     F.bool_or("is_violation").alias("is_violation"),
                     F.count(F.lit(1)).alias("rows")))
-    return (per_key.join(frames.scans.select("scan_id", "as_of"), "scan_id")
+    return (per_key.join(scans.select("scan_id", "as_of"), "scan_id")
             .select("pipeline_id", "scan_id", "as_of", "name_key", severity_from_rank(F.col("r")).alias("severity"),
                     "is_violation", F.col("rows").cast("bigint")))
 
 
-def violation_age(spark: SparkSession, data_dir: str) -> DataFrame:
+def violation_age(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
     """Since which scan, and over how many, each currently violating item has violated without a break.
 
     Complete scans of a pipeline are numbered from the latest back.  An item's
     violating scans belong to its present run as long as their numbers have no gap.
     """
-    frames = ScanFrames.every_complete(spark, data_dir)
+    scans, rows = scan_history(spark, data_dir, history)
     latest_first = Window.partitionBy("pipeline_id").orderBy(F.desc("as_of"), F.desc("scan_id"))
-    numbered = frames.scans.select("scan_id", "as_of", F.row_number().over(latest_first).alias("age"))
-    violating = (frames.assessment.groupBy("pipeline_id", "scan_id", "name_key")
+    numbered = scans.select("scan_id", "as_of", F.row_number().over(latest_first).alias("age"))
+    violating = (rows.groupBy("pipeline_id", "scan_id", "name_key")
                  .agg(F.max(severity_rank(F.col("severity"))).alias("r"), F.bool_or("is_violation").alias("violates"))
                  .where("violates").join(numbered, "scan_id"))
     by_item = Window.partitionBy("pipeline_id", "name_key").orderBy("age")

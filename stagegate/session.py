@@ -5,6 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,6 +64,28 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/stagegate/{purpose}-{uuid.uuid4().hex}"
 
 
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``materialize`` writes inside the block when it ends.
+
+    For steps that store their results elsewhere, such as a stream's batches.
+    A step that fails starts anew and does not need its tables either.
+    """
+    written: list[str] = []
+    token = _temporary.set(written)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for folder in written:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(conf).delete(path, True)
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once as a Parquet table under the shared root and read it back.
 
@@ -70,5 +95,7 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = run_folder(spark, purpose)
+    if (written := _temporary.get()) is not None:
+        written.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)

@@ -23,7 +23,7 @@ from stagegate.functions.rules import count_where
 from stagegate.operators import scans as S
 from stagegate.plans.frames import ScanFrames
 from stagegate.plans.publish import publish_scans
-from stagegate.session import checkpoint_root, materialize, run_folder
+from stagegate.session import checkpoint_root, materialize, run_folder, temporary_tables
 from stagegate.sinks.snapshots import SnapshotStore
 from stagegate.sources.landed import SCAN_RUNS_DDL, LandedTables
 
@@ -46,12 +46,13 @@ def make_batch_handler(landing: str, store: SnapshotStore, lookback_days: int =
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         newest = S.latest_complete_scans(batch).drop("scans")
-        # Freeze the choice before publishing: the publish log changes below.
-        scans = materialize(newer_than_published(newest, store), "arrival-scans")
-        if scans.isEmpty():
-            return
-        frames = ScanFrames(LandedTables.read(store.spark, landing), scans, lookback_days)
-        publish_scans(frames, store, skip_empty=False, summaries=f"{store.root}/_summaries")
+        with temporary_tables(store.spark):
+            # Freeze the choice before publishing: the publish log changes below.
+            scans = materialize(newer_than_published(newest, store), "arrival-scans")
+            if scans.isEmpty():
+                return
+            frames = ScanFrames(LandedTables.read(store.spark, landing), scans, lookback_days)
+            publish_scans(frames, store, skip_empty=False, summaries=f"{store.root}/_summaries")
     return handle
 
 

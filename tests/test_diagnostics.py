@@ -13,6 +13,7 @@ from stagegate.operators.scans import complete_scans
 from stagegate.plans import dashboard, diagnostics, publish, scan, trend
 from stagegate.plans.frames import ScanFrames
 from stagegate.plans.reference_sql import name_key_sql
+from stagegate.sinks.snapshots import SnapshotStore
 from stagegate.sources.landed import DOC_TABLES, LandedTables
 
 
@@ -87,9 +88,12 @@ def test_trend_equals_one_scan_at_a_time(spark, small_dir, scratch):
         a = ScanFrames(landed, single).assessment
         assert got[s["scan_id"]]["assessment_rows"] == a.count()
         assert got[s["scan_id"]]["violations"] == a.where("is_violation").count()
-    # Re-running replaces history instead of duplicating it.
-    again = {r["scan_id"]: r["assessment_rows"] for r in trend.compliance_trend(spark, small_dir, history=scratch).collect()}
-    assert again == {k: v["assessment_rows"] for k, v in got.items()}
+    # Scans in the history are not assessed again unless asked for; then their rows are replaced.
+    for reassess, runs in ((False, 1), (True, 2)):
+        again = trend.compliance_trend(spark, small_dir, history=scratch, reassess=reassess)
+        assert {r["scan_id"]: r for r in again.collect()} == got
+        log = SnapshotStore(spark, scratch).publish_log()
+        assert log.count() == runs * len(got) and log.select("run").distinct().count() == runs
 
 
 def test_violation_changes_against_two_assessments(spark, data_root):
