@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagegate.llm import decontamination, line_dedup, quality_classifier, simhash_dedup, source_mixing
-from stagegate.session import materialize
+from stagegate.session import run_folder, temporary_tables
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -55,5 +55,8 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents table."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, data_dir), name.replace(" ", "-"))
+        kept = run_folder(spark, name.replace(" ", "-"))
+        with temporary_tables(spark):
+            stage(spark, docs, data_dir).write.parquet(kept)
+        docs = spark.read.parquet(kept)
     return docs
