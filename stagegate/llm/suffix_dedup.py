@@ -11,7 +11,8 @@ neighbouring ones that share their smallest hash over all short substrings.
 Equal suffixes have the same smallest hash.  Blocks whose whole content has
 occurred before are repeated throughout and need no more work.  What is left
 are the edges of repeated passages: first copies of different blocks with the
-same smallest hash.  Their suffixes are merge-sorted.  A comparison finds the
+same smallest hash, and of blocks that may repeat a string within themselves,
+as periodic text does.  Their suffixes are merge-sorted.  A comparison finds the
 common extension of two suffixes by binary search over the hashes, and then
 looks at one byte.  Neighbours that agree in ``length`` bytes are verified
 byte by byte.
@@ -46,7 +47,7 @@ PIECE = 1 << 20
 BLOCK = 256
 GROUP_BLOCKS = 20_000
 BASE = 0x9E3779B97F4A7C15 | 1
-BLOCK_SCHEMA = "doc_id bigint, version int, start bigint, n int, mark bigint, content bigint"
+BLOCK_SCHEMA = "doc_id bigint, version int, start bigint, n int, mark bigint, content bigint, periodic boolean"
 EDGE_SCHEMA = "doc_id bigint, version int, start bigint, mark bigint, crowded boolean, data binary"
 RANGE_SCHEMA = "doc_id bigint, version int, start bigint, stop bigint"
 
@@ -83,6 +84,16 @@ def _least_ahead(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def may_repeat(block: bytes, length: int) -> bool:
+    """Whether two of the strings that start in a block can be equal.
+
+    All of them share the bytes from the last start to the end of the first
+    string; two equal ones hold these bytes a second time, further on.
+    """
+    starts = len(block) - length + 1
+    return block.find(block[starts - 1:length], starts) >= 0
+
+
 def blocks_of(data: bytes, length: int) -> Iterator[tuple[int, int, int, int]]:
     """(first start, number of starts, smallest hash, content hash) of a text's blocks of suffixes."""
     short = min(SHORT, length)
@@ -104,14 +115,15 @@ def _bytes(text: str | None) -> bytes:
 
 def _blocks(texts: DataFrame, length: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.int64())
+        kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.bool_())
         names = [c.split()[0] for c in BLOCK_SCHEMA.split(", ")]
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
-                rows = [(doc_id, version, *block)
+                rows = [(doc_id, version, start, n, mark, content, may_repeat(data[start:start + n + length - 1], length))
                         for doc_id, version, text in zip(*(batch.column(i).to_pylist() for i in range(3)))
-                        for block in blocks_of(_bytes(text), length)]
+                        for data in [_bytes(text)]
+                        for start, n, mark, content in blocks_of(data, length)]
                 columns = zip(*rows) if rows else [[]] * len(kinds)
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
 
@@ -257,7 +269,7 @@ def repeated_ranges(texts: DataFrame, length: int, group_blocks: int = GROUP_BLO
               .withColumn("later", F.rank().over(by_content.orderBy("doc_id", "version", "start")) > 1)
               .withColumn("mixed", F.min(F.struct("content", "n")).over(by_mark) != F.max(F.struct("content", "n")).over(by_mark))
               .withColumn("crowded", F.count_if(~F.col("later")).over(by_mark) > group_blocks)
-              .where("later or mixed"))
+              .where("later or mixed or periodic"))
     found = materialize(blocks.select("doc_id", "version", "start", "n", "mark", "later", "crowded"), "suffix-blocks")
     ranges = found.where("later").select("doc_id", "version", "start", (F.col("start") + F.col("n") + length - 1).alias("stop"))
     first = found.where("not later")

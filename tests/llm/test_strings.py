@@ -59,6 +59,18 @@ def test_strings_equal_brute_force(spark, group_blocks):
     assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) for r in got} == brute(rows, 100)
 
 
+def test_texts_that_repeat_only_themselves(spark):
+    """Periodic runs that no other text shares; copies of a string may overlap."""
+    rng = random.Random(9)
+    texts = ["a" * 300, "b" * 101, "c" * 611, "only" * 27, rng.randbytes(200).hex() + " ateson" * 20 + rng.randbytes(200).hex()]
+    texts += [rng.randbytes(60).hex() + (rng.randbytes(period).hex() * 300)[:size] + rng.randbytes(60).hex()
+              for period in (1, 5, 17, 34, 40) for size in (110, 160, 230, 290, 400)]
+    rows = [(i, t, "") for i, t in enumerate(texts)]
+    got = suffix_dedup.remove_repeated_strings(spark.createDataFrame(rows, "doc_id bigint, text string, start string")).collect()
+    assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) for r in got} == brute(rows, 100)
+    assert {r["doc_id"]: r["n_removed"] for r in got}[0] == 299
+
+
 def test_long_texts_in_pieces_and_odd_tables(spark, monkeypatch):
     data = random.Random(1).randbytes(5000).hex().encode()
     whole = list(suffix_dedup.blocks_of(data, 100))
