@@ -1,11 +1,12 @@
 """Removal of repeated passages by sliding spans of consecutive sentences.
 
-From every sentence of every text, a span runs on until it has ``span``
-sentences and ``few_words`` words, or ``many_words`` words, which a long
-sentence may have alone.  Spans are hashed to 128 bits and matched over all
-documents.  The first copy of a span stays (smallest doc_id, then first place);
-sentences that any later copy covers are removed.  As spans start at every
-sentence, a repeated passage is found whatever surrounds it.
+A span counts when it has ``span`` sentences and ``few_words`` words, or
+``many_words`` words, which a long sentence may have alone.  The shortest such
+spans from every sentence on, and up to every sentence, are hashed to 128 bits
+and matched over all documents.  The first copy of a span stays (smallest doc_id, then first place);
+sentences that any later copy covers are removed.  Together these
+spans cover every longer one, so a repeated passage is found from its first
+sentence to its last, whatever surrounds it.
 
 Sentences end at ``.``, ``!`` or ``?`` before white space, and at line ends;
 what stays keeps its exact text.  Null and empty texts have no sentences and
@@ -33,24 +34,27 @@ SPAN_SCHEMA = "doc_id bigint, version bigint, start int, length int, high bigint
 
 
 def spans_of(text: str, span: int, few_words: int, many_words: int) -> Iterator[tuple[int, int, bytes]]:
-    """(first sentence, number of sentences, digest) of every span of a text."""
+    """(first sentence, number of sentences, digest) of the shortest spans from and up to every sentence."""
     sentences = BREAK.split(text)[::2]
     words = [len(s.split()) for s in sentences]
-    end, held = 0, 0
+    ends, end, held = [], 0, 0
     for start in range(len(sentences)):
         while end < len(sentences) and not (held >= many_words or (end - start >= span and held >= few_words)):
             held += words[end]
             end += 1
         if not (held >= many_words or (end - start >= span and held >= few_words)):
-            return
-        if words[start]:
-            joined = "\n".join(sentences[start:end]).encode("utf-8", "surrogatepass")
-            yield start, end - start, xxhash.xxh3_128_digest(joined)
+            break
+        ends.append(end)
         held -= words[start]
+    # up to an end before the next start's span is complete, the shortest span begins here
+    for start, (end, following) in enumerate(zip(ends, [*ends[1:], len(sentences) + 1])):
+        for stop in range(end, max(end + 1, following)) if words[start] else ():
+            joined = "\n".join(sentences[start:stop]).encode("utf-8", "surrogatepass")
+            yield start, stop - start, xxhash.xxh3_128_digest(joined)
 
 
 def sentence_spans(documents: DataFrame, span: int, few_words: int, many_words: int) -> DataFrame:
-    """All spans of all documents."""
+    """The spans of all documents."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, digests = [], []

@@ -58,19 +58,20 @@ def test_lines_of_odd_tables(spark):
 
 
 def brute_passages(rows, span=2, few=10, many=25):
+    """Texts without sentences of any run, however long, that was seen earlier."""
     seen, result = set(), {}
     for doc_id, text, *_ in rows:
         pieces = sentence_dedup.BREAK.split(text or "")
         sentences, drop = pieces[::2], set()
         for at in range(len(sentences)):
+            words, run, repeated = 0, 0, at
             for end in range(at + 1, len(sentences) + 1):
-                words = sum(len(s.split()) for s in sentences[at:end])
-                if words >= many or (end - at >= span and words >= few):
-                    if sentences[at].split():
-                        key = tuple(sentences[at:end])
-                        drop |= set(range(at, end)) if key in seen else set()
-                        seen.add(key)
-                    break
+                words += len(sentences[end - 1].split())
+                run = hash((run, sentences[end - 1]))
+                if sentences[at].split() and (words >= many or (end - at >= span and words >= few)):
+                    repeated = end if run in seen else repeated
+                    seen.add(run)
+            drop |= set(range(at, repeated))
         result[doc_id] = text if not text else "".join(p for i, p in enumerate(pieces) if i // 2 not in drop)
     return result
 
@@ -94,3 +95,13 @@ def test_passages_equal_brute_force(spark):
     assert {r["doc_id"]: r["text"] for r in got} == brute_passages(rows)
     assert sum(r["n_removed"] for r in got) > 150
     assert sentence_dedup.remove_repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_short_last_sentence_after_a_long_one(spark):
+    """The last sentence goes too, before other text and at the end of a document."""
+    long, short = " ".join(f"w{i}" for i in range(30)) + ".", " ".join(f"s{i}" for i in range(22)) + "."
+    after = " ".join(f"n{i}" for i in range(12)) + "."
+    rows = [(1, f"{long} {short} Yes. No.", "", ""), (2, f"{long} {short} {after}", "", ""), (3, f"{long} {short}", "", ""),
+            (4, f"{long} {short} Yes. No.", "", ""), (5, f"{short} {after}", "", "")]
+    got = sentence_dedup.remove_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == {1: rows[0][1], 2: after, 3: "", 4: "", 5: ""}
