@@ -9,8 +9,9 @@ too.  Both are calibrated on labelled documents held back from the training,
 and the calibrated views are added up to score every document.
 
 Only the fit uses samples, of at most ``labelled`` and ``pool`` documents,
-drawn by a hash of doc_id; it runs in one task on them.  Scores are for all
-documents.  Without usable labels every document scores 0.5 and stays.  Null
+drawn by a hash of doc_id; all tasks draw them, and one task fits on them.
+Of equal texts a labelled one counts, the worst if labels differ.  Scores are
+for all documents.  Without usable labels every document scores 0.5 and stays.  Null
 texts count as empty, and null metadata is a value of its own.
 """
 
@@ -178,7 +179,7 @@ def fit(documents: DataFrame, labels: DataFrame, labelled: int = LABELLED, pool:
         rows = {}
         for batch in batches:
             for text, lang, source, n_chars, good, version in batch.itertuples(index=False):
-                if rows.get(version, (0, 0, -1))[2] < 0:
+                if version not in rows:
                     length = None if pd.isna(n_chars) else n_chars
                     rows[version] = text_features(text), metadata_features(lang, source, length), good
         order = sorted(rows)  # equal texts count once, in an order that does not hang on the files
@@ -187,7 +188,10 @@ def fit(documents: DataFrame, labels: DataFrame, labelled: int = LABELLED, pool:
                          [[r[i] for r in free] for i in (0, 1)], rounds) if known else None
         yield pd.DataFrame({"model": [zlib.compress(pickle.dumps(found))]})
 
-    stored = materialize(sample.coalesce(1).mapInPandas(learn, "model binary"), "quality-model")
+    # a shuffle, as coalesce would have the fitting task read the whole table
+    gathered = sample.repartition(1).sortWithinPartitions(
+        "_version", F.col("_good") < 0, "_good", *(f"_{c}" for c in METADATA))
+    stored = materialize(gathered.mapInPandas(learn, "model binary"), "quality-model")
     row = stored.first()
     return bytes(row["model"]) if row else None
 

@@ -1,7 +1,10 @@
 """The co-trained classifier on held-out documents; texts and labels are made up for the test."""
 
 import random
+from collections import Counter
 
+import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from stagegate.llm import quality_classifier
@@ -52,3 +55,28 @@ def test_odd_rows_and_missing_labels(spark):
         frame.union(spark.createDataFrame(documents, SCHEMA)), known).where(F.col("score").isNull()).count() == 0
     assert quality_classifier.good_documents(frame.limit(0), known).count() == 0
     assert quality_classifier.score_documents(frame.select("doc_id", "text"), nothing).count() == 3
+
+
+def test_all_tasks_draw_the_sample(spark, tmp_path):
+    """Every stage that reads the documents does so with a task for each of their partitions."""
+    rows, labels = some_documents(300)
+
+    def read(batches):
+        task = TaskContext.get()
+        (tmp_path / f"{task.stageId()}-{task.partitionId()}").touch()
+        for batch in batches:
+            yield pd.DataFrame([rows[i] for i in batch["id"]], columns=[c.split()[0] for c in SCHEMA.split(", ")])
+
+    documents = spark.range(0, len(rows), 1, 4).mapInPandas(read, SCHEMA)
+    assert quality_classifier.fit(documents, spark.createDataFrame(labels, LABELS))
+    tasks = Counter(p.name.split("-")[0] for p in tmp_path.iterdir())
+    assert len(tasks) >= 2 and set(tasks.values()) == {4}
+
+
+def test_equal_texts_with_other_labels_fit_the_same_in_any_order(spark):
+    documents, labels = some_documents(300)
+    documents += [(d + 1000, t, "other", "en", 7, "x") for d, t, *_ in documents]
+    labels += [(d + 1000, 1 - q, 0) for d, q, _ in labels[:40]]
+    known = spark.createDataFrame(labels, LABELS)
+    one, other = (quality_classifier.fit(spark.createDataFrame(rows, SCHEMA), known) for rows in (documents, documents[::-1]))
+    assert one == other
