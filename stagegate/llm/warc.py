@@ -34,8 +34,8 @@ from pyspark.sql import functions as F
 from stagegate.session import materialize
 
 REVISIT_BYTES = 1000
-FILE_BYTES = 64 << 20
-SHARD_BYTES = 16 << 20
+FILE_BYTES = 4 << 20  # compressed
+SHARD_BYTES = 64 << 20  # of payload as given: several files, so that their compressed size decides where they end
 BINS = 4096
 DATE = "2000-01-01T00:00:00Z"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"

@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import random
 from pathlib import Path
 
 from stagegate.llm import warc
@@ -48,3 +49,11 @@ def test_no_pages(spark, scratch):
     manifest = warc.write_archives(spark.createDataFrame([], PAGES), scratch)
     assert warc.read_archives(manifest, scratch).count() == 0
     assert list(Path(scratch).iterdir()) == []
+
+
+def test_compressed_size_ends_files(spark, scratch):
+    rng = random.Random(5)
+    pages = [(i, None, rng.randbytes(500_000).hex(), "") for i in range(24)]
+    files = sorted(warc.write_archives(spark.createDataFrame(pages, PAGES), scratch).collect(), key=lambda r: r["name"])
+    assert len(files) > 2 and sum(r["records"] for r in files) == len(pages)
+    assert all(warc.FILE_BYTES <= r["bytes"] < warc.FILE_BYTES + 1_000_000 for r in files[:-1])
