@@ -1,8 +1,9 @@
 """Deterministic, sharded WARC archives: a writer and a reader.
 
-Records are put in order of page_id and cut into shards of about equal bytes
-by a histogram of the data itself, not by sampling, so the same pages always
-give the same files.  Each shard is one sorted stream.  Its files roll over by
+Records are put in order of page_id, URL and payload digest and cut into shards
+of about equal bytes by the running sum of all payloads, not by sampling, so the
+same pages always give the same files, however page_ids are spread or repeated.
+Only rows that are equal in all three stay in one shard.  Each shard is one sorted stream.  Its files roll over by
 compressed size; every record is a gzip member of its own with headers and
 digests made afresh.
 
@@ -24,6 +25,7 @@ import base64
 import hashlib
 import uuid
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
@@ -31,12 +33,13 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stagegate.functions.ranking import with_position
 from stagegate.session import materialize
 
 REVISIT_BYTES = 1000
 FILE_BYTES = 4 << 20  # compressed
 SHARD_BYTES = 64 << 20  # of payload as given: several files, so that their compressed size decides where they end
-BINS = 4096
+STRETCH = 10_000
 DATE = "2000-01-01T00:00:00Z"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 MANIFEST_SCHEMA = "name string, temporary string, records bigint, bytes bigint, sha256 string"
@@ -76,10 +79,10 @@ def format_record(page_id: int | None, url: str | None, payload: bytes, refers_t
 
 
 def plan_records(pages: DataFrame, revisit_bytes: int = REVISIT_BYTES) -> DataFrame:
-    """page_id, digest, length and, for revisits, the page_id of the response they refer to."""
+    """page_id, url, digest, length and, for revisits, the page_id of the response they refer to."""
     payload = F.coalesce(F.col("html"), F.lit(""))
     planned = materialize(pages.select(
-        F.col("page_id").cast("bigint").alias("page_id"), F.sha2(payload, 256).alias("digest"),
+        F.col("page_id").cast("bigint").alias("page_id"), "url", F.sha2(payload, 256).alias("digest"),
         F.octet_length(payload).cast("bigint").alias("length")), "warc-payloads")
     shared = (planned.where(F.col("length") >= revisit_bytes).groupBy("digest")
               .agg(F.max("page_id").alias("response"), F.count(F.lit(1)).alias("n"))
@@ -87,25 +90,30 @@ def plan_records(pages: DataFrame, revisit_bytes: int = REVISIT_BYTES) -> DataFr
     return planned.join(shared, "digest", "left")
 
 
-def _with_shards(records: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
-    """Add ``shard``: cuts of the page_id order at about equal bytes, and the number of shards.
+def _key(page_id: int | None, url: str | None, digest: str) -> tuple:
+    """A record's place in the order, nulls first."""
+    return page_id is not None, page_id or 0, url is not None, url or "", digest
 
-    The driver sees one sum per bin of page ids, at most ``BINS`` + 2 rows.
+
+def shard_starts(records: DataFrame, shard_bytes: int) -> list[tuple]:
+    """The key of each shard's first record.
+
+    Bytes are summed within stretches of neighbouring records and over the
+    stretches.  The driver sees one row per shard.
     """
-    low, high = records.agg(F.min("page_id"), F.max("page_id")).first()
-    width = max(1, -(-(high - low + 1) // BINS)) if low is not None else 1
-    place = F.coalesce(F.floor((F.col("page_id") - F.lit(low or 0)) / F.lit(width)), F.lit(-1)).cast("int")
-    binned = records.withColumn("bin", place)
-    sums = binned.groupBy("bin").agg(F.sum(F.octet_length(F.coalesce("html", F.lit("")))).alias("b")).collect()
-    starts, before = [-1], 0
-    for row in sorted(sums, key=lambda r: r["bin"]):
-        if before // shard_bytes >= len(starts):
-            starts.append(row["bin"])
-        before += row["b"]
-    shard = F.lit(0)
-    cuts = F.array(*map(F.lit, starts))
-    shard = F.size(F.filter(cuts, lambda c: c <= F.col("bin"))) - 1
-    return binned.withColumn("shard", shard).drop("bin"), len(starts)
+    order = [F.col(c).asc_nulls_first() for c in ("page_id", "url", "digest")]
+    placed = with_position(records.select("page_id", "url", "digest", "length"), *order, name="place", kind="bigint")
+    placed = placed.withColumn("stretch", F.floor(F.col("place") / STRETCH))
+
+    def before(window):
+        return F.coalesce(F.sum("length").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    stretches = placed.groupBy("stretch").agg(F.sum("length").alias("length")).select(
+        "stretch", before(Window.orderBy("stretch")).alias("offset"))
+    running = placed.withColumn("within", before(Window.partitionBy("stretch").orderBy("place"))).join(stretches, "stretch")
+    first = running.groupBy(F.floor((F.col("offset") + F.col("within")) / shard_bytes)).agg(
+        F.min(F.struct("place", "page_id", "url", "digest")).alias("first"))
+    return sorted({_key(*row["first"][1:]) for row in first.collect()})
 
 
 class _File:
@@ -136,11 +144,20 @@ def write_archives(pages: DataFrame, folder: str, revisit_bytes: int = REVISIT_B
 
     ``folder`` must be reachable from all executors.
     """
-    responses = plan_records(pages, revisit_bytes).where("response is not null")
+    planned = plan_records(pages, revisit_bytes)
+    starts = shard_starts(planned, shard_bytes)
+    shards = max(1, len(starts))
+
+    @F.pandas_udf("int")
+    def shard_of(page_id: pd.Series, url: pd.Series, digest: pd.Series) -> pd.Series:
+        keys = zip(page_id, url, digest)
+        return pd.Series([bisect_right(starts, _key(p and int(p), u, d)) - 1 for p, u, d in keys], dtype="int32")
+
+    responses = planned.where("response is not null")
     targets = materialize(responses.select("digest", "response").distinct(), "warc-responses")
     texts = pages.select(F.col("page_id").cast("bigint").alias("page_id"), "url", "html")
-    sharded, shards = _with_shards(texts, shard_bytes)
-    sharded = sharded.withColumn("digest", F.sha2(F.coalesce("html", F.lit("")), 256)).join(targets, "digest", "left")
+    texts = texts.withColumn("digest", F.sha2(F.coalesce("html", F.lit("")), 256))
+    sharded = texts.withColumn("shard", shard_of(F.col("page_id").cast("string"), "url", "digest")).join(targets, "digest", "left")
     ordered = (sharded.repartition(shards, "shard")
                .sortWithinPartitions("shard", F.col("page_id").asc_nulls_first(), "url", "digest")
                .select("shard", F.col("page_id").cast("string").alias("page_id"), "url", "html",

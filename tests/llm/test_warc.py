@@ -57,3 +57,12 @@ def test_compressed_size_ends_files(spark, scratch):
     files = sorted(warc.write_archives(spark.createDataFrame(pages, PAGES), scratch).collect(), key=lambda r: r["name"])
     assert len(files) > 2 and sum(r["records"] for r in files) == len(pages)
     assert all(warc.FILE_BYTES <= r["bytes"] < warc.FILE_BYTES + 1_000_000 for r in files[:-1])
+
+
+def test_shards_are_even_however_ids_are_spread(spark, scratch):
+    """One far id, and an id and a missing id that many pages share."""
+    ids = [*range(100), *[50] * 100, *[None] * 100, 10 ** 15]
+    pages = [(p, f"http://h/{i}", f"{i:04d}" * 100, "") for i, p in enumerate(ids)]
+    manifest = warc.write_archives(spark.createDataFrame(pages, PAGES), scratch, shard_bytes=8000)
+    assert sorted(r["records"] for r in manifest.collect()) == [1] + [20] * 15
+    assert warc.read_archives(manifest, scratch).where("intact").count() == len(pages)
