@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stagegate.llm import (
     decontamination,
     exact_dedup,
     line_dedup,
+    packing,
+    phrases,
     quality_classifier,
     sentence_dedup,
     simhash_dedup,
@@ -76,3 +79,16 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats 100 bytes or more of earlier text, and what stays."""
     return suffix_dedup.remove_repeated_strings(_table(spark, data_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's phrases whose words belong together most."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document's tokens lie in training sequences, with a checksum of the token ids."""
+    packed = packing.pack_documents(
+        _table(spark, data_dir, "documents"), "$TOKENIZER_DIR/word_bpe_49k.json", end_id=2)
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
