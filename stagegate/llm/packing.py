@@ -20,6 +20,7 @@ sequences.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -38,7 +39,8 @@ SEQUENCE_TOKENS = 4096
 EVEN_TOKENS = 12 * 1024
 BLOCK_TOKENS = 1 << 21
 GATHERED_TASKS = 512
-CACHE_BYTES = 1 << 26
+CACHE_BYTES = 1 << 28
+MARKS = b".,;:!?"
 SCHEMA = ("doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
           "ids binary, task int")
 FIELDS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("doc_tokens", pa.int64()),
@@ -59,28 +61,52 @@ class Piece(NamedTuple):
 
 
 class WordEncoder:
-    """Token ids of texts, for tokenizers that never join words across white space.
+    """Token ids of texts, for tokenizers that ignore case, split at white space and keep runs of letters whole.
 
-    Each distinct word is encoded once and then looked up.  Special tokens
-    written out in a text are ordinary text.
+    Each distinct word is encoded once and then looked up.  Words of plain
+    letters go straight to the tokenizer's model.  Special tokens written out in
+    a text are ordinary text.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(os.path.expandvars(path))
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[bytes, bytes] = {}
+        self.model = self.tokenizer.model
+        self.known: dict[bytes, bytes] = {b"": b""}
         self.held = 0
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        words = [text.split() for text in texts]  # of bytes, splits at ASCII white space only
+        words = [text.lower().split() for text in texts]  # of bytes: A-Z, and ASCII white space only
         if self.held > CACHE_BYTES:
-            self.known, self.held = {}, 0
-        new = list(set().union(*words) - self.known.keys())
-        for word, found in zip(new, self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-            self.held += len(word) + len(self.known[word]) + 100
+            self.known, self.held = {b"": b""}, 0
+        self._learn(set().union(*words) - self.known.keys())
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
+    def _encode(self, words: list[bytes]) -> list[bytes]:
+        found = self.tokenizer.encode_batch([w.decode() for w in words], add_special_tokens=False)
+        return [array("I", f.ids).tobytes() for f in found]
+
+    def _marks(self, word: bytes) -> bytes:
+        if word not in self.known:
+            self.known[word], = self._encode([word])
+        return self.known[word]
+
+    def _learn(self, new: set[bytes]) -> None:
+        known, tokenize, other = self.known, self.model.tokenize, []
+        for word in new:
+            core = word.rstrip(MARKS)
+            if not core.isalpha():
+                other.append(word)
+                continue
+            ids = known.get(core)
+            if ids is None:
+                ids = known[core] = array("I", [t.id for t in tokenize(core.decode())]).tobytes()
+            if len(core) < len(word):
+                known[word] = ids + self._marks(word[len(core):])
+        for word, found in zip(other, self._encode(other)):
+            known[word] = found
+        self.held += sum(map(len, new)) + 200 * len(new)
+
 
 def fill(pieces: list[Piece], rooms: list[int], even: float = EVEN_TOKENS) -> list[list[Piece]]:
     """The pieces of each sequence; together they must fit into ``rooms``."""
