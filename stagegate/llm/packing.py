@@ -22,6 +22,7 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -108,6 +109,12 @@ class WordEncoder:
         self.held += sum(map(len, new)) + 200 * len(new)
 
 
+@lru_cache(1)
+def word_encoder(path: str) -> WordEncoder:
+    """One encoder per Python worker, so that tasks share the words it knows."""
+    return WordEncoder(path)
+
+
 def fill(pieces: list[Piece], rooms: list[int], even: float = EVEN_TOKENS) -> list[list[Piece]]:
     """The pieces of each sequence; together they must fit into ``rooms``."""
     left, cost = np.array(rooms, np.int64), np.zeros(len(rooms))
@@ -148,7 +155,7 @@ def _pack_task(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, r
                even: float) -> Iterator[pa.RecordBatch]:
     """Pack one task's documents; the last rows are its pieces without a sequence."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    encoder, end = WordEncoder(tokenizer), np.array([end_id], "<u4").tobytes()
+    encoder, end = word_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
     task = TaskContext.get().partitionId()
     next_id, waiting, tokens = task << 32, [], 0
 
