@@ -20,6 +20,7 @@ sequences.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -32,6 +33,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from stagegate.session import materialize
 
@@ -41,7 +43,8 @@ EVEN_TOKENS = 12 * 1024
 BLOCK_TOKENS = 1 << 21
 GATHERED_TASKS = 512
 CACHE_BYTES = 1 << 28
-MARKS = b".,;:!?"
+#: A word of lower-case Latin letters, with those from U+00DF to U+00FF, and the marks that may follow it.
+LETTERS = re.compile(rb"((?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+)([.,;:!?]*)")
 SCHEMA = ("doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
           "ids binary, task int")
 FIELDS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("doc_tokens", pa.int64()),
@@ -62,9 +65,9 @@ class Piece(NamedTuple):
 
 
 class WordEncoder:
-    """Token ids of texts, for tokenizers that ignore case, split at white space and keep runs of letters whole.
+    """Token ids of texts, for byte-level tokenizers that ignore case, split at white space and keep letters together.
 
-    Each distinct word is encoded once and then looked up.  Words of plain
+    Each distinct word is encoded once and then looked up.  Words of Latin
     letters go straight to the tokenizer's model.  Special tokens written out in
     a text are ordinary text.
     """
@@ -73,6 +76,8 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(os.path.expandvars(path))
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.spelling = {code: spell(chr(code))[0][0] for code in range(0xDF, 0x100)}
         self.known: dict[bytes, bytes] = {b"": b""}
         self.held = 0
 
@@ -93,17 +98,19 @@ class WordEncoder:
         return self.known[word]
 
     def _learn(self, new: set[bytes]) -> None:
-        known, tokenize, other = self.known, self.model.tokenize, []
+        known, tokenize, spelling, other = self.known, self.model.tokenize, self.spelling, []
         for word in new:
-            core = word.rstrip(MARKS)
-            if not core.isalpha():
+            parts = LETTERS.fullmatch(word)
+            if not parts:
                 other.append(word)
                 continue
+            core, marks = parts.groups()
             ids = known.get(core)
             if ids is None:
-                ids = known[core] = array("I", [t.id for t in tokenize(core.decode())]).tobytes()
-            if len(core) < len(word):
-                known[word] = ids + self._marks(word[len(core):])
+                tokens = tokenize(core.decode().translate(spelling))
+                ids = known[core] = array("I", [t.id for t in tokens]).tobytes()
+            if marks:
+                known[word] = ids + self._marks(marks)
         for word, found in zip(other, self._encode(other)):
             known[word] = found
         self.held += sum(map(len, new)) + 200 * len(new)

@@ -37,8 +37,8 @@ from stagegate.session import materialize
 
 MOST_WORDS = 4
 TABLE_BITS = 25
-HELD_PHRASES = 400_000
-HELD_WORDS = 1_000_000
+HELD_PHRASES = 300_000
+HELD_WORDS = 400_000
 TEXTS = 500
 STOP = b"\xff"  # in no UTF-8 text
 #: A-Z in lower case, tabs as spaces, and STOP for every character that ends a piece.

@@ -16,7 +16,7 @@ SCHEMA = "doc_id bigint, text string, task string, ids string"
 def some_texts(seed, count):
     rng = random.Random(seed)
     odd = ["Ça va", "don't", "ΣΑΣ", "été", "́x", "日本語", "a b", "\x1c\x1d", "İ", "<|endoftext|>", "…", "x" * 300,
-           "12,345.67", "\x0b", "\u0085", "'s", "ﬁ", "👩‍👩‍👧"]
+           "12,345.67", "\x0b", "\u0085", "'s", "ﬁ", "👩‍👩‍👧", "grüße,", "naïve÷", "façon.", "ÿ"]
     return ["".join(rng.choice(odd) if rng.random() < 0.1 else rng.choice(["the", "Cat", "runs", "'ll", "2026"])
                     + rng.choice([" ", " ", "\n", "\t ", ""]) for _ in range(rng.choice([3, 30, 300, 3000]))) for _ in range(count)]
 
