@@ -22,13 +22,13 @@ CHECK = "✓"
 CROSS = "✗"
 
 
-def _rate(objects: Column, violations: Column) -> Column:
+def rate(objects: Column, violations: Column) -> Column:
     """(objects - violations) / objects * 100, unrounded; NULL without objects."""
     v = F.coalesce(violations, F.lit(0))
     return F.when(objects > 0, (objects - v).cast("double") / objects.cast("double") * F.lit(100.0))
 
 
-def _orphan_in_downstream() -> Column:
+def orphan_in_downstream() -> Column:
     return ((F.col("violation_type") == F.lit("ORPHANED_OBJECT"))
             & F.col("workspace").isin("Test", "Prod"))
 
@@ -131,10 +131,10 @@ def total_objects(inventory: DataFrame) -> DataFrame:
 
 def objects_in_dev(inventory: DataFrame) -> DataFrame:
     """Rows in Dev, rows backed by Git and fully synced rows per triplet."""
-    return inventory.groupBy("triplet_name").agg(*_presence_counts())
+    return inventory.groupBy("triplet_name").agg(*presence_counts())
 
 
-def _presence_counts() -> tuple[Column, ...]:
+def presence_counts() -> tuple[Column, ...]:
     fully = ((F.col("sync_state") == F.lit("Synced")) & F.col("exists_in_dev")
              & F.col("exists_in_test") & F.col("exists_in_prod"))
     return (count_where_or_null(F.col("exists_in_dev")).alias("in_dev"),
@@ -144,7 +144,7 @@ def _presence_counts() -> tuple[Column, ...]:
 
 def critical_orphans(violations: DataFrame) -> DataFrame:
     return violations.groupBy("triplet_name").agg(
-        count_where_or_null(_orphan_in_downstream()).alias("critical_orphans"))
+        count_where_or_null(orphan_in_downstream()).alias("critical_orphans"))
 
 
 def compliance_rate(inventory: DataFrame, violations: DataFrame) -> DataFrame:
@@ -161,7 +161,7 @@ def compliance_rate(inventory: DataFrame, violations: DataFrame) -> DataFrame:
     j = objects.join(counted, "triplet_name", "left")
     v = F.coalesce(F.col("violations"), F.lit(0)).cast("bigint")
     return j.select("triplet_name", F.col("objects").cast("bigint"), v.alias("violations"),
-                    _rate(F.col("objects"), v).alias("compliance_rate"))
+                    rate(F.col("objects"), v).alias("compliance_rate"))
 
 
 def workspace_compliance_rate(inventory: DataFrame, violations: DataFrame) -> DataFrame:
@@ -175,7 +175,7 @@ def workspace_compliance_rate(inventory: DataFrame, violations: DataFrame) -> Da
     j = objects.join(counted, "workspace", "left")
     v = F.coalesce(F.col("violations"), F.lit(0)).cast("bigint")
     return j.select("workspace", F.col("objects").cast("bigint"), v.alias("violations"),
-                    _rate(F.col("objects"), v).alias("compliance_rate"))
+                    rate(F.col("objects"), v).alias("compliance_rate"))
 
 
 def top_violation_type(violations: DataFrame) -> DataFrame:
@@ -188,7 +188,7 @@ def top_violation_type(violations: DataFrame) -> DataFrame:
                     F.col("b.records").alias("records")))
 
 
-def _coverage(present: Column, in_dev: Column) -> Column:
+def coverage(present: Column, in_dev: Column) -> Column:
     """Rows present as a percentage of the rows in Dev; NULL when either is none."""
     return F.when((present > 0) & (in_dev > 0), present.cast("double") / in_dev.cast("double") * F.lit(100.0))
 
@@ -200,8 +200,8 @@ def environment_coverage(inventory: DataFrame) -> DataFrame:
         count_where(F.col("exists_in_test")).alias("test"),
         count_where(F.col("exists_in_prod")).alias("prod"))
     return agg.select("triplet_name", "dev", "test", "prod",
-                      _coverage(F.col("test"), F.col("dev")).alias("test_coverage"),
-                      _coverage(F.col("prod"), F.col("dev")).alias("prod_coverage"))
+                      coverage(F.col("test"), F.col("dev")).alias("test_coverage"),
+                      coverage(F.col("prod"), F.col("dev")).alias("prod_coverage"))
 
 
 def headline_cards(inventory: DataFrame, violations: DataFrame, flagged: DataFrame | None = None) -> DataFrame:
@@ -214,7 +214,7 @@ def headline_cards(inventory: DataFrame, violations: DataFrame, flagged: DataFra
     inv = flagged.agg(F.count(F.lit(1)).alias("n_obj"),
                       count_where_or_null(F.col("has_violation") == F.lit("Yes")).alias("objects_with_violation"))
     vio = violations.agg(F.count(F.lit(1)).alias("n_vio"),
-                         count_where_or_null(_orphan_in_downstream()).alias("critical_orphans"))
+                         count_where_or_null(orphan_in_downstream()).alias("critical_orphans"))
     per_type = (violations.where(F.col("violation_type").isNotNull())
                 .groupBy("violation_type").agg(F.count(F.lit(1)).alias("records")))
     top = per_type.agg(F.min_by("violation_type", F.struct(-F.col("records"), F.col("violation_type")))
@@ -224,7 +224,7 @@ def headline_cards(inventory: DataFrame, violations: DataFrame, flagged: DataFra
     return j.select(objects.cast("bigint").alias("total_objects"),
                     _blank_if_zero(F.col("n_vio")).cast("bigint").alias("total_violations"),
                     "critical_orphans",
-                    _rate(objects, _blank_if_zero(F.col("n_vio"))).alias("compliance_rate"),
+                    rate(objects, _blank_if_zero(F.col("n_vio"))).alias("compliance_rate"),
                     "top_violation_type", "objects_with_violation")
 
 
@@ -239,10 +239,10 @@ def filtered_kpis(inventory: DataFrame, violations: DataFrame,
         vio = violations.join(inv.select("object_name").distinct(), "object_name", "left_semi")
     a = inv.agg(count_where_or_null(F.lit(True)).alias("objects"))
     b = vio.agg(count_where_or_null(F.lit(True)).alias("violations"),
-                count_where_or_null(_orphan_in_downstream()).alias("critical_orphans"))
+                count_where_or_null(orphan_in_downstream()).alias("critical_orphans"))
     j = a.crossJoin(b)
     return j.select("objects", "violations", "critical_orphans",
-                    _rate(F.col("objects"), F.col("violations")).alias("compliance_rate"))
+                    rate(F.col("objects"), F.col("violations")).alias("compliance_rate"))
 
 
 def apply_filters(df: DataFrame, filters: dict[str, list] | None) -> DataFrame:
@@ -320,7 +320,7 @@ def triplet_health(inventory: DataFrame, violations: DataFrame) -> DataFrame:
     all_rows = inventory.agg(F.count(F.lit(1)).alias("_objects"))
     j = records.join(top, "triplet_name", "left").crossJoin(all_rows)
     j = j.select("triplet_name", "records", "top_violation_type",
-                 _rate(F.col("_objects"), F.col("records")).alias("compliance_rate"))
+                 rate(F.col("_objects"), F.col("records")).alias("compliance_rate"))
     ranked = with_position(j, F.col("records").desc(), F.col("triplet_name").asc())
     return ranked.select("rank", "triplet_name", "records", "top_violation_type", "compliance_rate").orderBy("rank")
 
@@ -362,7 +362,7 @@ def violations_under_slicers(inventory: DataFrame, violations: DataFrame, select
     elsewhere = [c for c in given if c not in ("violation_type", "workspace")]
     counts = violations.groupBy("triplet_name", "violation_type").agg(
         count_where(chosen(given)).alias("n"),
-        count_where(_orphan_in_downstream() & chosen(elsewhere)).alias("orphans"))
+        count_where(orphan_in_downstream() & chosen(elsewhere)).alias("orphans"))
     top = F.min(F.when((F.col("n") > 0) & F.col("violation_type").isNotNull(),
                        F.struct((-F.col("n")).alias("less"), "violation_type")))
     cards = (F.nullif(F.sum("n"), F.lit(0)).alias("total_violations"),
@@ -373,7 +373,7 @@ def violations_under_slicers(inventory: DataFrame, violations: DataFrame, select
                          .withColumn("level", F.lit("triplet"))))
     objects = inventory.agg(F.nullif(F.count(F.lit(1)), F.lit(0)).alias("total_objects"))
     return (rows.crossJoin(F.broadcast(objects))  # one row
-            .withColumn("compliance_rate", _rate(F.col("total_objects"), F.col("total_violations"))))
+            .withColumn("compliance_rate", rate(F.col("total_objects"), F.col("total_violations"))))
 
 
 def inventory_under_slicers(inventory: DataFrame, violations: DataFrame, selected: dict[str, list]) -> DataFrame:
@@ -384,7 +384,7 @@ def inventory_under_slicers(inventory: DataFrame, violations: DataFrame, selecte
     name, whatever the triplet; with nothing selected, every record counts.
     """
     rows = apply_filters(inventory_flags(inventory, violations), selected)
-    cards = (count_where_or_null(F.lit(True)).alias("objects"), *_presence_counts(),
+    cards = (count_where_or_null(F.lit(True)).alias("objects"), *presence_counts(),
              count_where(F.col("exists_in_test")).alias("test"), count_where(F.col("exists_in_prod")).alias("prod"))
     per_name = violations.groupBy("object_name").agg(F.count(F.lit(1)).alias("n"))
     records = F.sum("n").alias("violations")
@@ -396,5 +396,5 @@ def inventory_under_slicers(inventory: DataFrame, violations: DataFrame, selecte
     both = (whole.withColumns({"level": F.lit("all"), "triplet_name": F.lit(None).cast("string")})
             .unionByName(by_triplet.withColumn("level", F.lit("triplet"))))
     return both.select("level", "triplet_name", "objects", "violations", "in_dev", "git_backed", "fully_synced",
-                       _coverage(F.col("test"), F.col("in_dev")).alias("test_coverage"),
-                       _coverage(F.col("prod"), F.col("in_dev")).alias("prod_coverage"))
+                       coverage(F.col("test"), F.col("in_dev")).alias("test_coverage"),
+                       coverage(F.col("prod"), F.col("in_dev")).alias("prod_coverage"))

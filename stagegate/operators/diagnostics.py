@@ -122,28 +122,30 @@ def ingest_stats(scans: DataFrame, git_status: DataFrame, downstream: DataFrame,
     return j.select("pipeline_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
 
 
-def _document_fingerprints(landed: L.LandedTables) -> DataFrame:
-    """All documents of all tables as (table_name, scan_id, context, landed_at, digest, readable).
+def checked_documents(landed: L.LandedTables, scans: DataFrame | None = None) -> DataFrame:
+    """All documents as (table_name, scan_id, context, landed_at, digest, readable, body).
 
-    The body is reduced map-side to a SHA-256 digest, so the repeat count
-    does not have to move whole bodies through the shuffle.
+    Each body is read once, against its table's declared schema.  Only
+    unreadable ones keep their body; the others are told apart by digest, so
+    no later step moves them.  With ``scans``, only documents of those scans
+    are examined.
     """
     frames = []
     for table, ctx in L.DOC_TABLES.items():
-        d = landed.docs(table)
-        other = [c for c in ctx if c != "scan_id"]
-        frames.append(d.select(
-            F.lit(table).alias("table_name"), "scan_id",
-            F.to_json(F.struct(*other)).alias("context"), "landed_at",
-            F.sha2(F.col("body"), 256).alias("digest"),
-            L.is_complete(F.col("body")).alias("readable")))
+        docs = landed.docs(table)
+        if scans is not None:
+            docs = docs.join(scans.select("scan_id"), "scan_id")
+        context = F.to_json(F.struct(*[c for c in ctx if c != "scan_id"]))
+        frames.append(L.with_doc(docs, L.BODIES[table]).select(
+            F.lit(table).alias("table_name"), "scan_id", context.alias("context"), "landed_at",
+            F.sha2("body", 256).alias("digest"), F.col("is_readable").alias("readable"),
+            F.when(~F.col("is_readable"), F.col("body")).alias("body")))
     return reduce(DataFrame.unionByName, frames)
 
 
-def landing_validation(landed: L.LandedTables) -> DataFrame:
+def landing_validation(checked: DataFrame) -> DataFrame:
     """Per table and scan: documents, unreadable documents and repeated landings."""
-    copies = (_document_fingerprints(landed)
-              .groupBy("table_name", "scan_id", "context", "landed_at", "digest", "readable")
+    copies = (checked.groupBy("table_name", "scan_id", "context", "landed_at", "digest", "readable")
               .agg(F.count(F.lit(1)).alias("copies")))
     return (copies.groupBy("table_name", "scan_id")
             .agg(F.sum("copies").alias("documents"),
@@ -152,26 +154,9 @@ def landing_validation(landed: L.LandedTables) -> DataFrame:
             .select("table_name", "scan_id", *[F.col(c).cast("bigint") for c in ("documents", "unreadable", "repeats")]))
 
 
-def quarantined_documents(landed: L.LandedTables, scans: DataFrame | None = None) -> DataFrame:
-    """Unreadable documents with their table name and request context.
-
-    With ``scans``, only documents of those scans are examined (a scheduled
-    scan sets aside what it reads, not the whole landing history).
-    """
-    frames = []
-    for table, ctx in L.DOC_TABLES.items():
-        docs = landed.docs(table)
-        if scans is not None:
-            # A test on both sides of the join stays above it: only chosen documents are parsed.
-            chosen = scans.select(F.col("scan_id").alias("_chosen"))
-            docs = (docs.join(chosen, F.col("scan_id") == F.col("_chosen"))
-                    .where(~L.is_complete(F.when(F.col("_chosen") <= F.col("scan_id"), F.col("body")))))
-        else:
-            docs = L.unreadable(docs)
-        other = [c for c in ctx if c != "scan_id"]
-        frames.append(docs.select(F.lit(table).alias("table_name"), "scan_id",
-                                                F.to_json(F.struct(*other)).alias("context"), "landed_at", "body"))
-    return reduce(DataFrame.unionByName, frames)
+def quarantined_documents(checked: DataFrame) -> DataFrame:
+    """Unreadable documents with their table name and request context."""
+    return checked.where("not readable").select("table_name", "scan_id", "context", "landed_at", "body")
 
 
 def approx_distinct_counts(landed: L.LandedTables, rsd: float = 0.01) -> DataFrame:
@@ -180,20 +165,20 @@ def approx_distinct_counts(landed: L.LandedTables, rsd: float = 0.01) -> DataFra
     HyperLogLog++ sketches merge map-side, so even the largest pipeline is
     reduced to a fixed-size sketch before the shuffle.
     """
-    ops = (L.readable(landed.operation_docs, "value array<struct<id: string>>")
-           .select("pipeline_id", F.explode(L.elements(F.col("doc.value"))).alias("o"))
+    ops = (L.readable(landed.operation_docs, L.Body("value", "struct<id: string>"))
+           .select("pipeline_id", F.explode(L.elements(F.col("doc.items"))).alias("o"))
            .groupBy("pipeline_id").agg(F.approx_count_distinct("o.id", rsd).alias("operations")))
     # Each pipeline's repository, as named by its manifests; commit pages are
     # counted under every pipeline whose manifests name their repository.
     repos = (landed.scan_runs.select(F.col("pipeline_id").alias("run_pipeline_id"), "repo_name")
              .where(F.col("repo_name").isNotNull()).distinct())
-    commits = (L.readable(landed.commit_docs, "value array<struct<commitId: string>>").join(repos, "repo_name")
+    commits = (L.readable(landed.commit_docs, L.Body("value", "struct<commitId: string>")).join(repos, "repo_name")
                .select("run_pipeline_id",
-                       F.explode(L.elements(F.col("doc.value"))).alias("c"))
+                       F.explode(L.elements(F.col("doc.items"))).alias("c"))
                .groupBy(F.col("run_pipeline_id").alias("pipeline_id"))
                .agg(F.approx_count_distinct("c.commitId", rsd).alias("commits")))
     steps = (L.readable(landed.operation_detail_docs, L.DETAIL_BODY)
-             .select("pipeline_id", F.explode(L.elements(F.col("doc.executionPlan.steps"))).alias("s"))
+             .select("pipeline_id", F.explode(L.elements(F.col("doc.items"))).alias("s"))
              .select("pipeline_id", name_key(F.col("s.sourceAndTarget.sourceItemDisplayName")).alias("k"),
                      F.col("s.sourceAndTarget.sourceItemDisplayName").alias("raw"))
              .where(F.col("raw").isNotNull() & (F.col("k") != F.lit("")))

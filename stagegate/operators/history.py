@@ -8,9 +8,11 @@ very large pipeline never has to be sorted in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stagegate.functions.names import item_type
+
 
 def _newest(value: Column) -> Column:
     """Ordering struct (completion known, completion time, operation id, value).
@@ -188,3 +190,39 @@ def deployed_versions(items: DataFrame, steps: DataFrame) -> DataFrame:
             .agg(newest.alias("commit"), waiting.alias("waiting"))
             .select("pipeline_id", "name_key", "stage", "promoted_at", "content_at", "commit.commit_id",
                     "commit.commit_at", F.when(F.col("content_at").isNotNull(), F.col("waiting")).alias("commits_behind")))
+
+
+def unproven_clearances(downstream: DataFrame, steps: DataFrame) -> DataFrame:
+    """Test and Prod items whose name was promoted, but never an item of their type whose own step succeeded.
+
+    The rules clear an item by its name alone, once an operation succeeded.
+    """
+    done = successful_promotions(steps).groupBy("scan_id", "name_key", F.col("target_stage").alias("stage"),
+                                                item_type(F.col("item_type")).alias("type")).agg(
+        F.count(F.lit(1)).alias("steps"),
+        F.bool_or(F.coalesce(F.col("item_deploy_status") == "Succeeded", F.lit(False))).alias("succeeded"))
+    by_type = F.map_from_entries(F.collect_list(F.struct("type", "succeeded")))  # an item name has few types
+    cleared = done.groupBy("scan_id", "name_key", "stage").agg(F.sum("steps").alias("clearing_steps"), by_type.alias("types"))
+    own = F.try_element_at("types", item_type(F.col("item_type")))
+    return (downstream.join(cleared, ["scan_id", "name_key", "stage"]).where(F.coalesce(~own, F.lit(True)))
+            .select("pipeline_id", "stage", "item_id", "item_display_name", "item_type", "name_key",
+                    F.when(own.isNull(), "other_type").otherwise("failed_step").alias("reason"), "clearing_steps"))
+
+
+def deployment_performance(operations: DataFrame) -> DataFrame:
+    """Per pipeline, stage and week: deployments, failures, and hours until the next success after a failure."""
+    newest = F.max_by(F.struct("pipeline_id", "operation_status", "target_stage", "completed_at"),
+                      F.struct("page", "op_position"))
+    ended = (operations.groupBy("scan_id", "operation_id").agg(newest.alias("o")).select("o.*")
+             .where("completed_at is not null").withColumn("ended", F.unix_micros("completed_at")))
+    later = (Window.partitionBy("pipeline_id", "target_stage").orderBy("ended").rangeBetween(1, Window.unboundedFollowing))
+    failed = F.coalesce(F.col("operation_status") == "Failed", F.lit(False))
+    next_success = F.min(F.when(F.col("operation_status") == "Succeeded", F.col("ended"))).over(later)
+    hours = F.when(failed, (F.col("next_success") - F.col("ended")) / F.lit(3.6e9))
+    return (ended.withColumn("next_success", next_success).withColumns({"hours": hours, "failed": failed})
+            .groupBy("pipeline_id", F.col("target_stage").alias("stage"),
+                     F.date_trunc("week", "completed_at").cast("date").alias("week"))
+            .agg(F.count(F.lit(1)).alias("operations"), F.count_if("failed").alias("failed"),
+                 (F.count_if("failed") / F.count(F.lit(1)) * 100).alias("failure_rate"),
+                 F.avg("hours").alias("recovery_hours"),
+                 F.count_if(F.col("failed") & F.col("hours").isNull()).alias("unrecovered")))

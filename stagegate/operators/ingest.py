@@ -35,7 +35,7 @@ def scan_part(scans: DataFrame) -> DataFrame:
                         "dev_workspace_id", "test_workspace_id", "prod_workspace_id")
 
 
-def scan_documents(docs: DataFrame, scans: DataFrame, fields: str) -> DataFrame:
+def scan_documents(docs: DataFrame, scans: DataFrame, shape: L.Body) -> DataFrame:
     """De-duplicated documents of the scans in ``scans``, with the body's declared fields.
 
     Adds the scan's ``pipeline_id`` (as ``scan_pipeline_id``), ``as_of``,
@@ -45,8 +45,7 @@ def scan_documents(docs: DataFrame, scans: DataFrame, fields: str) -> DataFrame:
     unreadable body yields no elements.  (A filter would be pushed below the
     join with the scan set and parse every document of every scan, twice.)
     """
-    joined = L.distinct_documents(docs.join(scan_part(scans), "scan_id"))
-    return joined.withColumn("doc", L.parsed(F.col("body"), fields))
+    return L.distinct_documents(docs.join(scan_part(scans), "scan_id"), shape)
 
 
 def _nonblank(c: Column) -> Column:
@@ -69,7 +68,7 @@ def dev_git_status(scans: DataFrame, status_docs: DataFrame) -> DataFrame:
         F.col("scan_pipeline_id").alias("pipeline_id"), "scan_id", "workspace_id", "as_of",
         F.col("doc.workspaceHead").alias("workspace_version"),
         F.col("doc.remoteCommitHash").alias("remote_version"),
-        F.posexplode(L.elements(F.col("doc.changes"))).alias("position", "c"))
+        F.posexplode(L.elements(F.col("doc.items"))).alias("position", "c"))
     state = sync_state(F.col("c.workspaceChange"), F.col("c.remoteChange"), F.col("c.conflictType"))
     return rows.select(
         "pipeline_id", "scan_id", "workspace_id",
@@ -110,7 +109,7 @@ def downstream_items(scans: DataFrame, item_page_docs: DataFrame) -> DataFrame:
     rows = (docs.withColumn("stage", stage).where(F.col("stage").isNotNull())
             .select(F.col("scan_pipeline_id").alias("pipeline_id"), "scan_id", "workspace_id", "stage",
                     "page", "as_of", "landed_at",
-                    F.posexplode(L.elements(F.col("doc.value"))).alias("position", "v")))
+                    F.posexplode(L.elements(F.col("doc.items"))).alias("position", "v")))
     return rows.select(
         "pipeline_id", "scan_id", "workspace_id", "stage",
         F.col("v.id").alias("item_id"),
@@ -141,7 +140,7 @@ def stage_directory(scans: DataFrame, stage_docs: DataFrame) -> DataFrame:
     docs = scan_documents(stage_docs.drop("pipeline_id"), scans, L.STAGES_BODY)
     rows = docs.select(
         F.col("scan_pipeline_id").alias("pipeline_id"), "scan_id", "landed_at",
-        F.posexplode(L.elements(F.col("doc.stages"))).alias("position", "s"))
+        F.posexplode(L.elements(F.col("doc.items"))).alias("position", "s"))
     fallback = F.coalesce(F.get(F.array(*[F.lit(x) for x in STAGE_LABELS]), F.col("position")),
                           F.concat(F.lit("Stage"), F.col("position").cast("string")))
     named = rows.select("pipeline_id", "scan_id", "landed_at", "position",
@@ -166,7 +165,7 @@ def user_directory(scans: DataFrame, role_docs: DataFrame) -> DataFrame:
             .when(F.col("workspace_id") == F.col("prod_workspace_id"), F.lit(2)))
     rows = (docs.withColumn("ws_rank", rank).where(F.col("ws_rank").isNotNull())
             .select(F.col("scan_pipeline_id").alias("pipeline_id"), "scan_id", "ws_rank", "landed_at",
-                    F.posexplode(L.elements(F.col("doc.value"))).alias("position", "r")))
+                    F.posexplode(L.elements(F.col("doc.items"))).alias("position", "r")))
     principal = F.col("r.principal")
     users = rows.select(
         "pipeline_id", "scan_id", "ws_rank", "position", "landed_at",
@@ -185,14 +184,14 @@ def user_directory(scans: DataFrame, role_docs: DataFrame) -> DataFrame:
 
 def _operation_rows(docs: DataFrame) -> DataFrame:
     """One row per operation of the operation-list documents, times resolved."""
-    rows = docs.select("*", F.posexplode(L.elements(F.col("doc.value")))
+    rows = docs.select("*", F.posexplode(L.elements(F.col("doc.items")))
                        .alias("op_position", "o"))
     return rows.select(
         "*",
         F.col("o.id").alias("operation_id"),
         json_time(F.col("o.executionStartTime")).alias("created_at"),
         json_time(F.col("o.executionEndTime")).alias("completed_at"),
-    ).drop("doc", "body")
+    ).drop("doc", "body", "is_readable")
 
 
 def operation_times(operation_docs: DataFrame) -> DataFrame:
@@ -201,7 +200,7 @@ def operation_times(operation_docs: DataFrame) -> DataFrame:
     One row per (scan, operation); if an id repeats in a scan, the greater
     page, then the later list position, wins.
     """
-    ops = _operation_rows(operation_docs.withColumn("doc", L.parsed(F.col("body"), L.OPERATIONS_BODY)))
+    ops = _operation_rows(L.with_doc(operation_docs, L.OPERATIONS_BODY))
     winner = F.max_by(F.struct("pipeline_id", "created_at", "completed_at"),
                       F.struct("page", "op_position", "landed_at"))
     return (ops.groupBy("scan_id", "operation_id").agg(winner.alias("w"))
@@ -272,7 +271,7 @@ def deployment_steps(scans: DataFrame, operation_docs: DataFrame, detail_docs: D
         kept.select("scan_id", "operation_id"), ["scan_id", "operation_id"], "left_semi")
     steps = (scan_documents(recent, scans, L.DETAIL_BODY)
              .select("scan_id", F.col("operation_id").alias("detail_operation_id"),
-                     F.posexplode(L.elements(F.col("doc.executionPlan.steps")))
+                     F.posexplode(L.elements(F.col("doc.items")))
                      .alias("step_position", "st")))
     # Steps are exploded before the join; an operation without a readable
     # detail, a plan or steps matches nothing and keeps one shell row.
@@ -312,12 +311,12 @@ def commit_paths(scans: DataFrame, commit_docs: DataFrame, change_docs: DataFram
     commits = scan_documents(commit_docs, scans, L.COMMITS_BODY).where(F.col("repo_name") == F.col("scan_repo_name"))
     commit_rows = commits.select(
         F.col("scan_pipeline_id").alias("pipeline_id"), "scan_id", "page",
-        F.posexplode(L.elements(F.col("doc.value"))).alias("commit_position", "c"))
+        F.posexplode(L.elements(F.col("doc.items"))).alias("commit_position", "c"))
     # Changed paths are exploded straight from the parsed document, before the
     # join, so the parse stays above the scan-set join and de-duplication.
     changes = (scan_documents(change_docs, scans, L.CHANGES_BODY)
                .select("scan_id", F.col("commit_id").alias("change_commit_id"),
-                       F.posexplode(L.elements(F.col("doc.changes")))
+                       F.posexplode(L.elements(F.col("doc.items")))
                        .alias("change_position", "ch")))
     paths = commit_rows.join(changes, (commit_rows["scan_id"] == changes["scan_id"])
                              & (F.col("c.commitId") == changes["change_commit_id"])).drop(changes["scan_id"])

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stagegate.functions.names import name_key
+from stagegate.functions.names import item_type, name_key
 from stagegate.functions.rules import drift_window
 from stagegate.functions.times import hours_between, json_time
 from stagegate.operators.ingest import STAGE_LABELS, resolve_actors, scan_documents
@@ -24,7 +24,7 @@ def workspace_items(scans: DataFrame, workspace_item_docs: DataFrame) -> DataFra
                          for s in STAGE_LABELS])
     rows = (docs.withColumn("stage", stage).where(F.col("stage").isNotNull())
             .select(F.col("scan_pipeline_id").alias("pipeline_id"), "scan_id", "stage", "as_of",
-                    F.explode(L.elements(F.col("doc.value"))).alias("v")))
+                    F.explode(L.elements(F.col("doc.items"))).alias("v")))
     return rows.select(
         "pipeline_id", "scan_id", "stage", "as_of",
         F.col("v.id").alias("item_id"), F.col("v.displayName").alias("item_display_name"),
@@ -35,7 +35,7 @@ def workspace_items(scans: DataFrame, workspace_item_docs: DataFrame) -> DataFra
 def repository_keys(scans: DataFrame, repo_item_docs: DataFrame) -> DataFrame:
     """The distinct name keys that each scan lists on its repository's main branch."""
     docs = scan_documents(repo_item_docs, scans, L.REPOSITORY_BODY)
-    items = docs.select("scan_id", F.explode(L.elements(F.col("doc.value"))).alias("v"))
+    items = docs.select("scan_id", F.explode(L.elements(F.col("doc.items"))).alias("v"))
     return items.select("scan_id", name_key(F.col("v.metadata.displayName")).alias("name_key")).distinct()
 
 
@@ -57,3 +57,61 @@ def edits_outside_process(items: DataFrame, last_commits: DataFrame, promotions_
         "pipeline_id", "stage", "item_id", "item_display_name", "item_type", "name_key", "modified_at",
         F.col("triggered_by").alias("modified_by"), "baseline_at", hours.alias("drift_hours"),
         drift_window(hours).alias("drift_window"))
+
+
+def full_git_status(scans: DataFrame, git_status: DataFrame, status_docs: DataFrame, workspace_item_docs: DataFrame,
+                    repo_item_docs: DataFrame) -> DataFrame:
+    """Every item of Dev and of the repository with its sync state.
+
+    The Dev status names changed items only; those rows stay as they are.
+    Other Dev items are Committed when the repository has an item of the same
+    name key and type, else NotInGit.  Repository items that Dev lacks are
+    NotInWorkspace.  Where a response that decides this is missing, the state
+    is Unknown.
+    """
+    item = ("scan_id", "name_key", "item_type")
+    listings = scan_documents(workspace_item_docs, scans, L.LISTING_BODY).where("workspace_id = dev_workspace_id")
+    repository = scan_documents(repo_item_docs, scans, L.REPOSITORY_BODY)
+
+    def landed(docs: DataFrame, name: str) -> DataFrame:
+        return docs.where("doc is not null").select("scan_id").distinct().withColumn(name, F.lit(True))
+
+    known = (scans.select("scan_id").join(landed(scan_documents(status_docs, scans, L.STATUS_BODY), "status"), "scan_id", "left")
+             .join(landed(listings, "listing"), "scan_id", "left").join(landed(repository, "repository"), "scan_id", "left"))
+    dev = listings.select(F.col("scan_pipeline_id").alias("pipeline_id"), "scan_id",
+                          F.explode(L.elements(F.col("doc.items"))).alias("v")).select(
+        "pipeline_id", "scan_id", F.col("v.id").alias("item_id"), F.col("v.displayName").alias("item_display_name"),
+        item_type(F.col("v.type")).alias("item_type"), name_key(F.col("v.displayName")).alias("name_key"))
+    in_git = repository.select(F.col("scan_pipeline_id").alias("pipeline_id"), "scan_id",
+                               F.explode(L.elements(F.col("doc.items"))).alias("v")).select(
+        "pipeline_id", "scan_id", F.lit(None).cast("string").alias("item_id"),
+        F.col("v.metadata.displayName").alias("item_display_name"),
+        item_type(F.col("v.metadata.type")).alias("item_type"),
+        name_key(F.col("v.metadata.displayName")).alias("name_key"))
+    unchanged = (dev.join(git_status.select("scan_id", "item_id"), ["scan_id", "item_id"], "left_anti")
+                 .join(in_git.select(*item).distinct().withColumn("matched", F.lit(True)), list(item), "left")
+                 .join(known, "scan_id")
+                 .withColumn("git_sync_state", F.when(F.col("status").isNull() | F.col("repository").isNull(), "Unknown")
+                             .when(F.col("matched"), "Committed").otherwise("NotInGit")))
+    only_in_git = (in_git.join(dev.select(*item).unionByName(git_status.select(*item)), list(item), "left_anti")
+                   .join(known, "scan_id")
+                   .withColumn("git_sync_state", F.when(F.col("listing"), "NotInWorkspace").otherwise("Unknown")))
+    columns = ("pipeline_id", "item_id", "item_display_name", "item_type", "name_key", "git_sync_state")
+    return git_status.select(*columns).unionByName(unchanged.select(*columns)).unionByName(only_in_git.select(*columns))
+
+
+def dirty_promotion_check(assessment: DataFrame, items: DataFrame, promotions_by_stage: DataFrame) -> DataFrame:
+    """Whether the uncommitted edit of an item promoted while uncommitted was promoted, or came later.
+
+    The edit was promoted when the item's last edit in Dev is no later than
+    its last promotion into Test.
+    """
+    edited = (items.where("stage = 'Dev'").groupBy("scan_id", "item_id").agg(F.max("modified_at").alias("modified_at")))
+    left_dev = promotions_by_stage.where("target_stage = 'Test'").select(
+        "scan_id", "name_key", F.col("last_promoted_at").alias("left_dev_at"))
+    verdict = (F.when(F.col("modified_at") <= F.col("left_dev_at"), "confirmed")
+               .when(F.col("modified_at") > F.col("left_dev_at"), "edited_later").otherwise("unknown"))
+    return (assessment.where("v2_promoted_while_dirty").join(edited, ["scan_id", "item_id"], "left")
+            .join(left_dev, ["scan_id", "name_key"], "left")
+            .select("pipeline_id", "item_id", "item_display_name", "item_type", "name_key", "severity", "modified_at",
+                    "left_dev_at", verdict.alias("verdict")))

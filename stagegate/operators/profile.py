@@ -86,7 +86,7 @@ def _profile_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def payload_profile(landed: L.LandedTables) -> DataFrame:
     """One row per (table, field path, JSON type) with the documents carrying it."""
     bodies = reduce(DataFrame.unionByName, [
-        landed.docs(t).where(L.is_complete(F.col("body"))).select(F.lit(t).alias("table_name"), "body") for t in L.DOC_TABLES])
+        L.readable(landed.docs(t), L.BODIES[t]).select(F.lit(t).alias("table_name"), "body") for t in L.DOC_TABLES])
     partial = bodies.mapInPandas(_profile_batches, PROFILE_DDL)
     return (partial.groupBy("table_name", "field_path", "json_type")
             .agg(F.sum("documents").cast("bigint").alias("documents"), F.min("sample").alias("sample")))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagegate.operators import dashboard as D
+from stagegate.operators import measures as M
 from stagegate.operators.derive import listed_objects, violation_records
 from stagegate.plans.frames import ScanFrames
 from stagegate.session import materialize, run_folder
@@ -20,6 +21,10 @@ DEFAULT_INVENTORY_FILTERS = {"workspace": ["Test", "Prod"], "object_type": ["Rep
 DEFAULT_VIOLATION_FILTERS = {"violation_type": ["UNSYNCED", "UNCOMMITTED_PROMOTION"], "workspace": ["Dev", "Test"]}
 
 DEFAULT_PAGE_FILTERS = {"has_violation": ["Yes"], "workspace": ["Test", "Prod"]}
+VIOLATION_CHOICES = {"violation_type": ["ORPHANED_OBJECT", "UNSYNCED"], "workspace": ["Test"]}
+INVENTORY_CHOICES = {"has_violation": ["Yes"], "workspace": ["Prod"]}
+INVENTORY_SLICERS = ("triplet_name", "workspace", "object_type", "has_violation")
+CONTEXT_GROUPINGS = {"inventory": ("workspace", "triplet_name"), "violations": ("triplet_name", "violation_type")}
 DRILL_VIOLATION_FILTERS = {"workspace": ["Dev"]}
 DRILL_INVENTORY_FILTERS = {"object_type": ["Report", "SemanticModel"]}
 
@@ -183,6 +188,39 @@ def violation_flag(spark: SparkSession, model_dir: str) -> DataFrame:
     return D.violation_flag(*read_model_tables(spark, model_dir))
 
 
+def measures_by_context(spark: SparkSession, model_dir: str, inventory_selected: dict[str, list] | None = None,
+                        violations_selected: dict[str, list] | None = None,
+                        groupings: dict[str, tuple[str, str]] | None = None) -> DataFrame:
+    """Every measure over everything selected and per pair of group values of either table.
+
+    By default reports and models, violations in Test and Prod, and the groups of
+    the dashboard's charts.
+    """
+    inv, vio = read_model_tables(spark, model_dir)
+    chosen = (
+        {"object_type": ["Report", "SemanticModel"]} if inventory_selected is None else inventory_selected,
+        {"workspace": ["Test", "Prod"]} if violations_selected is None else violations_selected)
+    none = F.lit(None).cast("string")
+    found = M.measures(inv, vio, *chosen).withColumns({"grouping": F.lit("all"), "value_1": none, "value_2": none})
+    for table, by in (CONTEXT_GROUPINGS if groupings is None else groupings).items():
+        found = found.unionByName(M.measures(inv, vio, *chosen, by, table).withColumn("grouping", F.lit(table)))
+    return found.select("grouping", "value_1", "value_2", *M.MEASURES)
+
+
+def slicer_choices(spark: SparkSession, model_dir: str, violations_selected: dict[str, list] | None = None,
+                   inventory_selected: dict[str, list] | None = None) -> DataFrame:
+    """The values that each page's slicers offer under the selections made in the page's other slicers."""
+    inv, vio = read_model_tables(spark, model_dir)
+    pages = {
+        "violations": M.slicer_choices(
+            vio, D.SLICER_COLUMNS, VIOLATION_CHOICES if violations_selected is None else violations_selected),
+        "inventory": M.slicer_choices(D.inventory_flags(inv, vio), INVENTORY_SLICERS,
+                                      INVENTORY_CHOICES if inventory_selected is None else inventory_selected),
+    }
+    first, second = (rows.select(F.lit(page).alias("page"), "*") for page, rows in pages.items())
+    return first.unionByName(second)
+
+
 def derive_dashboard_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build the model tables from each pipeline's latest scan and return the flagged inventory.
 

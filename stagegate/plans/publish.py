@@ -7,6 +7,7 @@ Output folders default to a fresh folder under the shared checkpoint root
 from __future__ import annotations
 
 from functools import reduce
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from stagegate.operators import diagnostics as G
 from stagegate.operators import views as V
 from stagegate.plans.frames import ScanFrames
 from stagegate.session import run_folder
+from stagegate.sinks.catalog import install_views
 from stagegate.sinks.conform import conform_snapshot, overflow, overflow_report
 from stagegate.sinks.snapshots import SNAPSHOT_TABLES, SnapshotStore
 
@@ -31,16 +33,15 @@ def snapshot_frames(frames: ScanFrames) -> dict[str, DataFrame]:
 
 
 def publish_scans(frames: ScanFrames, store: SnapshotStore, skip_empty: bool = True,
-                  width_report: str | None = None, summaries: str | None = None) -> None:
+                  width_report: str | None = None, summaries: bool = False) -> None:
     """Write the four tables of the chain's scans into ``store`` and publish them.
 
     Parquet has no column widths, so every row is stored; values wider than
     the relational target's columns are listed in ``width_report`` (when
     given) and refused later by the database export.  With ``skip_empty`` a
     table that has no rows at all is not written, and readers keep the
-    previous snapshot of it.  Run summaries are appended to ``summaries`` before
-    the scans are published: a run that breaks off in between is repeated, as
-    its scans still count as new, and no summary is ever missing.
+    previous snapshot of it.  With ``summaries`` the run's summaries are stored
+    with it, and replace those of earlier runs once its scans are published.
     """
     frames.materialize()
     tables = {}
@@ -50,9 +51,11 @@ def publish_scans(frames: ScanFrames, store: SnapshotStore, skip_empty: bool = T
         tables[name] = df
     if width_report:
         overflow_report(snapshot_frames(frames)).write.mode("overwrite").parquet(width_report)
+    run = store.new_run()
     if summaries:
-        write_summary_records(run_summary(frames.scans, frames.git_status, frames.assessment), summaries)
-    store.write_scans(frames.scans, tables)
+        write_summary_records(run_summary(frames.scans, frames.git_status, frames.assessment),
+                              f"{store.root}/_summaries/run={run}")
+    store.write_scans(frames.scans, tables, run)
 
 
 def run_summary(scans: DataFrame, git_status: DataFrame, assessment: DataFrame) -> DataFrame:
@@ -87,24 +90,24 @@ def compliance_scan(spark: SparkSession, data_dir: str, target: str | None = Non
 
     Unreadable documents of the scanned scans go to ``<target>/_quarantine``;
     the snapshots of each pipeline's newest complete scan are written and
-    published together; the run summary is appended as JSON records to
-    ``<target>/_summaries`` and returned.  With ``width_report`` the columns
+    published together; the run summary is stored as JSON records with them
+    and returned.  With ``width_report`` the columns
     whose values exceed the relational widths are listed in
     ``<target>/_width_report``.
     """
     target = target or run_folder(spark, "compliance-scan")
     frames = ScanFrames.latest(spark, data_dir)
-    (G.quarantined_documents(frames.landed, frames.scans).write.mode("append").partitionBy("table_name")
+    (G.quarantined_documents(G.checked_documents(frames.landed, frames.scans)).write.mode("append").partitionBy("table_name")
      .parquet(f"{target}/_quarantine"))
     store = SnapshotStore(spark, target)
     publish_scans(frames, store, skip_empty=True,
                   width_report=f"{target}/_width_report" if width_report else None,
-                  summaries=f"{target}/_summaries")
+                  summaries=True)
     return run_summary(frames.scans, frames.git_status, frames.assessment).select(*SUMMARY_COLUMNS)
 
 
 def write_summary_records(summary: DataFrame, folder: str) -> None:
-    """Append each run summary as one JSON record (timestamps with microseconds, UTC)."""
+    """Write each run summary as one JSON record (timestamps with microseconds, UTC)."""
     record = F.to_json(F.struct(*SUMMARY_COLUMNS), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
     summary.select(record.alias("value")).write.mode("append").text(folder)
 
@@ -191,3 +194,20 @@ def reporting_views_refresh(spark: SparkSession, data_dir: str, target: str | No
     if store.publish_log().isEmpty():
         publish_scans(ScanFrames.latest(spark, data_dir), store)
     return refresh_views(spark, store, f"{target}/_views")
+
+
+def release_scorecard(spark: SparkSession, data_dir: str, target: str | None = None,
+                      database: str = "default") -> DataFrame:
+    """One line per deployment pipeline, by plain SQL over the seven reporting views.
+
+    The views are refreshed and installed under their names in ``database`` first.
+    """
+    target = target or run_folder(spark, "reporting")
+    reporting_views_refresh(spark, data_dir, target)
+    install_views(spark, f"{target}/_views", database)
+    before = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(database)
+    try:
+        return spark.sql(files("stagegate.plans").joinpath("release_scorecard.sql").read_text())
+    finally:
+        spark.catalog.setCurrentDatabase(before)

@@ -1037,6 +1037,135 @@ SELECT level, triplet AS triplet_name, nullif(objects, 0) AS objects,
        100.0 * nullif(in_prod, 0) / nullif(in_dev, 0) AS prod_coverage
 FROM cards"""
 
+REPOSITORY = f"""
+repository_docs AS (SELECT DISTINCT * FROM repo_item_docs WHERE body IS NOT NULL AND json_valid(body)),
+repository AS (
+  SELECT pipeline_id, scan_id, json_extract_string(v, '$.metadata.displayName') AS item_display_name,
+         {_type("json_extract_string(v, '$.metadata.type')")} AS item_type,
+         {_key("json_extract_string(v, '$.metadata.displayName')")} AS name_key
+  FROM (SELECT l.pipeline_id, l.scan_id, unnest(json_extract(d.body, '$.value[*]')) AS v
+        FROM latest l JOIN repository_docs d USING (scan_id))
+)"""
+
+FULL_GIT_STATUS_SQL = _with(LATEST, GIT_STATUS, LISTINGS, REPOSITORY) + f"""
+, dev AS (SELECT * EXCLUDE (item_type), {_type("item_type")} AS item_type FROM listed WHERE stage = 'Dev'),
+known AS (
+  SELECT scan_id, EXISTS (SELECT 1 FROM status_docs_ok d WHERE d.scan_id = l.scan_id) AS has_status,
+         EXISTS (SELECT 1 FROM repository_docs d WHERE d.scan_id = l.scan_id) AS has_repository,
+         EXISTS (SELECT 1 FROM listing_docs d WHERE d.scan_id = l.scan_id AND d.workspace_id = l.dev_workspace_id) AS has_dev
+  FROM latest l
+)
+SELECT pipeline_id, item_id, item_display_name, item_type, name_key, git_sync_state FROM git_status
+UNION ALL
+SELECT pipeline_id, item_id, item_display_name, item_type, name_key,
+       CASE WHEN NOT has_status OR NOT has_repository THEN 'Unknown'
+            WHEN EXISTS (SELECT 1 FROM repository r WHERE r.scan_id = d.scan_id AND r.name_key = d.name_key
+                         AND r.item_type = d.item_type) THEN 'Committed' ELSE 'NotInGit' END
+FROM dev d JOIN known USING (scan_id)
+WHERE NOT EXISTS (SELECT 1 FROM git_status g WHERE g.scan_id = d.scan_id AND g.item_id = d.item_id)
+UNION ALL
+SELECT pipeline_id, NULL, item_display_name, item_type, name_key, CASE WHEN has_dev THEN 'NotInWorkspace' ELSE 'Unknown' END
+FROM repository r JOIN known USING (scan_id)
+WHERE NOT EXISTS (SELECT 1 FROM dev d WHERE d.scan_id = r.scan_id AND d.name_key = r.name_key AND d.item_type = r.item_type)
+  AND NOT EXISTS (SELECT 1 FROM git_status g WHERE g.scan_id = r.scan_id AND g.name_key = r.name_key
+                  AND g.item_type = r.item_type)"""
+
+DIRTY_PROMOTION_CHECK_SQL = _with(*_CHAIN, LISTINGS) + """
+, edited AS (SELECT scan_id, item_id, max(modified_at) AS modified_at FROM listed WHERE stage = 'Dev' GROUP BY ALL),
+arrived AS (SELECT scan_id, name_key, last_promoted_at AS left_dev_at FROM promotions_by_stage WHERE target_stage = 'Test')
+SELECT a.pipeline_id, a.item_id, a.item_display_name, a.item_type, a.name_key, a.severity, modified_at, left_dev_at,
+       CASE WHEN modified_at <= left_dev_at THEN 'confirmed' WHEN modified_at > left_dev_at THEN 'edited_later'
+            ELSE 'unknown' END AS verdict
+FROM assessment a LEFT JOIN edited USING (scan_id, item_id) LEFT JOIN arrived USING (scan_id, name_key)
+WHERE a.v2_promoted_while_dirty"""
+
+UNPROVEN_CLEARANCES_SQL = _with(LATEST, STAGES, USERS, OPERATIONS, DEPLOYMENTS, DOWNSTREAM, PROMOTIONS) + f"""
+, judged AS (
+  SELECT d.*, count(p.operation_status) AS clearing_steps, bool_or(p.item_type = {_type("d.item_type")}) AS same_type,
+         coalesce(bool_or(p.item_type = {_type("d.item_type")} AND p.item_deploy_status = 'Succeeded'), false) AS proven
+  FROM downstream d JOIN promotions p ON p.scan_id = d.scan_id AND p.name_key = d.name_key AND p.target_stage = d.stage
+  GROUP BY ALL
+)
+SELECT pipeline_id, stage, item_id, item_display_name, item_type, name_key,
+       CASE WHEN same_type THEN 'failed_step' ELSE 'other_type' END AS reason, clearing_steps
+FROM judged WHERE NOT proven"""
+
+DEPLOYMENT_PERFORMANCE_SQL = _with(LATEST, STAGES, USERS, OPERATIONS) + """
+, ended AS (SELECT DISTINCT pipeline_id, operation_id, target_stage AS stage, operation_status, completed_at FROM operations
+            WHERE completed_at IS NOT NULL),
+recovered AS (
+  SELECT e.*, operation_status IS NOT DISTINCT FROM 'Failed' AS is_failed,
+         (SELECT min(completed_at) FROM ended s WHERE s.pipeline_id = e.pipeline_id AND s.stage = e.stage
+            AND s.operation_status = 'Succeeded' AND s.completed_at > e.completed_at) AS recovered_at
+  FROM ended e
+)
+SELECT pipeline_id, stage, CAST(date_trunc('week', completed_at) AS DATE) AS week, count(*) AS operations,
+       count_if(is_failed) AS failed, 100.0 * count_if(is_failed) / count(*) AS failure_rate,
+       avg((epoch_us(recovered_at) - epoch_us(completed_at)) / 3.6e9) FILTER (is_failed) AS recovery_hours,
+       count_if(is_failed AND recovered_at IS NULL) AS unrecovered
+FROM recovered GROUP BY ALL"""
+
+MEASURES_BY_CONTEXT_SQL = """
+WITH i AS (SELECT * FROM inventory WHERE object_type IN ('Report', 'SemanticModel')),
+contexts AS (
+  SELECT 'all' AS grouping, NULL AS value_1, NULL AS value_2
+  UNION ALL SELECT DISTINCT 'inventory', workspace, triplet_name FROM i
+  UNION ALL SELECT DISTINCT 'violations', triplet_name, violation_type FROM violations
+            WHERE workspace IN ('Test', 'Prod') AND object_name IN (SELECT object_name FROM i)
+), objects AS (
+  SELECT c.*, i.* FROM contexts c JOIN i ON c.grouping <> 'inventory' OR (i.workspace = value_1 AND i.triplet_name = value_2)
+), records AS (
+  SELECT c.*, v.*, v.triplet_name = value_1 OR c.grouping <> 'violations' AS own_triplet,
+         v.violation_type = value_2 OR c.grouping <> 'violations' AS own_type,
+         v.workspace IN (SELECT o.workspace FROM objects o WHERE o.grouping = c.grouping
+           AND o.value_1 IS NOT DISTINCT FROM c.value_1 AND o.value_2 IS NOT DISTINCT FROM c.value_2) AS in_workspaces
+  FROM contexts c JOIN violations v ON EXISTS (SELECT 1 FROM objects o WHERE o.grouping = c.grouping
+    AND o.value_1 IS NOT DISTINCT FROM c.value_1 AND o.value_2 IS NOT DISTINCT FROM c.value_2 AND o.object_name = v.object_name)
+), cards AS (
+  SELECT grouping, value_1, value_2, count(*) AS objects, nullif(count_if(exists_in_dev), 0) AS in_dev,
+         nullif(count_if(exists_in_git), 0) AS git_backed, nullif(count_if(exists_in_test), 0) AS test,
+         nullif(count_if(exists_in_prod), 0) AS prod,
+         nullif(count_if(sync_state = 'Synced' AND exists_in_dev AND exists_in_test AND exists_in_prod), 0) AS fully_synced
+  FROM objects GROUP BY ALL
+), totals AS (
+  SELECT grouping, value_1, value_2,
+         nullif(count_if(own_triplet AND own_type AND workspace IN ('Test', 'Prod')), 0) AS total_violations,
+         nullif(count_if(own_triplet AND violation_type = 'ORPHANED_OBJECT' AND workspace IN ('Test', 'Prod')), 0)
+           AS critical_orphans,
+         nullif(count_if(own_triplet AND own_type AND in_workspaces), 0) AS in_workspaces
+  FROM records GROUP BY ALL
+), tops AS (
+  SELECT grouping, value_1, value_2, arg_min(violation_type, (-n, violation_type)) AS top_violation_type FROM (
+    SELECT grouping, value_1, value_2, violation_type, count(*) AS n FROM records
+    WHERE own_triplet AND own_type AND workspace IN ('Test', 'Prod') GROUP BY ALL) GROUP BY ALL
+)
+SELECT c.grouping, c.value_1, c.value_2, objects, in_dev, git_backed, fully_synced, 100.0 * test / in_dev AS test_coverage,
+       100.0 * prod / in_dev AS prod_coverage, total_violations, critical_orphans, top_violation_type,
+       100.0 * (objects - coalesce(total_violations, 0)) / objects AS compliance_rate,
+       100.0 * (objects - coalesce(in_workspaces, 0)) / objects AS workspace_compliance_rate
+FROM contexts c
+LEFT JOIN cards k ON k.grouping = c.grouping AND k.value_1 IS NOT DISTINCT FROM c.value_1 AND k.value_2 IS NOT DISTINCT FROM c.value_2
+LEFT JOIN totals t ON t.grouping = c.grouping AND t.value_1 IS NOT DISTINCT FROM c.value_1 AND t.value_2 IS NOT DISTINCT FROM c.value_2
+LEFT JOIN tops p ON p.grouping = c.grouping AND p.value_1 IS NOT DISTINCT FROM c.value_1 AND p.value_2 IS NOT DISTINCT FROM c.value_2"""
+
+SLICER_CHOICES_SQL = """
+WITH v AS (SELECT *, violation_type IN ('ORPHANED_OBJECT', 'UNSYNCED') AS a, workspace = 'Test' AS b FROM violations),
+i AS (
+  SELECT *, CASE WHEN a THEN 'Yes' ELSE 'No' END AS has_violation FROM (
+    SELECT *, workspace = 'Prod' AS b, EXISTS (SELECT 1 FROM violations v WHERE v.object_name = i.object_name
+                                               AND v.triplet_name = i.triplet_name) AS a FROM inventory i)
+), offered AS (
+  SELECT 'violations' AS page, 'violation_type' AS slicer, violation_type AS value, a AS selected FROM v WHERE b
+  UNION SELECT 'violations', 'workspace', workspace, b FROM v WHERE a
+  UNION SELECT 'violations', 'object_type', object_type, false FROM v WHERE a AND b
+  UNION SELECT 'violations', 'triplet_name', triplet_name, false FROM v WHERE a AND b
+  UNION SELECT 'inventory', 'has_violation', has_violation, a FROM i WHERE b
+  UNION SELECT 'inventory', 'workspace', workspace, b FROM i WHERE a
+  UNION SELECT 'inventory', 'object_type', object_type, false FROM i WHERE a AND b
+  UNION SELECT 'inventory', 'triplet_name', triplet_name, false FROM i WHERE a AND b
+)
+SELECT * FROM offered WHERE value IS NOT NULL"""
+
 # Reference SQL by query name.
 REFERENCE_SQL: dict[str, str] = {
     name[:-4].lower(): value for name, value in dict(globals()).items()

@@ -15,6 +15,8 @@ from stagegate.operators import ingest as I
 from stagegate.operators import listings as W
 from stagegate.operators import scans as S
 from stagegate.plans.frames import ScanFrames
+from stagegate.session import materialize, run_folder
+from stagegate.sinks.snapshots import SnapshotStore
 from stagegate.sources.landed import LandedTables
 
 # Other names that pipelines commonly give to their Dev and Prod stages.
@@ -51,9 +53,16 @@ def operation_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.operation_times(LandedTables.read(spark, data_dir).operation_docs)
 
 
-def deployment_steps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deployed item steps of each pipeline's operations within the 30-day lookback."""
-    return ScanFrames.latest(spark, data_dir).deployments.select(*I.DEPLOYMENT_STEP_COLUMNS)
+def deployment_steps(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Deployed item steps of each pipeline's operations within the 30-day lookback.
+
+    They are also published as the deployments snapshot table of the store at
+    ``target``, a fresh folder under the shared checkpoint root when not given.
+    """
+    f = ScanFrames.latest(spark, data_dir)
+    steps = materialize(f.deployments, "deployment-steps")
+    SnapshotStore(spark, target or run_folder(spark, "deployments")).write_scans(f.scans, {"deployments": steps})
+    return steps.select(*I.DEPLOYMENT_STEP_COLUMNS)
 
 
 def commit_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,3 +125,27 @@ def promotion_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours from each item's newest commit to its next successful promotion into Test and Prod."""
     f = ScanFrames.latest(spark, data_dir)
     return H.promotion_lead_time(f.last_commits, f.deployments)
+
+
+def full_git_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every item of Dev and of the repository with its sync state, unchanged ones included."""
+    f = ScanFrames.latest(spark, data_dir)
+    return W.full_git_status(f.scans, f.git_status, f.landed.status_docs, f.landed.listing("workspace_item_docs"),
+                             f.landed.listing("repo_item_docs"))
+
+
+def dirty_promotion_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether items flagged as promoted while uncommitted really had their edit promoted."""
+    f = ScanFrames.latest(spark, data_dir)
+    return W.dirty_promotion_check(f.assessment, f.workspace_items, f.promotions_by_stage)
+
+
+def unproven_clearances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test and Prod items cleared only by a namesake of another type or by a failed step."""
+    f = ScanFrames.latest(spark, data_dir)
+    return H.unproven_clearances(f.downstream, f.deployments)
+
+
+def deployment_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deployments, failures and recovery times per pipeline, stage and week."""
+    return H.deployment_performance(ScanFrames.latest(spark, data_dir).operations)

@@ -38,45 +38,75 @@ SCAN_RUNS_DDL = ("scan_id bigint, pipeline_id string, triplet_name string, dev_w
                  "test_workspace_id string, prod_workspace_id string, repo_name string, "
                  "as_of timestamp, landed_at timestamp, complete boolean")
 
-# Declared shapes of the response bodies (only the fields the jobs use).
-STATUS_BODY = ("workspaceHead string, remoteCommitHash string, "
-               "changes array<struct<itemMetadata: struct<itemIdentifier: struct<objectId: string>, "
-               "displayName: string, itemType: string>, workspaceChange: string, "
-               "remoteChange: string, conflictType: string>>")
-ITEMS_BODY = "value array<struct<id: string, displayName: string, type: string>>"
-ROLES_BODY = ("value array<struct<principal: struct<id: string, userPrincipalName: string, "
-              "displayName: string>>>")
-STAGES_BODY = "stages array<struct<id: string, displayName: string>>"
-OPERATIONS_BODY = ("value array<struct<id: string, type: string, status: string, "
-                   "executionStartTime: variant, executionEndTime: variant, "
-                   "sourceStageId: string, targetStageId: string, performedBy: struct<id: string>>>")
-DETAIL_BODY = ("status string, executionPlan struct<steps: array<struct<status: string, "
-               "preDeploymentDiffState: string, sourceAndTarget: struct<sourceItemId: string, "
-               "sourceItemDisplayName: string, targetItemId: string, itemType: string>>>>")
-COMMITS_BODY = ("value array<struct<commitId: string, author: struct<name: string, email: string, "
-                "date: variant>, comment: string>>")
-CHANGES_BODY = "changes array<struct<item: struct<path: string>, changeType: string>>"
-LISTING_BODY = ("value array<struct<id: string, displayName: string, type: string, modifiedDateTime: variant, "
-                "modifiedBy: struct<id: string>>>")
-REPOSITORY_BODY = "value array<struct<metadata: struct<displayName: string>>>"
-
-
-def is_complete(body: Column) -> Column:
-    """Whether the body is one complete JSON value; false for NULL.
-
-    A parser stops after the first complete value.  Read as the only element
-    of an array, a body with text after its value is invalid.
-    """
-    values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>")
-    return F.coalesce(F.size(values) == 1, F.lit(False))
+@dataclass(frozen=True)
+class Body:
+    """The declared shape of a response: where its list is, the fields of the elements, and further fields."""
+
+    path: str
+    element: str
+    fields: str = ""
+
+    def schema(self, element: str) -> str:
+        """The shape with elements of the given type."""
+        outer, *inner = self.path.split(".")
+        listed = f"struct<{inner[0]}: array<{element}>>" if inner else f"array<{element}>"
+        return f"struct<{self.fields}{outer}: {listed}>"
+
+
+STATUS_BODY = Body("changes", "struct<itemMetadata: struct<itemIdentifier: struct<objectId: string>, displayName: string, "
+                              "itemType: string>, workspaceChange: string, remoteChange: string, conflictType: string>",
+                   "workspaceHead: string, remoteCommitHash: string, ")
+ITEMS_BODY = Body("value", "struct<id: string, displayName: string, type: string>")
+ROLES_BODY = Body("value", "struct<role: string, principal: struct<id: string, type: string, userPrincipalName: string, "
+                           "displayName: string>>")
+STAGES_BODY = Body("stages", "struct<id: string, displayName: string>")
+OPERATIONS_BODY = Body("value", "struct<id: string, type: string, status: string, executionStartTime: variant, "
+                                "executionEndTime: variant, sourceStageId: string, targetStageId: string, "
+                                "performedBy: struct<id: string>>")
+DETAIL_BODY = Body("executionPlan.steps", "struct<status: string, preDeploymentDiffState: string, sourceAndTarget: "
+                                          "struct<sourceItemId: string, sourceItemDisplayName: string, "
+                                          "targetItemId: string, itemType: string>>", "status: string, ")
+COMMITS_BODY = Body("value", "struct<commitId: string, author: struct<name: string, email: string, date: variant>, "
+                             "comment: string>")
+CHANGES_BODY = Body("changes", "struct<item: struct<path: string>, changeType: string>")
+LISTING_BODY = Body("value", "struct<id: string, displayName: string, type: string, modifiedDateTime: variant, "
+                             "modifiedBy: struct<id: string>>")
+REPOSITORY_BODY = Body("value", "struct<path: string, metadata: struct<type: string, displayName: string>>")
+
+BODIES = {
+    "status_docs": STATUS_BODY, "item_page_docs": ITEMS_BODY, "role_docs": ROLES_BODY, "stage_docs": STAGES_BODY,
+    "operation_docs": OPERATIONS_BODY, "operation_detail_docs": DETAIL_BODY, "commit_docs": COMMITS_BODY,
+    "commit_change_docs": CHANGES_BODY,
+}
+
 
+def with_doc(df: DataFrame, shape: Body) -> DataFrame:
+    """Adds ``is_readable`` and ``doc``, the declared fields of a readable body, with its list as ``items``.
 
-def parsed(body: Column, fields: str) -> Column:
-    """The declared fields of a body, NULL when unreadable.
+    A parser stops after the first complete value.  The body is therefore read
+    as the only element of a list that another field follows: text after its
+    value, or a stray bracket, leaves that list or that field incomplete.
 
-    The body is read as a member of an object for the same reason.
+    One element of another type turns a whole list NULL.  Only then are the
+    elements read one by one, and those that are no objects left out.
     """
-    return F.from_json(F.concat(F.lit('{"doc":'), body, F.lit("}")), f"doc struct<{fields}>")["doc"]
+    around = F.concat(F.lit('{"doc":['), F.col("body"), F.lit('],"end":0}'))
+    read = df.withColumn("_read", F.from_json(around, f"doc array<{shape.schema(shape.element)}>, end int"))
+    # a complete value that is no object, such as a number, gives no list of objects
+    values = F.when(F.col("_read.doc").isNotNull(), F.size("_read.doc")).otherwise(
+        F.size(F.from_json(around, "doc array<string>")["doc"]))
+    texts = F.get(F.from_json(around, f"doc array<{shape.schema('string')}>")["doc"], F.lit(0))
+    items = F.get("_read.doc", F.lit(0))
+    for name in shape.path.split("."):
+        texts, items = texts[name], items[name]
+    one_by_one = F.transform(F.filter(texts, lambda e: e.startswith("{")), lambda e: F.from_json(
+        F.concat(F.lit('{"e":'), e, F.lit("}")), f"e {shape.element}")["e"])
+    further = [F.get("_read.doc", F.lit(0))[f.split(":")[0]].alias(f.split(":")[0])
+               for f in shape.fields.split(", ") if f]
+    return read.withColumns({
+        "is_readable": F.coalesce(F.col("_read.end").isNotNull() & (values == 1), F.lit(False)),
+        "doc": F.struct(*further, F.coalesce(items, one_by_one).alias("items")),
+    }).withColumn("doc", F.when(F.col("is_readable"), F.col("doc"))).drop("_read")
 
 
 def elements(values: Column) -> Column:
@@ -89,24 +119,26 @@ def elements(values: Column) -> Column:
     return F.coalesce(values, F.array())
 
 
-def readable(df: DataFrame, fields: str) -> DataFrame:
-    """Documents whose body parses, with its declared fields in column ``doc``."""
-    return df.withColumn("doc", parsed(F.col("body"), fields)).where(F.col("doc").isNotNull())
+def readable(df: DataFrame, shape: Body) -> DataFrame:
+    """Documents whose body is one complete JSON value, with its declared fields in column ``doc``."""
+    return with_doc(df, shape).where("is_readable").drop("is_readable")
 
 
-def unreadable(df: DataFrame) -> DataFrame:
+def unreadable(df: DataFrame, shape: Body) -> DataFrame:
     """Documents set aside: NULL body or not one complete JSON value."""
-    return df.where(~is_complete(F.col("body")))
+    return with_doc(df, shape).where("not is_readable").drop("is_readable", "doc")
 
 
-def distinct_documents(df: DataFrame) -> DataFrame:
-    """Collapse documents landed twice as identical rows into one.
+def distinct_documents(df: DataFrame, shape: Body) -> DataFrame:
+    """Documents with ``doc`` instead of the body; documents landed twice as identical rows count once.
 
     The same response is sometimes landed twice within a scan; rows equal in
     every column are one document.  The same document landed by two scans
-    differs in ``scan_id`` and stays twice.
+    differs in ``scan_id`` and stays twice.  Bodies are compared by digest, so
+    only the declared fields move between executors.
     """
-    return df.dropDuplicates()
+    read = with_doc(df, shape).withColumn("body", F.sha2("body", 256)).drop("is_readable")
+    return read.dropDuplicates([c for c in read.columns if c != "doc"]).drop("body")
 
 
 @dataclass(frozen=True)

@@ -52,7 +52,7 @@ def make_batch_handler(landing: str, store: SnapshotStore, lookback_days: int =
             if scans.isEmpty():
                 return
             frames = ScanFrames(LandedTables.read(store.spark, landing), scans, lookback_days)
-            publish_scans(frames, store, skip_empty=False, summaries=f"{store.root}/_summaries")
+            publish_scans(frames, store, skip_empty=False, summaries=True)
     return handle
 
 
@@ -92,6 +92,6 @@ def scan_on_arrival(spark: SparkSession, data_dir: str, target: str | None = Non
     Returns the published state once every manifest present has been processed.
     """
     target = target or run_folder(spark, "arrival")
-    query = start_refresh(spark, f"{data_dir}/scan_runs*.parquet", data_dir, target, f"{target}/_checkpoint")
+    query = start_refresh(spark, f"{data_dir}/scan_runs[.]parquet", data_dir, target, f"{target}/_checkpoint")
     query.awaitTermination()
     return published_state(SnapshotStore(spark, target))
