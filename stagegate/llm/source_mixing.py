@@ -128,8 +128,34 @@ def _tilts(targets: DataFrame, sizes: DataFrame, most: int) -> DataFrame:
             .applyInPandas(solve, "source_key string, mean double, tilt double"))
 
 
-def _round_copies(rows: pd.DataFrame) -> pd.DataFrame:
-    """Whole copies from rates; each document takes up the error of those before it."""
+def _settle(size: np.ndarray, copies: np.ndarray, owed: float, most: int) -> np.ndarray:
+    """Copies after single steps that bring the words still owed closest to zero.
+
+    A step takes one document once more, another once less, or does both.
+    """
+    some = size > 0
+    while some.any() and abs(owed) > size[some].min() / 2:
+        more, less = (np.append(np.flatnonzero(can & some), -1) for can in (copies < most, copies > 0))
+        gain, loss = (np.append(size[places[:-1]], 0) for places in (more, less))
+        order = np.argsort(loss, kind="stable")
+        near = np.searchsorted(loss[order], gain - owed)
+        choices = order[np.clip(np.stack((near - 1, near)), 0, len(order) - 1)]
+        left = owed - gain + loss[choices]
+        row, column = np.unravel_index(np.abs(left).argmin(), left.shape)
+        if abs(left[row, column]) >= abs(owed) - 1e-6:
+            break
+        for place, step in ((more[column], 1), (less[choices[row, column]], -1)):
+            if place >= 0:
+                copies[place] += step
+        owed = left[row, column]
+    return copies
+
+
+def _round_copies(rows: pd.DataFrame, most: int) -> pd.DataFrame:
+    """Whole copies from rates; each document takes up the error of those before it.
+
+    What a few short documents cannot make up for a long one is settled at the end.
+    """
     rows = rows.sort_values(["size", "doc_id"], ascending=[False, True], kind="stable")
     copies, owed = [], 0.0
     for size, rate in zip(rows["size"].tolist(), rows["rate"].tolist()):
@@ -138,6 +164,7 @@ def _round_copies(rows: pd.DataFrame) -> pd.DataFrame:
         take = low + (rate - low > 1e-9 and owed - low * size >= size / 2)
         owed -= take * size
         copies.append(take)
+    copies = _settle(rows["size"].to_numpy(float), np.array(copies), owed, most)
     return rows.assign(copies=copies)[["doc_id", "source", "size", "source_size", "target", "copies"]]
 
 
@@ -158,7 +185,7 @@ def mix(documents: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE,
              .select("doc_id", "source", "size", "source_size", "target", rate.alias("rate"),
                      F.concat_ws(":", name, chunk).alias("chunk")))
     schema = "doc_id bigint, source string, size bigint, source_size bigint, target double, copies int"
-    return (rated.groupBy("chunk").applyInPandas(_round_copies, schema)
+    return (rated.groupBy("chunk").applyInPandas(lambda rows: _round_copies(rows, most), schema)
             .withColumn("taken", F.col("size") * F.col("copies")))
 
 

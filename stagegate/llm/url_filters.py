@@ -53,13 +53,15 @@ def split_urls(pages: DataFrame) -> DataFrame:
 def _indexed_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     """Each rule with its pattern, under its token of fewest uses among the URLs.
 
+    Of rules that differ in their verdict only, the one that blocks counts.
+
     A path that does not end in a separator may end inside a URL's token, so
     its last token is no index entry; the host always supplies one.
     """
-    rules = (rules.dropDuplicates(["host", "path"])
-             .withColumn("host", F.translate("host", UPPER, LOWER))
+    whole_host = F.when(F.col("path") == "", F.lit(r"(/|\z)")).otherwise("")
+    rules = (rules.groupBy(F.translate("host", UPPER, LOWER).alias("host"), "path").agg(F.max("verdict").alias("verdict"))
              .withColumn("rule", F.concat("host", "path"))
-             .withColumn("pattern", F.concat(F.lit(r"^([^/]*\.)?"), _literal("rule"))))
+             .withColumn("pattern", F.concat(F.lit(r"^([^/]*\.)?"), _literal("rule"), whole_host)))
     whole = F.regexp_replace("rule", r"[^./?#:@&=_~%+-]*$", "")
     whole = F.when(F.col("path") == "", F.col("host")).otherwise(whole)
     listed = rules.withColumn("token", F.explode(_tokens(whole)))

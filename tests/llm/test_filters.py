@@ -122,6 +122,16 @@ def test_mix_meets_the_targets(spark):
     assert source_mixing.mix(frame.limit(0)).count() == 0
 
 
+def test_small_sources_meet_their_targets(spark):
+    """Within the shortest document's length, wherever copies allow it."""
+    rng = random.Random(6)
+    documents = [(s * 100 + i, "w " * rng.randint(20, 1500), f"s{s:02}", "") for s in range(30) for i in range(10)]
+    got = source_mixing.mix(spark.createDataFrame(documents, "doc_id bigint, text string, source string, size string")).toPandas()
+    for _, rows in got.groupby("source"):
+        assert rows["copies"].between(0, 2).all()
+        assert abs(rows["taken"].sum() - rows["target"].iloc[0]) <= rows["size"].min()
+
+
 def test_newton_steps_reach_hard_targets():
     size, count = np.array([1.0, 50, 400, 1e6]), np.array([1000.0, 80, 9, 1])
     for part in (1e-4, 0.3, 1.0, 1.7, 1.9999):
@@ -129,3 +139,12 @@ def test_newton_steps_reach_hard_targets():
         tilt = source_mixing.solve_tilt(size, count, target, 300.0, 2)
         rate = np.minimum(2, np.exp(np.minimum(tilt * size / (size + 300), 1)))
         assert (size * count) @ rate == pytest.approx(target, rel=1e-6)
+
+
+def test_rule_for_a_whole_host_and_repeated_rules(spark):
+    pages = spark.createDataFrame(list(enumerate(["http://plain.iox/io", "http://plain.io", "http://a.plain.io/x", "http://b.org/x/1"])),
+                                  "page_id bigint, url string")
+    rules = spark.createDataFrame([("Plain.io", "", "block"), ("b.org", "/x", "allow"), ("B.org", "/x", "block")],
+                                  "host string, path string, verdict string")
+    got = {r["page_id"]: r["verdict"] for r in url_filters.judge_urls(pages, rules).collect()}
+    assert got == {0: "allow", 1: "block", 2: "block", 3: "block"}
