@@ -33,12 +33,13 @@ def snapshot_frames(frames: ScanFrames) -> dict[str, DataFrame]:
 
 
 def publish_scans(frames: ScanFrames, store: SnapshotStore, skip_empty: bool = True,
-                  width_report: str | None = None, summaries: bool = False) -> None:
+                  summaries: bool = False, quarantine: bool = False) -> None:
     """Write the four tables of the chain's scans into ``store`` and publish them.
 
-    Parquet has no column widths, so every row is stored; values wider than
-    the relational target's columns are listed in ``width_report`` (when
-    given) and refused later by the database export.  With ``skip_empty`` a
+    Parquet has no column widths, so every row is stored; columns with values
+    wider than the relational target's are found during the write, listed by
+    ``store.over_wide`` and refused later by the database export.  With
+    ``quarantine`` the scans' unreadable documents are stored too.  With ``skip_empty`` a
     table that has no rows at all is not written, and readers keep the
     previous snapshot of it.  With ``summaries`` the run's summaries are stored
     with it, and replace those of earlier runs once its scans are published.
@@ -49,13 +50,14 @@ def publish_scans(frames: ScanFrames, store: SnapshotStore, skip_empty: bool = T
         if skip_empty and df.isEmpty():
             continue
         tables[name] = df
-    if width_report:
-        overflow_report(snapshot_frames(frames)).write.mode("overwrite").parquet(width_report)
     run = store.new_run()
+    if quarantine:
+        (G.quarantined_documents(G.checked_documents(frames.landed, frames.scans))
+         .write.parquet(f"{store.root}/_quarantine/run={run}"))
     if summaries:
         write_summary_records(run_summary(frames.scans, frames.git_status, frames.assessment),
                               f"{store.root}/_summaries/run={run}")
-    store.write_scans(frames.scans, tables, run)
+    store.write_scans(frames.landed.with_document_counts(frames.scans), tables, run, measure_widths=True)
 
 
 def run_summary(scans: DataFrame, git_status: DataFrame, assessment: DataFrame) -> DataFrame:
@@ -84,25 +86,16 @@ def run_summary(scans: DataFrame, git_status: DataFrame, assessment: DataFrame)
     return j.withColumn("sync_rate", rate).withColumn("action_required", F.col("prod_direct_edits") > 0)
 
 
-def compliance_scan(spark: SparkSession, data_dir: str, target: str | None = None,
-                    width_report: bool = False) -> DataFrame:
+def compliance_scan(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Landed responses in, four snapshot tables out, one run summary per pipeline back.
 
-    Unreadable documents of the scanned scans go to ``<target>/_quarantine``;
-    the snapshots of each pipeline's newest complete scan are written and
-    published together; the run summary is stored as JSON records with them
-    and returned.  With ``width_report`` the columns
-    whose values exceed the relational widths are listed in
-    ``<target>/_width_report``.
+    The snapshots of each pipeline's newest complete scan are written and
+    published together, with the scans' unreadable documents and the run
+    summary as JSON records, which is also returned.
     """
     target = target or run_folder(spark, "compliance-scan")
     frames = ScanFrames.latest(spark, data_dir)
-    (G.quarantined_documents(G.checked_documents(frames.landed, frames.scans)).write.mode("append").partitionBy("table_name")
-     .parquet(f"{target}/_quarantine"))
-    store = SnapshotStore(spark, target)
-    publish_scans(frames, store, skip_empty=True,
-                  width_report=f"{target}/_width_report" if width_report else None,
-                  summaries=True)
+    publish_scans(frames, SnapshotStore(spark, target), summaries=True, quarantine=True)
     return run_summary(frames.scans, frames.git_status, frames.assessment).select(*SUMMARY_COLUMNS)
 
 

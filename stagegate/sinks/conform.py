@@ -50,6 +50,8 @@ COLUMN_WIDTHS: dict[str, int] = {
     "last_commit_msg": 512,
 }
 
+OVERFLOW_DDL = "table_name string, column_name string, width int, over bigint, max_length int"
+
 # Columns every stored snapshot row also keeps: which pipeline and scan it belongs to.
 KEY_COLUMNS = ("pipeline_id", "scan_id")
 
@@ -88,6 +90,21 @@ def split_overflow(df: DataFrame) -> tuple[DataFrame, DataFrame]:
             flagged.where(F.col("_overflow")).drop("_overflow"))
 
 
+def width_measures(table: str) -> list[Column]:
+    """Per column of limited width: how many values exceed it, and the greatest length."""
+    measures = []
+    for c, w in widths_of(table).items():
+        length = F.length(F.col(c))
+        measures += [F.count_if(length > F.lit(w)).alias(f"{c}__over"), F.max(length).alias(f"{c}__max")]
+    return measures
+
+
+def over_wide_columns(table: str, measured: dict[str, int]) -> list[tuple[str, str, int, int, int]]:
+    """The rows of ``overflow_report`` for one table, from its ``width_measures`` taken while it was written."""
+    return [(table, c, w, measured[f"{c}__over"], measured[f"{c}__max"])
+            for c, w in widths_of(table).items() if measured.get(f"{c}__over")]
+
+
 def overflow_report(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per (table, column) whose non-NULL values exceed the width.
 
@@ -97,11 +114,7 @@ def overflow_report(tables: dict[str, DataFrame]) -> DataFrame:
     frames = []
     for table, df in tables.items():
         widths = widths_of(table)
-        aggs = []
-        for c, w in widths.items():
-            length = F.length(F.col(c))
-            aggs += [F.count_if(length > F.lit(w)).alias(f"{c}__over"), F.max(length).alias(f"{c}__max")]
-        per = df.agg(*aggs)
+        per = df.agg(*width_measures(table))
         rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(w).alias("width"),
                                   F.col(f"{c}__over").cast("bigint").alias("over"),
                                   F.col(f"{c}__max").cast("int").alias("max_length"))

@@ -18,6 +18,7 @@ turns bodies into typed values:
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -174,6 +175,13 @@ class LandedTables:
     def docs(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def with_document_counts(self, scans: DataFrame) -> DataFrame:
+        """``scans`` with ``documents``, how many have landed for each; no body is read."""
+        landed = reduce(DataFrame.union, [
+            self.docs(name).select("scan_id").join(scans.select("scan_id"), "scan_id", "left_semi") for name in DOC_TABLES])
+        counts = landed.groupBy("scan_id").agg(F.count(F.lit(1)).alias("documents"))
+        return scans.join(counts, "scan_id", "left").fillna(0, ["documents"])
+
     def listing(self, name: str) -> DataFrame:
         """``workspace_item_docs`` or ``repo_item_docs``."""
         return self.scan_runs.sparkSession.read.parquet(f"{self.folder}/{name}.parquet")

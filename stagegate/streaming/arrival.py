@@ -11,6 +11,11 @@ Restarts are safe: the stream's checkpoint records which manifest files were
 processed, and re-running a batch rewrites the same scan folders with the
 same rows and appends an equivalent publish-log row, leaving the published
 state unchanged.  No state store is needed; the publish log is the state.
+
+Documents may land after their scan's manifest.  A second stream follows the
+document tables, of which it reads only scan ids.  The publish log says how
+many documents a scan had; a published scan that has more by now is assessed
+and published anew.
 """
 
 from __future__ import annotations
@@ -25,7 +30,7 @@ from stagegate.plans.frames import ScanFrames
 from stagegate.plans.publish import publish_scans
 from stagegate.session import checkpoint_root, materialize, run_folder, temporary_tables
 from stagegate.sinks.snapshots import SnapshotStore
-from stagegate.sources.landed import SCAN_RUNS_DDL, LandedTables
+from stagegate.sources.landed import DOC_TABLES, SCAN_RUNS_DDL, LandedTables
 
 
 def newer_than_published(candidates: DataFrame, store: SnapshotStore) -> DataFrame:
@@ -56,6 +61,36 @@ def make_batch_handler(landing: str, store: SnapshotStore, lookback_days: int =
     return handle
 
 
+def grown_since_published(scans: DataFrame, store: SnapshotStore) -> DataFrame:
+    """Those of ``scans`` (with ``documents``) that had fewer documents when they were published last."""
+    known = store.publish_log().groupBy("pipeline_id", "scan_id").agg(F.max("documents").alias("known"))
+    return scans.join(known, ["pipeline_id", "scan_id"]).where("documents > known").drop("known", "documents")
+
+
+def make_late_handler(landing: str, store: SnapshotStore, lookback_days: int = 30):
+    """The foreachBatch function over newly landed documents: refresh the published scans they belong to."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with temporary_tables(store.spark):
+            landed = LandedTables.read(store.spark, landing)
+            touched = (S.latest_complete_scans(landed.scan_runs).drop("scans")
+                       .join(batch.select("scan_id").distinct(), "scan_id", "left_semi"))
+            scans = materialize(grown_since_published(landed.with_document_counts(touched), store), "grown-scans")
+            if not scans.isEmpty():
+                publish_scans(ScanFrames(landed, scans, lookback_days), store, skip_empty=False, summaries=True)
+    return handle
+
+
+def start_late_documents(spark: SparkSession, landing: str, target: str, checkpoint: str,
+                         available_now: bool = True, lookback_days: int = 30) -> StreamingQuery:
+    """Start the stream that assesses published scans anew when more of their documents land."""
+    checkpoint_root(spark)
+    writer = (spark.readStream.schema("scan_id bigint").parquet(f"{landing}/{{{','.join(DOC_TABLES)}}}.parquet").writeStream
+              .foreachBatch(make_late_handler(landing, SnapshotStore(spark, target), lookback_days))
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
 def start_refresh(spark: SparkSession, manifests: str, landing: str, target: str,
                   checkpoint: str, available_now: bool = True, max_files_per_trigger: int | None = None,
                   lookback_days: int = 30) -> StreamingQuery:
@@ -89,9 +124,9 @@ def published_state(store: SnapshotStore) -> DataFrame:
 def scan_on_arrival(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Run the refresh stream over a landing area's manifests until caught up.
 
-    Returns the published state once every manifest present has been processed.
+    Returns the published state once every manifest and document present has been processed.
     """
     target = target or run_folder(spark, "arrival")
-    query = start_refresh(spark, f"{data_dir}/scan_runs[.]parquet", data_dir, target, f"{target}/_checkpoint")
-    query.awaitTermination()
+    start_refresh(spark, f"{data_dir}/scan_runs[.]parquet", data_dir, target, f"{target}/_checkpoint").awaitTermination()
+    start_late_documents(spark, data_dir, target, f"{target}/_late_checkpoint").awaitTermination()
     return published_state(SnapshotStore(spark, target))

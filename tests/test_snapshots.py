@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from stagegate.plans import publish, scan
-from stagegate.sinks.snapshots import SnapshotStore
+from stagegate.sinks.conform import overflow_report
+from stagegate.sinks.snapshots import SNAPSHOT_TABLES, SnapshotStore
 
 
 def test_publish_twice_never_doubles(spark, small_dir, scratch):
@@ -52,3 +53,23 @@ def test_views_refresh_reads_published_snapshots(spark, small_dir, scratch):
     assert counts["violation_summary"] == reports.violation_summary(spark, small_dir).count()
     assert counts["deployments_with_status"] == reports.deployments_with_status(spark, small_dir).count()
     assert counts["git_health_summary"] == reports.git_health_summary(spark, small_dir).count()
+
+
+def test_quarantine_and_widths_follow_the_published_run(spark, odd_dir, scratch):
+    """Running a scan again repeats neither its unreadable documents nor its over-wide columns."""
+    store, found = SnapshotStore(spark, scratch), []
+    for _ in range(2):
+        publish.compliance_scan(spark, odd_dir, scratch).collect()
+        found.append((sorted(map(str, store.quarantined().collect())), sorted(store.over_wide().collect())))
+    assert found[0] == found[1] and found[0][0]
+    stored = {t: store.read(t, keep_previous_when_empty=False) for t in SNAPSHOT_TABLES}
+    assert found[0][1] == sorted(overflow_report(stored).collect())
+
+
+def test_over_wide_values_are_found_while_writing(spark, scratch):
+    store = SnapshotStore(spark, scratch)
+    wide = spark.createDataFrame([("p", 1, "x" * 129), ("p", 1, "y"), ("p", 1, None)], "pipeline_id string, scan_id bigint, item_id string")
+    scans = spark.sql("SELECT 'p' AS pipeline_id, 1L AS scan_id, timestamp'2026-01-01' AS as_of")
+    store.write_scans(scans, {"git_status": wide, "stage_items": wide.limit(0)}, measure_widths=True)
+    assert [tuple(r) for r in store.over_wide().collect()] == [("git_status", "item_id", 128, 1, 129)]
+    assert store.read("git_status").count() == 3

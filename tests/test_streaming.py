@@ -110,6 +110,24 @@ def test_refresh_sees_documents_that_land_after_its_start(spark, small_dir, scra
     assert got == whole and set(got) == {first["scan_id"], second["scan_id"]} and min(got.values()) > 0
 
 
+def test_documents_after_their_manifest(spark, small_dir, scratch):
+    """A scan is published without some of its documents; they land later."""
+    landed, landing, target = LandedTables.read(spark, small_dir), f"{scratch}/landing", f"{scratch}/published"
+    late = F.col("stage") == "Prod"
+    for name in ["scan_runs", *DOC_TABLES]:
+        table = getattr(landed, name)
+        (table.where(~late) if name == "item_page_docs" else table).write.parquet(f"{landing}/{name}.parquet")
+    before = sorted(arrival.scan_on_arrival(spark, landing, target).collect())
+    store = SnapshotStore(spark, target)
+    runs = store.publish_log().count()
+    landed.item_page_docs.where(late).write.mode("append").parquet(f"{landing}/item_page_docs.parquet")
+    after = sorted(arrival.scan_on_arrival(spark, landing, target).collect())
+    assert after == sorted(arrival.scan_on_arrival(spark, small_dir).collect()) != before
+    again = store.publish_log().count()
+    arrival.start_late_documents(spark, landing, target, f"{scratch}/replay").awaitTermination()
+    assert runs < again == store.publish_log().count()
+
+
 def test_interrupted_log_write_changes_nothing(spark, scratch):
     """Made-up details: files of a version that was never listed are not read."""
     log = deployment_log.DeploymentLog(spark, f"{scratch}/log", 2)
