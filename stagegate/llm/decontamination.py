@@ -197,7 +197,10 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, window: int = WIND
 
 
 def clean_documents(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The documents that hold no benchmark window."""
-    hit = (decontaminate(documents, benchmark, window).where("contaminated")
-           .select(F.col("doc_id").alias("_hit")))
-    return documents.join(hit, documents["doc_id"] == hit["_hit"], "left_anti")
+    """The documents that hold no benchmark window.
+
+    Each text is judged by itself, also where doc_ids are missing or repeated.
+    """
+    texts = documents.select(F.xxhash64("text").alias("doc_id"), "text")
+    hit = decontaminate(texts, benchmark, window).where("contaminated").select(F.col("doc_id").alias("_hit")).distinct()
+    return documents.join(hit, F.xxhash64(documents["text"]) == hit["_hit"], "left_anti")

@@ -62,15 +62,15 @@ def simhash(text: str | None, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(ones * 2 > len(starts)).tobytes(), "big")
 
 
-def fingerprints(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """doc_id and its fingerprint as a signed bigint, one row per document."""
+def fingerprints(documents: DataFrame, shingle_words: int = 4, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The keys (numbers) and the fingerprint as a signed bigint, one row per document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            marks = np.array([simhash(t.as_py(), shingle_words) for t in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(marks.view(np.int64))],
-                                             names=["doc_id", "mark"])
-    return (documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string"))
-            .mapInArrow(run, "doc_id bigint, mark bigint"))
+            marks = np.array([simhash(t.as_py(), shingle_words) for t in batch.column(len(keys))], np.uint64)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(marks.view(np.int64))],
+                                             names=[*keys, "mark"])
+    return (documents.select(*(F.col(k).cast("bigint").alias(k) for k in keys), F.col("text").cast("string"))
+            .mapInArrow(run, ", ".join(f"{k} bigint" for k in (*keys, "mark"))))
 
 
 def _keys(mark: str) -> Column:
@@ -142,7 +142,26 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, max_bits: int
 
 
 def keep_one_per_group(documents: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """The documents without those that have a near duplicate of smaller doc_id in their group."""
-    dropped = (near_duplicates(documents, shingle_words, max_bits)
-               .where("doc_id <> component_id").select(F.col("doc_id").alias("_dropped")))
-    return documents.join(dropped, documents["doc_id"] == dropped["_dropped"], "left_anti")
+    """One document of each group of near duplicates, and all others.
+
+    The one of smallest doc_id stays; a missing doc_id comes last.  Where rows
+    share that doc_id, or none has one, a hash of the text decides, and of rows
+    that repeat both, one stays.
+    """
+    keyed = documents.withColumns({"_id": F.col("doc_id").cast("bigint"), "_version": F.xxhash64("text")})
+    prints = materialize(fingerprints(keyed, shingle_words, ("_id", "_version")), "fingerprints")
+    linked = materialize(mark_components(prints.select("mark").distinct(), max_bits), "fingerprint-components")
+    rows = materialize(prints.join(linked, "mark", "left").groupBy(
+        F.coalesce("component", "mark").alias("group"), "_id", "_version").agg(F.count(F.lit(1)).alias("n")), "group-members")
+    place = F.struct(F.col("_id").isNull().alias("missing"), "_id", "_version")
+    first = materialize(rows.groupBy("group").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("members"))
+                        .where("members > 1").drop("members"), "group-leaders")
+    dropped = rows.join(first, "group").where(~place.eqNullSafe(F.col("first")))
+
+    def among(other: DataFrame, how: str, kept: DataFrame) -> DataFrame:
+        other = other.select(F.col("_id").alias("_other"), F.col("_version").alias("_other_version"))
+        return kept.join(other, F.col("_id").eqNullSafe(F.col("_other")) & (F.col("_version") == F.col("_other_version")), how)
+
+    kept, repeated = among(dropped, "left_anti", keyed), rows.where("n > 1")
+    once = among(repeated, "left_semi", kept).dropDuplicates(["_id", "_version"])
+    return among(repeated, "left_anti", kept).unionByName(once).select(*documents.columns)

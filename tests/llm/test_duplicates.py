@@ -132,6 +132,15 @@ def test_one_document_of_a_group_stays(spark):
     assert sorted(r[0] for r in left.select("doc_id").collect()) == sorted(r[0] for r in groups.collect())
 
 
+def test_one_row_stays_where_ids_repeat_or_lack(spark):
+    same, other = "some words " * 20, "quite another text of its own " * 9
+    rows = [(7, same, "a", "x"), (7, same, "b", "y"), (None, same, "c", "z"), (9, same, "d", "z"),
+            (None, other, "e", ""), (None, other, "f", ""), (7, "third text here", "g", ""), (None, None, "h", ""), (None, "", "i", "")]
+    left = simhash_dedup.keep_one_per_group(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in left) == sorted(
+        [(7, same), (0, other), (7, "third text here"), (0, "")])
+
+
 def test_components_of_a_long_path(spark):
     links = spark.range(1, 300).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     got = connected_components(links.where("a <> 150")).collect()

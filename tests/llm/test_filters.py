@@ -79,6 +79,14 @@ def test_leaks_equal_brute_force(spark, block_words):
     assert sorted(r["doc_id"] for r in left.collect()) == [r["doc_id"] for r in sorted(got) if not r["contaminated"]]
 
 
+def test_leaks_without_an_id_go_and_clean_rows_stay(spark):
+    item = " ".join(f"w{i}" for i in range(12))
+    rows = [(None, f"so {item}"), (None, "clean"), (3, item), (3, "clean too"), (3, None)]
+    left = decontamination.clean_documents(spark.createDataFrame(rows, "doc_id bigint, text string"),
+                                           spark.createDataFrame([(1, item)], "item_id bigint, text string"))
+    assert sorted(map(str, left.collect())) == sorted(map(str, spark.createDataFrame([rows[1], *rows[3:]], left.schema).collect()))
+
+
 def test_empty_benchmark_or_documents(spark):
     documents = spark.createDataFrame([(1, "a b")], "doc_id bigint, text string")
     nothing = spark.createDataFrame([], "item_id bigint, text string")
