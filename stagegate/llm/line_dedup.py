@@ -60,7 +60,8 @@ def _longer(suffixes: DataFrame, step: int) -> DataFrame:
 def _later_copies(suffixes: DataFrame, lines: int) -> DataFrame:
     """Places in all but the first suffix of each interval of equal rank."""
     place = F.struct(*PLACE)
-    first = suffixes.groupBy("rank").agg(F.min(place).alias("first"))
+    # stored, so that the join with it can be split where a rank is very common
+    first = materialize(suffixes.groupBy("rank").agg(F.min(place).alias("first")), "first-copies")
     return (suffixes.join(first, "rank").where(~place.eqNullSafe(F.col("first")))
             .select("doc_id", "version", F.explode(F.sequence("place", F.col("place") + lines - 1)).alias("place")))
 

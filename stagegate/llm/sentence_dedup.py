@@ -79,8 +79,9 @@ def repeated_spans(documents: DataFrame, span: int = SPAN, few_words: int = FEW_
     """doc_id, version (a hash of the text) and the spans of each document that occur earlier."""
     spans = materialize(sentence_spans(documents, span, few_words, many_words), "sentence-spans")
     place = F.struct("doc_id", "version", "start")
-    first = (spans.groupBy("high", "low").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
-             .where("n > 1").drop("n"))
+    # stored, so that the join with it can be split where a span is very common
+    first = materialize(spans.groupBy("high", "low").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
+                        .where("n > 1").drop("n"), "first-copies")
     return (spans.join(first, ["high", "low"]).where(~place.eqNullSafe(F.col("first")))
             .groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "length")).alias("spans")))
 
