@@ -116,13 +116,21 @@ def shard_starts(records: DataFrame, shard_bytes: int) -> list[tuple]:
     return sorted({_key(*row["first"][1:]) for row in first.collect()})
 
 
+def storage(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder, and the folder's path there; takes the schemes that Spark uses."""
+    for scheme, known in (("s3a://", "s3://"), ("s3n://", "s3://"), ("dbfs:/", "/dbfs/")):
+        if folder.startswith(scheme):
+            folder = known + folder[len(scheme):].lstrip("/")
+    return fs.FileSystem.from_uri(folder)
+
+
 class _File:
     """A gzip file under a temporary name, with its size and digest as it grows."""
 
     def __init__(self, folder: str, shard: int, number: int):
         self.name = f"part-{shard:06d}-{number:04d}.warc.gz"
         self.temporary = f"_temporary-{uuid.uuid4().hex}-{self.name}"
-        self.store, path = fs.FileSystem.from_uri(folder)
+        self.store, path = storage(folder)
         self.out = self.store.open_output_stream(f"{path}/{self.temporary}", compression=None)
         self.records, self.size, self.digest = 0, 0, hashlib.sha256()
 
@@ -158,11 +166,11 @@ def write_archives(pages: DataFrame, folder: str, revisit_bytes: int = REVISIT_B
     texts = pages.select(F.col("page_id").cast("bigint").alias("page_id"), "url", "html")
     texts = texts.withColumn("digest", F.sha2(F.coalesce("html", F.lit("")), 256))
     sharded = texts.withColumn("shard", shard_of(F.col("page_id").cast("string"), "url", "digest")).join(targets, "digest", "left")
-    ordered = (sharded.repartition(shards, "shard")
+    ordered = (sharded.repartitionById(shards, "shard")
                .sortWithinPartitions("shard", F.col("page_id").asc_nulls_first(), "url", "digest")
                .select("shard", F.col("page_id").cast("string").alias("page_id"), "url", "html",
                        F.col("response").cast("string").alias("response")))
-    store, path = fs.FileSystem.from_uri(folder)
+    store, path = storage(folder)
     store.create_dir(path, recursive=True)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -183,7 +191,7 @@ def write_archives(pages: DataFrame, folder: str, revisit_bytes: int = REVISIT_B
         yield pd.DataFrame(finished, columns=["name", "temporary", "records", "bytes", "sha256"])
 
     def publish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        store, path = fs.FileSystem.from_uri(folder)
+        store, path = storage(folder)
         for batch in batches:
             for name, temporary in zip(batch["name"], batch["temporary"]):
                 if store.get_file_info(f"{path}/{temporary}").type != fs.FileType.NotFound:
@@ -223,7 +231,7 @@ def read_archives(manifest: DataFrame, folder: str) -> DataFrame:
     import gzip
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        store, path = fs.FileSystem.from_uri(folder)
+        store, path = storage(folder)
         for batch in batches:
             for name in batch["name"]:
                 with store.open_input_stream(f"{path}/{name}", compression=None) as raw, gzip.open(raw) as stream:
@@ -232,4 +240,4 @@ def read_archives(manifest: DataFrame, folder: str) -> DataFrame:
                 yield frame.astype({"page_id": "Int64", "refers_to": "Int64"})
 
     files = manifest.select("name")
-    return files.repartition(max(1, files.count()), "name").mapInPandas(read, RECORD_SCHEMA)
+    return files.repartition(max(1, files.count())).mapInPandas(read, RECORD_SCHEMA)

@@ -66,3 +66,9 @@ def test_shards_are_even_however_ids_are_spread(spark, scratch):
     manifest = warc.write_archives(spark.createDataFrame(pages, PAGES), scratch, shard_bytes=8000)
     assert sorted(r["records"] for r in manifest.collect()) == [1] + [20] * 15
     assert warc.read_archives(manifest, scratch).where("intact").count() == len(pages)
+
+
+def test_folders_of_other_schemes():
+    """Addresses that Spark accepts, where no connection is needed to tell."""
+    assert warc.storage("dbfs:/archives/a")[1] == "/dbfs/archives/a"
+    assert warc.storage("/archives/a")[1] == "/archives/a"
