@@ -17,9 +17,12 @@ common extension of two suffixes by binary search over the hashes, and then
 looks at one byte.  Neighbours that agree in ``length`` bytes are verified
 byte by byte.
 
-A short string that very many different passages share has more edges than one
-task should hold.  Their suffixes are compared by 128-bit digests in an
-aggregate instead, which combines copies before it shuffles them.
+No task holds every copy of a common string.  Blocks that repeat within a batch
+of documents are settled there, before the shuffle.  The edges of a short string
+that very many different passages share are sorted in several parts; the first
+copy of each string in each part is then sorted again, spread over the tasks by
+its bytes.  A task that is repeated must see its documents in the same batches,
+as it does when they are read from a stored table.
 
 A null text is empty.  Rows that repeat both a doc_id and its text count as one
 document and share its result.  A null doc_id comes first.
@@ -36,7 +39,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stagegate.session import materialize
@@ -47,9 +50,9 @@ PIECE = 1 << 20
 BLOCK = 256
 GROUP_BLOCKS = 20_000
 BASE = 0x9E3779B97F4A7C15 | 1
-BLOCK_SCHEMA = "doc_id bigint, version int, start bigint, n int, mark bigint, content bigint, periodic boolean"
-EDGE_SCHEMA = "doc_id bigint, version int, start bigint, mark bigint, crowded boolean, data binary"
-RANGE_SCHEMA = "doc_id bigint, version int, start bigint, stop bigint"
+BLOCK_SCHEMA = "doc_id bigint, version int, start bigint, n int, mark bigint, content bigint, periodic boolean, later boolean"
+EDGE_SCHEMA = "doc_id bigint, version int, start bigint, mark bigint, parts int, data binary"
+SORTED_SCHEMA = "doc_id bigint, version int, start bigint, stop bigint, data binary"
 
 
 @cache
@@ -115,15 +118,22 @@ def _bytes(text: str | None) -> bytes:
 
 def _blocks(texts: DataFrame, length: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.bool_())
+        kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.bool_(), pa.bool_())
         names = [c.split()[0] for c in BLOCK_SCHEMA.split(", ")]
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
-                rows = [(doc_id, version, start, n, mark, content, may_repeat(data[start:start + n + length - 1], length))
-                        for doc_id, version, text in zip(*(batch.column(i).to_pylist() for i in range(3)))
-                        for data in [_bytes(text)]
-                        for start, n, mark, content in blocks_of(data, length)]
+                documents = {(doc_id is not None, doc_id or 0, version): text
+                             for doc_id, version, text in zip(*(batch.column(i).to_pylist() for i in range(3)))}
+                rows, seen = [], set()
+                for known, doc_id, version in sorted(documents):
+                    data = _bytes(documents[known, doc_id, version])
+                    for start, n, mark, content in blocks_of(data, length):
+                        later = (mark, content, n) in seen
+                        seen.add((mark, content, n))
+                        # later copies need no partner any more, so they go to any task
+                        rows.append((doc_id if known else None, version, start, n, hash((doc_id, start)) if later else mark,
+                                     content, not later and may_repeat(data[start:start + n + length - 1], length), later))
                 columns = zip(*rows) if rows else [[]] * len(kinds)
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
 
@@ -190,7 +200,11 @@ class SuffixOrder:
 
 
 def repeated_suffixes(rows: pd.DataFrame, length: int) -> pd.DataFrame:
-    """Ranges of the edges' bytes whose ``length``-byte strings start earlier among them."""
+    """Ranges of the edges' bytes whose ``length``-byte strings start earlier among them.
+
+    Where a mark has other parts, the first copy of each of its strings is
+    returned too, with its bytes in ``data``.
+    """
     rows = rows.assign(known=rows["doc_id"].notna(), doc_id=rows["doc_id"].fillna(0).astype("int64"))
     place = ["known", "doc_id", "version", "start"]
     rows = rows.drop_duplicates(place).sort_values(place, kind="stable")
@@ -207,20 +221,21 @@ def repeated_suffixes(rows: pd.DataFrame, length: int) -> pd.DataFrame:
         one, other = begin[order[some]], begin[order[some - 1]]
         same[some] = (whole[one[:, None] + np.arange(length)] == whole[other[:, None] + np.arange(length)]).all(axis=1)
     later = np.sort(order[same])
-    if not len(later):
-        return pd.DataFrame({"doc_id": [], "version": [], "start": [], "stop": []})
-    new = np.concatenate(([True], (np.diff(later) != 1) | (np.diff(owner[later]) != 0)))
-    first, last = later[new], later[np.concatenate((np.flatnonzero(new)[1:], [len(new)])) - 1]
-    own = rows.iloc[owner[first]]
+    new = (np.diff(later, prepend=-2) != 1) | (np.diff(owner[later], prepend=-1) != 0)
+    first, last = later[new], later[np.roll(new, -1)]
+    heads = order[~same & (rows["parts"].to_numpy()[owner[order]] > 1)]
+    own, at = rows.iloc[owner[np.concatenate((first, heads))]], np.concatenate((first, heads))
+    start = own["start"].to_numpy() + place[at]
     return pd.DataFrame({
         "doc_id": own["doc_id"].astype("Int64").where(own["known"]).to_numpy(), "version": own["version"].to_numpy(),
-        "start": own["start"].to_numpy() + place[first], "stop": own["start"].to_numpy() + place[last] + length})
+        "start": start, "stop": start + length + np.concatenate((last - first, np.zeros(len(heads), np.int64))),
+        "data": [None] * len(first) + [whole[i:i + length].tobytes() for i in begin[heads]]})
 
 
 def _edges(texts: DataFrame, blocks: DataFrame, length: int) -> DataFrame:
     """The blocks with their bytes."""
     chosen = blocks.groupBy(F.col("doc_id").alias("_id"), F.col("version").alias("_version")).agg(
-        F.collect_set(F.struct("start", "n", "mark", "crowded")).alias("blocks"))
+        F.collect_set(F.struct("start", "n", "mark", "parts")).alias("blocks"))
     held = texts.join(chosen, texts["doc_id"].eqNullSafe(F.col("_id")) & (F.col("version") == F.col("_version"))).select(
         "doc_id", "version", "text", "blocks")
 
@@ -233,52 +248,35 @@ def _edges(texts: DataFrame, blocks: DataFrame, length: int) -> DataFrame:
                     "version": pa.array([version.as_py()] * len(blocks), pa.int32()),
                     "start": pa.array([b["start"] for b in blocks], pa.int64()),
                     "mark": pa.array([b["mark"] for b in blocks], pa.int64()),
-                    "crowded": pa.array([b["crowded"] for b in blocks], pa.bool_()),
+                    "parts": pa.array([b["parts"] for b in blocks], pa.int32()),
                     "data": pa.array([data[b["start"]:b["start"] + b["n"] + length - 1] for b in blocks], pa.binary())})
 
     return held.mapInArrow(cut, EDGE_SCHEMA)
 
 
-def crowded_ranges(edges: DataFrame, length: int) -> DataFrame:
-    """What ``repeated_suffixes`` finds, for edges too many for one task."""
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                rows = [(doc_id, version, start + i, xxhash.xxh3_128_digest(data[i:i + length]))
-                        for doc_id, version, start, data in zip(*(c.to_pylist() for c in whole.slice(at, 500).columns))
-                        for i in range(len(data) - length + 1)]
-                kinds = (pa.int64(), pa.int32(), pa.int64(), pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
-                                                 names=["doc_id", "version", "start", "digest"])
-
-    suffixes = materialize(edges.select("doc_id", "version", "start", "data").mapInArrow(
-        digests, "doc_id bigint, version int, start bigint, digest binary"), "suffix-digests")
-    place = F.struct("doc_id", "version", "start")
-    first = suffixes.groupBy("digest").agg(F.min(place).alias("first"))
-    return (suffixes.join(first, "digest").where(~place.eqNullSafe(F.col("first")))
-            .select("doc_id", "version", "start", (F.col("start") + length).alias("stop")))
-
-
 def repeated_ranges(texts: DataFrame, length: int, group_blocks: int = GROUP_BLOCKS) -> DataFrame:
     """doc_id, version and byte ranges to remove; ranges may overlap.
 
-    A task sorts the edges of about ``group_blocks`` blocks.
+    A task sorts the edges of about ``group_blocks`` blocks at a time.
     """
+    def in_order(edges: DataFrame, groups: int, *spread: Column | str) -> DataFrame:
+        return edges.groupBy(F.pmod(F.xxhash64(*spread), F.lit(groups)).alias("group")).applyInPandas(
+            lambda rows: repeated_suffixes(rows, length), SORTED_SCHEMA)
+
     by_mark, by_content = Window.partitionBy("mark"), Window.partitionBy("mark", "content", "n")
     blocks = (_blocks(texts, length).repartition("mark")
-              .withColumn("later", F.rank().over(by_content.orderBy("doc_id", "version", "start")) > 1)
+              .withColumn("later", F.col("later") | (F.rank().over(by_content.orderBy("doc_id", "version", "start")) > 1))
               .withColumn("mixed", F.min(F.struct("content", "n")).over(by_mark) != F.max(F.struct("content", "n")).over(by_mark))
-              .withColumn("crowded", F.count_if(~F.col("later")).over(by_mark) > group_blocks)
+              .withColumn("parts", F.ceil(F.count_if(~F.col("later")).over(by_mark) / group_blocks).cast("int"))
               .where("later or mixed or periodic"))
-    found = materialize(blocks.select("doc_id", "version", "start", "n", "mark", "later", "crowded"), "suffix-blocks")
-    ranges = found.where("later").select("doc_id", "version", "start", (F.col("start") + F.col("n") + length - 1).alias("stop"))
+    found = materialize(blocks.select("doc_id", "version", "start", "n", "mark", "later", "parts"), "suffix-blocks")
+    repeated = found.where("later").select("doc_id", "version", "start", (F.col("start") + F.col("n") + length - 1).alias("stop"))
     first = found.where("not later")
-    groups, edges = max(1, math.ceil(first.count() / group_blocks)), _edges(texts, first, length)
-    if not first.where("crowded").isEmpty():  # the edges are used twice
-        edges = materialize(edges, "suffix-edges")
-        ranges = ranges.union(crowded_ranges(edges.where("crowded"), length))
-    return ranges.union(edges.where("not crowded").groupBy(F.pmod("mark", F.lit(groups)).alias("group"))
-                        .applyInPandas(lambda rows: repeated_suffixes(rows, length), RANGE_SCHEMA))
+    part = F.pmod(F.xxhash64("doc_id", "version", "start"), F.col("parts"))
+    ordered = materialize(in_order(_edges(texts, first, length), math.ceil(first.count() / group_blocks) or 1, "mark", part), "suffix-order")
+    heads = ordered.where("data is not null").withColumns({"mark": F.lit(0), "parts": F.lit(1)})
+    merged = in_order(heads, math.ceil(heads.count() / group_blocks) or 1, "data")
+    return repeated.union(ordered.where("data is null").union(merged).drop("data"))
 
 
 def remove_repeated_strings(documents: DataFrame, length: int = LENGTH, group_blocks: int = GROUP_BLOCKS) -> DataFrame:
