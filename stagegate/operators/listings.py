@@ -39,17 +39,30 @@ def repository_keys(scans: DataFrame, repo_item_docs: DataFrame) -> DataFrame:
     return items.select("scan_id", name_key(F.col("v.metadata.displayName")).alias("name_key")).distinct()
 
 
+def repository_items(scans: DataFrame, repo_item_docs: DataFrame) -> DataFrame:
+    """Every item that each scan lists on its repository's main branch, with its folder."""
+    docs = scan_documents(repo_item_docs, scans, L.REPOSITORY_BODY)
+    return docs.select("scan_id", F.explode(L.elements(F.col("doc.items"))).alias("v")).select(
+        "scan_id", "v.path", name_key(F.col("v.metadata.displayName")).alias("name_key"),
+        item_type(F.col("v.metadata.type")).alias("item_type"))
+
+
+def with_baseline(items: DataFrame, last_commits: DataFrame, promotions_by_stage: DataFrame) -> DataFrame:
+    """Listed items with ``baseline_at``: their last commit in Dev, their last promotion downstream."""
+    committed = last_commits.select("scan_id", "name_key", F.lit("Dev").alias("stage"),
+                                    F.col("last_commit_at").alias("baseline_at"))
+    promoted = (promotions_by_stage.where(F.col("target_stage").isin("Test", "Prod"))
+                .select("scan_id", "name_key", "target_stage", "last_promoted_at"))
+    return items.join(committed.union(promoted), ["scan_id", "name_key", "stage"], "left")
+
+
 def edits_outside_process(items: DataFrame, last_commits: DataFrame, promotions_by_stage: DataFrame,
                           users: DataFrame) -> DataFrame:
     """Items modified in Dev after their last commit, or downstream after their last promotion.
 
     Items without a commit or promotion to compare with are left out.
     """
-    committed = last_commits.select("scan_id", "name_key", F.lit("Dev").alias("stage"),
-                                    F.col("last_commit_at").alias("baseline_at"))
-    promoted = (promotions_by_stage.where(F.col("target_stage").isin("Test", "Prod"))
-                .select("scan_id", "name_key", "target_stage", "last_promoted_at"))
-    edits = (items.join(committed.union(promoted), ["scan_id", "name_key", "stage"])
+    edits = (with_baseline(items, last_commits, promotions_by_stage)
              .where(F.col("modified_at") > F.col("baseline_at"))
              .withColumnRenamed("modifier_id", "actor_id"))
     hours = hours_between(F.col("baseline_at"), F.col("modified_at"))
@@ -59,6 +72,36 @@ def edits_outside_process(items: DataFrame, last_commits: DataFrame, promotions_
         drift_window(hours).alias("drift_window"))
 
 
+WRITING_ROLES = ("Admin", "Member", "Contributor")
+
+
+def access_review(scans: DataFrame, role_docs: DataFrame, users: DataFrame, items: DataFrame, operations: DataFrame) -> DataFrame:
+    """Who can change each workspace, what they changed there, and whether their write access goes unused.
+
+    ``items`` are listed items with their baseline.  Of several roles the most
+    powerful counts; unknown ones come after the known, in alphabetical order.
+    """
+    stage = F.coalesce(*[F.when(F.col("workspace_id") == F.col(f"{s.lower()}_workspace_id"), F.lit(s)) for s in STAGE_LABELS])
+    power = F.coalesce(*[F.when(F.col("v.role") == r, i) for i, r in enumerate((*WRITING_ROLES, "Viewer"))],
+                       F.when(F.col("v.role").isNotNull(), 4), F.lit(5))
+    assigned = (scan_documents(role_docs, scans, L.ROLES_BODY).withColumn("stage", stage).where("stage is not null")
+                .select(F.col("scan_pipeline_id").alias("pipeline_id"), "scan_id", "stage",
+                        F.explode(L.elements(F.col("doc.items"))).alias("v"))
+                .withColumn("user_id", F.col("v.principal.id")).where("user_id <> ''")
+                .groupBy("pipeline_id", "scan_id", "stage", "user_id")
+                .agg(F.min(F.struct(power.alias("power"), F.col("v.role").alias("role"))).alias("r")))
+    edited = items.groupBy("scan_id", "stage", F.col("modifier_id").alias("user_id")).agg(
+        F.count(F.lit(1)).alias("items_edited"), F.count_if(F.col("modified_at") > F.col("baseline_at")).alias("edits_outside"))
+    deployed = operations.groupBy("scan_id", F.col("actor_id").alias("user_id")).agg(
+        F.count_distinct("operation_id").alias("deployments"))
+    return (assigned.join(users.select("scan_id", "user_id", "user_name"), ["scan_id", "user_id"], "left")
+            .join(edited, ["scan_id", "stage", "user_id"], "left").join(deployed, ["scan_id", "user_id"], "left")
+            .fillna(0, ["items_edited", "edits_outside", "deployments"])
+            .select("pipeline_id", "stage", "user_id", "user_name", "r.role", "items_edited", "edits_outside", "deployments",
+                    (F.coalesce(F.col("r.role").isin(*WRITING_ROLES), F.lit(False))
+                     & (F.col("items_edited") == 0) & (F.col("deployments") == 0)).alias("unused")))
+
+
 def full_git_status(scans: DataFrame, git_status: DataFrame, status_docs: DataFrame, workspace_item_docs: DataFrame,
                     repo_item_docs: DataFrame) -> DataFrame:
     """Every item of Dev and of the repository with its sync state.

@@ -17,6 +17,7 @@ from stagegate.operators import assessment as A
 from stagegate.operators import history as H
 from stagegate.operators import ingest as I
 from stagegate.operators import listings as W
+from stagegate.operators import rollout as R
 from stagegate.operators import scans as S
 from stagegate.sources.landed import LandedTables
 
@@ -125,6 +126,12 @@ class ScanFrames:
     def repository_keys(self) -> DataFrame:
         return W.repository_keys(self.scans, self.landed.listing("repo_item_docs"))
 
+    @cached_property
+    def arrivals(self) -> DataFrame:
+        """When the items that each commit changes reached Test and Prod."""
+        items = W.repository_items(self.scans, self.landed.listing("repo_item_docs"))
+        return R.arrivals(R.changed_items(self.commit_items, items), self.deployments)
+
     @cached_property
     def assessment(self) -> DataFrame:
         return A.assess(self.git_status, self.unverified, self.last_promotion, self.last_commits,

@@ -938,8 +938,8 @@ listed AS (
   FROM (SELECT * EXCLUDE (lst), unnest(lst) AS v FROM listing_lists WHERE stage IS NOT NULL)
 )"""
 
-EDITS_OUTSIDE_PROCESS_SQL = _with(LATEST, STAGES, USERS, OPERATIONS, DEPLOYMENTS, COMMITS, LISTINGS) + """
-, baselines AS (
+EDITS = """
+baselines AS (
   SELECT scan_id, name_key, 'Dev' AS stage, max(commit_at) AS baseline_at FROM commit_items GROUP BY ALL
   UNION ALL
   SELECT scan_id, name_key, target_stage, max(completed_at) FROM deployments
@@ -947,7 +947,9 @@ EDITS_OUTSIDE_PROCESS_SQL = _with(LATEST, STAGES, USERS, OPERATIONS, DEPLOYMENTS
 ), edits AS (
   SELECT i.*, b.baseline_at, (epoch_us(modified_at) - epoch_us(baseline_at)) / 3.6e9 AS drift_hours
   FROM listed i JOIN baselines b USING (scan_id, name_key, stage) WHERE modified_at > baseline_at
-)
+)"""
+
+EDITS_OUTSIDE_PROCESS_SQL = _with(LATEST, STAGES, USERS, OPERATIONS, DEPLOYMENTS, COMMITS, LISTINGS, EDITS) + """
 SELECT e.pipeline_id, stage, item_id, item_display_name, item_type, name_key, modified_at,
        coalesce(u.user_name, nullif(modifier_id, '')) AS modified_by, baseline_at, drift_hours,
        CASE WHEN drift_hours < 1 THEN '< 1 hour' WHEN drift_hours < 4 THEN '1 – 4 hours'
@@ -1040,7 +1042,8 @@ FROM cards"""
 REPOSITORY = f"""
 repository_docs AS (SELECT DISTINCT * FROM repo_item_docs WHERE body IS NOT NULL AND json_valid(body)),
 repository AS (
-  SELECT pipeline_id, scan_id, json_extract_string(v, '$.metadata.displayName') AS item_display_name,
+  SELECT pipeline_id, scan_id, json_extract_string(v, '$.path') AS path,
+         json_extract_string(v, '$.metadata.displayName') AS item_display_name,
          {_type("json_extract_string(v, '$.metadata.type')")} AS item_type,
          {_key("json_extract_string(v, '$.metadata.displayName')")} AS name_key
   FROM (SELECT l.pipeline_id, l.scan_id, unnest(json_extract(d.body, '$.value[*]')) AS v
@@ -1166,6 +1169,93 @@ i AS (
 )
 SELECT * FROM offered WHERE value IS NOT NULL"""
 
+ACCESS_REVIEW_SQL = _with(LATEST, STAGES, USERS, OPERATIONS, DEPLOYMENTS, COMMITS, LISTINGS, EDITS) + """
+, assigned AS (
+  SELECT scan_id, pipeline_id, ['Dev', 'Test', 'Prod'][ws_rank + 1] AS stage,
+         json_extract_string(v, '$.principal.id') AS user_id, json_extract_string(v, '$.role') AS role
+  FROM (SELECT *, unnest(lst) AS v FROM role_lists)
+), strongest AS (
+  SELECT *, row_number() OVER (PARTITION BY scan_id, stage, user_id ORDER BY CASE role WHEN 'Admin' THEN 1 WHEN 'Member' THEN 2
+    WHEN 'Contributor' THEN 3 WHEN 'Viewer' THEN 4 ELSE 5 END, role NULLS LAST) AS rn
+  FROM assigned WHERE user_id <> ''
+), counted AS (
+  SELECT s.*, u.user_name,
+    (SELECT count(*) FROM listed i WHERE i.scan_id = s.scan_id AND i.stage = s.stage AND i.modifier_id = s.user_id) AS items_edited,
+    (SELECT count(*) FROM edits e WHERE e.scan_id = s.scan_id AND e.stage = s.stage AND e.modifier_id = s.user_id) AS edits_outside,
+    (SELECT count(DISTINCT json_extract_string(o, '$.id')) FROM (
+       SELECT scan_id, unnest(json_extract(body, '$.value[*]')) AS o FROM operation_docs WHERE json_valid(body)) d
+     WHERE d.scan_id = s.scan_id AND json_extract_string(o, '$.performedBy.id') = s.user_id) AS deployments
+  FROM strongest s LEFT JOIN users u ON u.scan_id = s.scan_id AND u.user_id = s.user_id WHERE rn = 1
+)
+SELECT pipeline_id, stage, user_id, user_name, role, items_edited, edits_outside, deployments,
+       coalesce(role IN ('Admin', 'Member', 'Contributor'), false) AND items_edited + deployments = 0 AS unused
+FROM counted"""
+
+ARRIVALS = """
+changed AS (
+  SELECT DISTINCT c.pipeline_id, c.scan_id, c.commit_id, m.commit_at, r.name_key, r.item_type
+  FROM commit_items c JOIN repository r ON r.scan_id = c.scan_id AND starts_with(c.path, r.path || '/')
+  JOIN (SELECT scan_id, commit_id, max(commit_at) AS commit_at FROM commit_items GROUP BY ALL) m
+    ON m.scan_id = c.scan_id AND m.commit_id = c.commit_id
+  WHERE r.name_key <> '' AND m.commit_at IS NOT NULL
+), promoted AS (
+  SELECT scan_id, name_key, item_type, target_stage, completed_at FROM deployments WHERE operation_status = 'Succeeded'
+), in_test AS (
+  SELECT c.*, (SELECT min(completed_at) FROM promoted p WHERE p.scan_id = c.scan_id AND p.name_key = c.name_key
+    AND p.item_type = c.item_type AND target_stage = 'Test' AND completed_at >= commit_at) AS test_at FROM changed c
+), arrivals AS (
+  SELECT c.*, (SELECT min(completed_at) FROM promoted p WHERE p.scan_id = c.scan_id AND p.name_key = c.name_key
+    AND p.item_type = c.item_type AND target_stage = 'Prod' AND completed_at >= test_at) AS prod_at FROM in_test c
+)"""
+
+_ROLLOUT = (LATEST, STAGES, USERS, OPERATIONS, DEPLOYMENTS, COMMITS, REPOSITORY, ARRIVALS)
+
+COMMIT_ROLLOUT_SQL = _with(*_ROLLOUT) + """
+, staged AS (
+  SELECT *, 'Test' AS stage, test_at AS reached_at FROM arrivals UNION ALL SELECT *, 'Prod', prod_at FROM arrivals
+)
+SELECT pipeline_id, commit_id, stage, commit_at, count(*) AS items, count(reached_at) AS arrived,
+       CASE count(reached_at) WHEN 0 THEN 'none' WHEN count(*) THEN 'complete' ELSE 'partial' END AS state,
+       CASE WHEN count(reached_at) = count(*) THEN max(reached_at) END AS complete_at
+FROM staged GROUP BY pipeline_id, commit_id, stage, commit_at"""
+
+RELEASE_GROUPS_SQL = _with(*_ROLLOUT).replace("WITH", "WITH RECURSIVE", 1) + """
+, waiting AS (
+  SELECT pipeline_id, commit_id, commit_at, {'name_key': name_key, 'item_type': item_type} AS item FROM arrivals WHERE test_at IS NULL
+), ties AS (
+  SELECT DISTINCT a.pipeline_id, a.item AS one, b.item AS other FROM waiting a JOIN waiting b USING (pipeline_id, commit_id)
+), reach AS (
+  SELECT pipeline_id, one, other FROM ties
+  UNION SELECT r.pipeline_id, r.one, t.other FROM reach r JOIN ties t ON t.pipeline_id = r.pipeline_id AND t.one = r.other
+), groups AS (
+  SELECT pipeline_id, one AS item, min(other) AS head, count(*) AS group_items FROM reach GROUP BY ALL
+), commits AS (
+  SELECT pipeline_id, head, count(DISTINCT commit_id) AS group_commits, min(commit_at) AS oldest_commit_at
+  FROM waiting JOIN groups USING (pipeline_id, item) GROUP BY ALL
+)
+SELECT pipeline_id, item.name_key AS name_key, item.item_type AS item_type, head.name_key || '.' || head.item_type AS group_name,
+       group_items, group_commits, oldest_commit_at
+FROM groups JOIN commits USING (pipeline_id, head)"""
+
+EXAMINED = """
+latest AS (
+  SELECT scan_id, pipeline_id, as_of, triplet_name, repo_name, dev_workspace_id, test_workspace_id, prod_workspace_id
+  FROM (SELECT *, max({'a': as_of, 's': scan_id}) OVER (PARTITION BY pipeline_id ORDER BY landed_at, scan_id
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+        FROM scan_runs WHERE complete AND as_of IS NOT NULL)
+  WHERE seen IS NULL OR {'a': as_of, 's': scan_id} > seen
+)"""
+
+CRITICAL_ALERTS_SQL = _with(EXAMINED, *_CHAIN[1:]) + """
+, critical AS (
+  SELECT pipeline_id, scan_id, name_key, min(item_display_name) AS item_display_name
+  FROM assessment WHERE severity = 'CRITICAL' GROUP BY ALL
+), steps AS (
+  SELECT scan_id, as_of, lag(scan_id) OVER (PARTITION BY pipeline_id ORDER BY as_of, scan_id) AS previous FROM latest
+)
+SELECT c.pipeline_id, c.scan_id, c.name_key, s.as_of, c.item_display_name FROM critical c JOIN steps s USING (scan_id)
+WHERE NOT EXISTS (SELECT 1 FROM critical p WHERE p.scan_id = s.previous AND p.name_key = c.name_key)"""
+
 # Reference SQL by query name.
 REFERENCE_SQL: dict[str, str] = {
     name[:-4].lower(): value for name, value in dict(globals()).items()

@@ -13,6 +13,7 @@ from stagegate.operators import assessment as A
 from stagegate.operators import history as H
 from stagegate.operators import ingest as I
 from stagegate.operators import listings as W
+from stagegate.operators import rollout as R
 from stagegate.operators import scans as S
 from stagegate.plans.frames import ScanFrames
 from stagegate.session import materialize, run_folder
@@ -149,3 +150,20 @@ def unproven_clearances(spark: SparkSession, data_dir: str) -> DataFrame:
 def deployment_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deployments, failures and recovery times per pipeline, stage and week."""
     return H.deployment_performance(ScanFrames.latest(spark, data_dir).operations)
+
+
+def access_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who can change each workspace, who did so outside the process, and whose access goes unused."""
+    f = ScanFrames.latest(spark, data_dir)
+    items = W.with_baseline(f.workspace_items, f.last_commits, f.promotions_by_stage)
+    return W.access_review(f.scans, f.landed.role_docs, f.users, items, I.scan_operations(f.scans, f.landed.operation_docs))
+
+
+def commit_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each commit has come: none, some or all of its items in Test and in Prod."""
+    return R.commit_rollout(ScanFrames.latest(spark, data_dir).arrivals)
+
+
+def release_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items that wait for Test, grouped so that releasing a group splits no commit."""
+    return R.release_groups(ScanFrames.latest(spark, data_dir).arrivals)
