@@ -129,8 +129,10 @@ def _blocks(texts: DataFrame, length: int) -> DataFrame:
                 for known, doc_id, version in sorted(documents):
                     data = _bytes(documents[known, doc_id, version])
                     for start, n, mark, content in blocks_of(data, length):
-                        later = (mark, content, n) in seen
-                        seen.add((mark, content, n))
+                        block = (mark, content, n)
+                        later = block in seen
+                        if not later:
+                            seen.add(block)
                         # later copies need no partner any more, so they go to any task
                         rows.append((doc_id if known else None, version, start, n, hash((doc_id, start)) if later else mark,
                                      content, not later and may_repeat(data[start:start + n + length - 1], length), later))
